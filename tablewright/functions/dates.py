@@ -16,7 +16,7 @@ def _col(c) -> Column:
 def parse_mdy(c) -> Column:
     """Parse 'M/D/YYYY' text to a DATE; anything else, or an impossible date, gives NULL."""
     col = _col(c)
-    return F.when(col.rlike(MDY_PATTERN), F.try_to_date(col, F.lit("M/d/yyyy")))
+    return F.when(col.rlike(MDY_PATTERN), F.try_to_date(col, "M/d/yyyy"))
 
 
 def date_of(ts) -> Column:

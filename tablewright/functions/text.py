@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Collation for comparisons that ignore letter case and accents but keep spaces significant.
 CI_AI = "UNICODE_CI_AI"
@@ -48,7 +49,7 @@ def _strip_accents(text: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_key(values: pd.Series) -> pd.Series:
     """Comparison key: white space trimmed, lower-cased, accents removed.
 
