@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.plans.rentals import dashboards as d
 from tablewright.plans.rentals import reports as r
-from tablewright.sources.tables import Tables
+from tablewright.session import fresh_run_dir
+from tablewright.sources.tables import SCHEMAS, Tables, table_path
 
 
 def lowest_replacement_cost(spark: SparkSession, base: str) -> DataFrame:
@@ -80,3 +83,124 @@ def payments_with_category_total(spark: SparkSession, base: str) -> DataFrame:
 def top_film_by_category(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return r.top_film_by_category(t.payment, t.rental, t.inventory, t.film, t.film_category)
+
+
+# Dashboard tables -----------------------------------------------------------------------
+
+def revenue_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return d.revenue_kpis(Tables(spark, base).payment)
+
+
+def revenue_by_store(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.revenue_by_store(t.payment, t.rental, t.inventory)
+
+
+def revenue_pivot_month_rating(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.revenue_pivot_month_rating(t.payment, t.rental, t.inventory, t.film)
+
+
+def inventory_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.inventory_subtotals(t.inventory, t.film)
+
+
+def revenue_share_by_category(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.revenue_share_by_category(t.payment, t.rental, t.inventory, t.film_category)
+
+
+def top_countries_by_revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.top_countries_by_revenue(t.payment, t.store_customer, t.address)
+
+
+def best_worst_genres(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.best_worst_genres(t.payment, t.rental, t.inventory, t.film_category)
+
+
+def revenue_trend(spark: SparkSession, base: str) -> DataFrame:
+    return d.revenue_trend(Tables(spark, base).payment, "month")
+
+
+def peak_rental_months(spark: SparkSession, base: str) -> DataFrame:
+    return d.peak_rental_months(Tables(spark, base).payment)
+
+
+def staff_monthly_revenue_rank(spark: SparkSession, base: str) -> DataFrame:
+    return d.staff_monthly_revenue_rank(Tables(spark, base).payment)
+
+
+def top_customers_per_city(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.top_customers_per_city(t.payment, t.store_customer, t.address)
+
+
+def genre_running_revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.genre_running_revenue(t.payment, t.rental, t.inventory, t.film_category)
+
+
+def payments_in_file_order(spark: SparkSession, path: str) -> DataFrame:
+    """The payment feed with each row's file and position, for delivery-order logic."""
+    return (spark.read.schema(SCHEMAS["payment"]).parquet(path)
+            .select("*", F.col("_metadata.file_path").alias("file"),
+                    F.col("_metadata.row_index").alias("pos")))
+
+
+def late_payment_audit(spark: SparkSession, base: str) -> DataFrame:
+    return d.late_payment_audit(payments_in_file_order(spark, table_path(base, "payment")))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return d.approx_distinct_customers_by_month(Tables(spark, base).payment)
+
+
+def approx_heavy_renters(spark: SparkSession, base: str) -> DataFrame:
+    return d.approx_heavy_renters(Tables(spark, base).rental)
+
+
+def rental_revenue_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Build the denormalised revenue table, written partitioned by payment month."""
+    t = Tables(spark, base)
+    facts = d.rental_revenue_fact(t.payment, t.rental, t.inventory, t.film, t.film_category,
+                                  t.store_customer, t.address)
+    out = f"{fresh_run_dir(spark, 'rental_revenue_fact')}/rental_revenue_fact"
+    facts.withColumn("payment_month", F.date_format("payment_date", "yyyy-MM")).write.mode(
+        "overwrite").partitionBy("payment_month").parquet(out)
+    return spark.read.parquet(out).select(*facts.columns)
+
+
+REPORTS = {
+    "lowest_replacement_cost": lowest_replacement_cost,
+    "cost_bands": cost_bands,
+    "films_in_categories": films_in_categories,
+    "film_count_by_category": film_count_by_category,
+    "film_count_by_actor": film_count_by_actor,
+    "unused_addresses": unused_addresses,
+    "sales_by_city": sales_by_city,
+    "sales_by_location": sales_by_location,
+    "avg_customer_revenue_by_staff": avg_customer_revenue_by_staff,
+    "avg_weekday_revenue": avg_weekday_revenue,
+    "films_longer_than_peers": films_longer_than_peers,
+    "lifetime_value_by_district": lifetime_value_by_district,
+    "payments_with_total": payments_with_total,
+    "top_film_by_category": top_film_by_category,
+}
+
+
+def rental_report_suite(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run the fourteen rental reports, write each to ``<out>/<report>``, return row counts."""
+    out = out_dir or fresh_run_dir(spark, "rental_report_suite")
+    summaries = []
+    for name, job in REPORTS.items():
+        path = f"{out}/{name}"
+        job(spark, base).write.mode("overwrite").parquet(path)
+        summaries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
+    result = summaries[0]
+    for s in summaries[1:]:
+        result = result.unionByName(s)
+    return result
