@@ -34,6 +34,8 @@ def _norm(v, places: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if abs(v) < 1e-9:
+            return 0.0
         return float(f"{v:.{places}g}")
     if isinstance(v, Decimal):
         return f"D{v.normalize():f}" if v == v.to_integral() else f"D{v.normalize()}"
