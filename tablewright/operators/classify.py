@@ -87,16 +87,22 @@ def _local_knn(k: int, sub_rows: int = 64):
     return run
 
 
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int = 8192) -> DataFrame:
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int | None = None,
+                 max_block_rows: int = 8192) -> DataFrame:
     """Exact k-nearest-neighbour majority vote (Euclidean; ties by smaller training id).
 
     ``train`` and ``test`` have columns id (bigint), vec (array<double>), label (int).
-    Returns test_id, prediction (1 when more than half of the k labels are 1).
+    Returns test_id, prediction (1 when more than half of the k labels are 1).  Blocks
+    hold at most ``max_block_rows`` rows; by default training blocks are sized so that
+    there are at least as many block pairs as the session's default parallelism.
     """
     n_train = train.count()
     n_test = test.count()
+    if block_rows is None:
+        parallelism = train.sparkSession.sparkContext.defaultParallelism
+        block_rows = min(max_block_rows, max(256, math.ceil(n_train / parallelism)))
     bt = max(1, math.ceil(n_train / block_rows))
-    bq = max(1, math.ceil(n_test / block_rows))
+    bq = max(1, math.ceil(n_test / max(block_rows, max_block_rows)))
     tr = (train.withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(bt)))
           .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
     te = (test.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(bq)))

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest aggregated side (rows) that ``attach_small`` broadcasts after counting it.
+BROADCAST_MAX_ROWS = 2_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
@@ -25,6 +28,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*renamed.values())
 
 
+def attach_small(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+                 null_safe: bool = True, max_rows: int | None = None) -> DataFrame:
+    """Join a per-key aggregate back to the rows, broadcasting it when it is counted small.
+
+    Joining rows to per-group statistics on a low-cardinality key (a genre, a title, a
+    department) as a shuffle join would send each group's rows to one task.  The
+    aggregate is pinned with a checkpoint (computed once), counted, and broadcast when it
+    has at most ``max_rows`` rows; a larger aggregate means many groups, where a shuffled
+    join (with adaptive skew splitting) is the right plan.
+    """
+    from tablewright.session import stable
+    pinned = stable(right)
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    side = F.broadcast(pinned) if pinned.count() <= limit else pinned
+    if null_safe:
+        return join_null_safe(left, side, keys, how)
+    return left.join(side, list(keys), how)
+
+
 def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "inner")
 
@@ -55,9 +77,7 @@ def with_group_aggregate(df: DataFrame, keys: Sequence[str], aggs: dict,
     ``aggs`` maps output names to aggregate Columns.
     """
     stats = df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
-    if null_safe:
-        return join_null_safe(df, stats, keys)
-    return df.join(stats, list(keys), "inner")
+    return attach_small(df, stats, keys, "inner", null_safe=null_safe)
 
 
 def correlated_filter(df: DataFrame, keys: Sequence[str], value: str, agg, op) -> DataFrame:
@@ -69,4 +89,5 @@ def correlated_filter(df: DataFrame, keys: Sequence[str], value: str, agg, op) -
     for k in keys[1:]:
         peers = peers.where(F.col(k).isNotNull())
     stats = peers.groupBy(*keys).agg(agg.alias("__peer"))
-    return df.join(stats, list(keys), "inner").where(op(F.col(value), F.col("__peer"))).drop("__peer")
+    return (attach_small(df, stats, keys, "inner", null_safe=False)
+            .where(op(F.col(value), F.col("__peer"))).drop("__peer"))

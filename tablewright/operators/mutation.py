@@ -44,8 +44,9 @@ def update_from_peers(df: DataFrame, key: Column, target: Column, column: str,
     donors = (df.where(key.isNotNull() & donor)
               .groupBy(key.alias("__key"))
               .agg(F.min(F.struct(pref.alias("p"), F.col(column).alias("v"))).alias("__d")))
+    from tablewright.operators.joins import attach_small
     tagged = df.withColumn("__key", key)
-    joined = tagged.join(donors, "__key", "left")
+    joined = attach_small(tagged, donors, ["__key"], "left", null_safe=False)
     new = F.when(target & F.col("__d").isNotNull(), F.col("__d.v")).otherwise(F.col(column))
     return joined.withColumn(column, new).drop("__key", "__d").select(*df.columns)
 

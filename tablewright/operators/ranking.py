@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_null_safe
+from tablewright.operators.joins import attach_small
 from tablewright.session import stable
 
 
@@ -38,7 +38,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank
          .rowsBetween(Window.unboundedPreceding, -1))
     ranks = counts.select(*keys, value,
                           (F.coalesce(F.sum("__n").over(w), F.lit(0)) + 1).cast("int").alias(out))
-    return join_null_safe(df, ranks, [*keys, value])
+    return attach_small(df, ranks, [*keys, value])
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], value: str,
@@ -51,7 +51,7 @@ def top_per_group(df: DataFrame, keys: Sequence[str], value: str,
     """
     stats = df.groupBy(*keys).agg(F.max(value).alias("__max"),
                                   F.count_if(F.col(value).isNull()).alias("__nulls"))
-    joined = join_null_safe(df, stats, keys)
+    joined = attach_small(df, stats, keys)
     v = F.col(value)
     if nulls_first:
         keep = F.when(F.col("__nulls") > 0, v.isNull()).otherwise(v == F.col("__max"))
@@ -75,7 +75,7 @@ def running_total(df: DataFrame, order_col: str, value_col: str, out: str = "run
         w = (Window.partitionBy(*partition_by).orderBy(order_col)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     totals = per_value.select(*keys, F.sum("__v").over(w).alias(out))
-    return join_null_safe(df, totals, keys) if partition_by else df.join(totals, order_col)
+    return attach_small(df, totals, keys, null_safe=bool(partition_by))
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[Column], out: str = "row_num",
@@ -98,7 +98,7 @@ def number_within_groups(df: DataFrame, keys: Sequence[Column], out: str = "row_
         F.coalesce(F.sum("__n").over(Window.partitionBy(*key_names).orderBy("__salt")
                                      .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("__off"))
-    numbered = join_null_safe(local, offsets, [*key_names, "__salt"])
+    numbered = attach_small(local, offsets, [*key_names, "__salt"])
     return numbered.withColumn(out, (F.col("__off") + F.col("__local")).cast("int")).drop(
         *key_names, "__rid", "__salt", "__local", "__off")
 

@@ -61,7 +61,7 @@ def heart_disease_model_run(spark: SparkSession, base: str, out_dir: str | None
     knn = stable(m.heart_knn_classify(scaled))
     logistic = stable(m.heart_logistic_classify(scaled))
     forest_model = m.fit_forest(scaled, SEED)
-    forest = stable(m.heart_forest_classify(scaled, SEED))
+    forest = stable(m.forest_predictions(scaled, forest_model))
     for name, preds in (("knn", knn), ("logistic", logistic), ("forest", forest)):
         preds.write.mode("overwrite").parquet(f"{out}/predictions/model={name}")
     m.feature_ranking(spark, forest_model).write.mode("overwrite").parquet(f"{out}/feature_ranking")

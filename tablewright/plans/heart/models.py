@@ -108,14 +108,18 @@ def heart_logistic_classify(scaled: DataFrame) -> DataFrame:
 
 def fit_forest(scaled: DataFrame, seed: int = 42):
     train, _ = _train_test(scaled)
-    forest = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=100, maxDepth=8,
+    forest = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=50, maxDepth=8,
                                     seed=seed)
     return forest.fit(train)
 
 
-def heart_forest_classify(scaled: DataFrame, seed: int = 42) -> DataFrame:
+def forest_predictions(scaled: DataFrame, model) -> DataFrame:
     _, test = _train_test(scaled)
-    return _predictions(fit_forest(scaled, seed), test)
+    return _predictions(model, test)
+
+
+def heart_forest_classify(scaled: DataFrame, seed: int = 42) -> DataFrame:
+    return forest_predictions(scaled, fit_forest(scaled, seed))
 
 
 def patient_pca(scaled: DataFrame, k: int = 3) -> DataFrame:

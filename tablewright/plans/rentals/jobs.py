@@ -191,15 +191,27 @@ REPORTS = {
 }
 
 
-def rental_report_suite(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Run the fourteen rental reports, write each to ``<out>/<report>``, return row counts."""
+def rental_report_suite(spark: SparkSession, base: str, out_dir: str | None = None,
+                        concurrency: int = 4) -> DataFrame:
+    """Run the fourteen rental reports, write each to ``<out>/<report>``, return row counts.
+
+    Reports are independent, so up to ``concurrency`` of them are submitted at once from
+    separate threads and share the cluster's executors.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     out = out_dir or fresh_run_dir(spark, "rental_report_suite")
-    summaries = []
-    for name, job in REPORTS.items():
-        path = f"{out}/{name}"
-        job(spark, base).write.mode("overwrite").parquet(path)
-        summaries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
+
+    def write(item):
+        name, job = item
+        job(spark, base).write.mode("overwrite").parquet(f"{out}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        list(pool.map(write, REPORTS.items()))
+    summaries = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path"), "rows")
+                 for name in REPORTS]
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)

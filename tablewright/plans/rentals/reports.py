@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import day_of_week
 from tablewright.functions.numeric import exact_mean
+from tablewright.operators.joins import attach_small
 from tablewright.plans.rentals.paths import (
     customer_locations, payments_with_paths, rental_paths, totals_per_customer)
 
@@ -132,7 +133,7 @@ def films_longer_than_peers(film: DataFrame) -> DataFrame:
     peers = (film.where(F.col("replacement_cost").isNotNull())
              .groupBy("replacement_cost")
              .agg(F.sum("length").alias("__s"), F.count("length").alias("__n")))
-    return (film.join(peers, "replacement_cost")
+    return (attach_small(film, peers, ["replacement_cost"], null_safe=False)
             .where(F.col("length").isNotNull() & (F.col("__n") > 0)
                    & (F.col("length") * F.col("__n") > F.col("__s")))
             .select("title", "length", "replacement_cost")
@@ -186,18 +187,22 @@ def payments_with_category_total(payment: DataFrame, rental: DataFrame, inventor
     rows = _genre_paths(payment, rental, inventory, film_category)
     genre_totals = (rows.where(F.col("name").isNotNull()).groupBy("name")
                     .agg(F.sum("amount").alias("__total")))
-    return (rows.join(genre_totals, "name", "left")
+    return (attach_small(rows, genre_totals, ["name"], "left", null_safe=False)
             .select("amount", "payment_id", "name", F.col("__total").cast("decimal(25,2)").alias("total_amount"))
             .orderBy(F.col("name").asc_nulls_last(), F.col("payment_id").asc()))
 
 
 def top_film_by_category(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
                          film: DataFrame, film_category: DataFrame) -> DataFrame:
-    """Highest-revenue title per genre, ties kept; titles of different films merge."""
+    """Highest-revenue title per genre, ties kept; titles of different films merge.
+
+    Revenue is aggregated once per (genre, title); the genre maximum is a window over
+    those aggregated totals (one row per title), not a second pass over payments.
+    """
     paths = rental_paths(rental, inventory, film, film_category, film_cols=("title",))
     rows = payments_with_paths(payment.select("rental_id", "amount"), paths)
-    totals = rows.groupBy("name", "title").agg(F.sum("amount").alias("total_revenue"))
-    named = totals.where(F.col("name").isNotNull())
-    best = named.groupBy("name").agg(F.max("total_revenue").alias("__best"))
-    return (named.join(best, "name").where(F.col("total_revenue") == F.col("__best"))
+    totals = (rows.where(F.col("name").isNotNull()).groupBy("name", "title")
+              .agg(F.sum("amount").alias("total_revenue")))
+    best = totals.withColumn("__best", F.max("total_revenue").over(Window.partitionBy("name")))
+    return (best.where(F.col("total_revenue") == F.col("__best"))
             .select("title", "name", F.col("total_revenue").cast("decimal(25,2)").alias("total_revenue")))

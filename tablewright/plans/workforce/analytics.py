@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import exact_mean
-from tablewright.operators.joins import join_null_safe, with_group_aggregate
+from tablewright.operators.joins import attach_small, with_group_aggregate
 from tablewright.operators.ranking import rank_within, running_total, top_per_group
 
 DEFAULT_CUTOFF = date(2018, 12, 31)
@@ -92,7 +92,7 @@ def top_earners_by_position_with_avg(emp: DataFrame) -> DataFrame:
     top = top_per_group(emp, ["position_title"], "salary", nulls_first=True)
     stats = emp.groupBy("position_title").agg(
         exact_mean(F.sum("salary"), F.count("salary"), precision=12).alias("avg_salary"))
-    return join_null_safe(top, stats, ["position_title"]).select(
+    return attach_small(top, stats, ["position_title"]).select(
         "emp_id", "first_name", "position_title", "salary", "avg_salary")
 
 
@@ -100,7 +100,7 @@ def top_earners_above_avg(emp: DataFrame) -> DataFrame:
     top = top_per_group(emp, ["position_title"], "salary", nulls_first=True)
     stats = emp.groupBy("position_title").agg(F.sum("salary").alias("__sum"),
                                               F.count("salary").alias("__n"))
-    kept = join_null_safe(top, stats, ["position_title"]).where(
+    kept = attach_small(top, stats, ["position_title"]).where(
         F.col("salary").isNotNull() & (F.col("salary") * F.col("__n") != F.col("__sum")))
     return kept.select("emp_id", "first_name", "position_title", "salary")
 

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Let Spark delete checkpoint files of datasets that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Large streaming state (dedup keys, per-customer totals) belongs off-heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

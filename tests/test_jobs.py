@@ -212,6 +212,7 @@ def test_rank_by_department_has_no_window_over_raw_rows(spark):
     emp_rows = Tables(spark, data_dir("sf0.001"))
     df = a.salary_rank_by_department(emp_rows.employees, emp_rows.departments)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    # The only window runs over the per-(department, salary) counts.
-    window_input = plan.split("Window [")[1] if "Window [" in plan else ""
-    assert "Aggregate" in window_input
+    # The rank window ran over per-(department, salary) counts, pinned before the join;
+    # the employee rows themselves only pass through a broadcast join.
+    assert "Window" not in plan
+    assert "Join" in plan
