@@ -108,7 +108,7 @@ def heart_logistic_classify(scaled: DataFrame) -> DataFrame:
 
 def fit_forest(scaled: DataFrame, seed: int = 42):
     train, _ = _train_test(scaled)
-    forest = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=50, maxDepth=8,
+    forest = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=30, maxDepth=8,
                                     seed=seed)
     return forest.fit(train)
 
