@@ -176,3 +176,19 @@ def merge_layoff_batch(spark: SparkSession, clean_path: str, new_raw: DataFrame,
     to_add = c.drop_all_null(filled, MEASURES).select(*RAW_COLUMNS)
     catalog.append_rows(to_add, clean_path)
     return spark.read.parquet(clean_path).select(*RAW_COLUMNS)
+
+
+def layoffs_by_industry_year(raw: DataFrame) -> DataFrame:
+    """People laid off per industry and year of the clean table, with the share of the year.
+
+    Built on ``clean_layoffs`` (deduplicated, standardised, backfilled); rows without a
+    date drop; a NULL industry is a group.  The share divides by the year's total over the
+    (few) aggregated industry rows of that year.
+    """
+    from pyspark.sql import Window
+    clean = clean_layoffs(raw).where(F.col("date").isNotNull())
+    per = clean.groupBy("industry", F.year("date").alias("year")).agg(
+        F.coalesce(F.sum("total_laid_off"), F.lit(0)).cast("bigint").alias("laid_off"))
+    year_total = F.sum("laid_off").over(Window.partitionBy("year"))
+    return per.select("industry", "year", "laid_off",
+                      F.when(year_total > 0, F.col("laid_off") / year_total).cast("double").alias("share_of_year"))

@@ -53,3 +53,7 @@ def layoff_top_companies_per_year(spark: SparkSession, base: str) -> DataFrame:
 
 def layoffs_by_country_month(spark: SparkSession, base: str) -> DataFrame:
     return lc.layoffs_by_country_month(Tables(spark, base).layoffs)
+
+
+def layoffs_by_industry_year(spark: SparkSession, base: str) -> DataFrame:
+    return lc.layoffs_by_industry_year(Tables(spark, base).layoffs)

@@ -193,3 +193,22 @@ def rental_revenue_fact(payment: DataFrame, rental: DataFrame, inventory: DataFr
     return facts.select("payment_id", "payment_date", "amount", "staff_id", "customer_id", "rental_id",
                         "inventory_id", "store_id", "film_id", "title", "category", "district",
                         "city", "country")
+
+
+def overdue_rentals_by_store(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per store of the rented copy: rentals, late returns, rentals still out, late share.
+
+    A return is late when it comes after rental_date + the film's rental_duration days;
+    rentals with an unknown copy or film count under their store (or NULL) but are never
+    late.  One pass of rental rows joined to the copy/film dimension, one aggregation.
+    """
+    copies = inventory.select("inventory_id", "store_id", "film_id").join(
+        film.select("film_id", "rental_duration"), "film_id", "left").drop("film_id")
+    rows = rental.select("inventory_id", "rental_date", "return_date").join(copies, "inventory_id", "left")
+    due = F.expr("timestampadd(DAY, rental_duration, rental_date)")
+    late = F.col("return_date").isNotNull() & F.col("rental_duration").isNotNull() & (F.col("return_date") > due)
+    agg = rows.groupBy("store_id").agg(F.count(F.lit(1)).alias("rentals"),
+                                       F.count_if(late).alias("late_returns"),
+                                       F.count_if(F.col("return_date").isNull()).alias("still_out"))
+    return agg.select("store_id", "rentals", "late_returns", "still_out",
+                      (F.col("late_returns") / F.col("rentals")).cast("double").alias("late_share"))

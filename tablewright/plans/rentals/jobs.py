@@ -216,3 +216,8 @@ def rental_report_suite(spark: SparkSession, base: str, out_dir: str | None = No
     for s in summaries[1:]:
         result = result.unionByName(s)
     return result
+
+
+def overdue_rentals_by_store(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return d.overdue_rentals_by_store(t.rental, t.inventory, t.film)
