@@ -99,7 +99,8 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
     n_train = train.count()
     n_test = test.count()
     if block_rows is None:
-        parallelism = train.sparkSession.sparkContext.defaultParallelism
+        from tablewright.session import default_parallelism
+        parallelism = default_parallelism(train.sparkSession)
         block_rows = min(max_block_rows, max(256, math.ceil(n_train / parallelism)))
     bt = max(1, math.ceil(n_train / block_rows))
     bq = max(1, math.ceil(n_test / max(block_rows, max_block_rows)))

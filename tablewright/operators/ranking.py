@@ -87,8 +87,10 @@ def number_within_groups(df: DataFrame, keys: Sequence[Column], out: str = "row_
     to ``salt_buckets`` tasks.  ``keys`` may be expressions (for example collated text).
     """
     key_names = [f"__k{i}" for i in range(len(keys))]
-    tagged = df.select("*", *[k.alias(n) for k, n in zip(keys, key_names)],
-                       F.monotonically_increasing_id().alias("__rid"))
+    # Row ids are pinned by a checkpoint so that both uses below see the same ids even if
+    # a partition is recomputed.
+    tagged = stable(df.select("*", *[k.alias(n) for k, n in zip(keys, key_names)],
+                              F.monotonically_increasing_id().alias("__rid")))
     tagged = tagged.withColumn("__salt", F.pmod(F.xxhash64("__rid"), F.lit(salt_buckets)))
     local = tagged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(*key_names, "__salt").orderBy("__rid")))

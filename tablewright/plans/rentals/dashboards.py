@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import month_start
 from tablewright.functions.numeric import exact_mean, zero_if_null
 from tablewright.operators import approx, reporting
+from tablewright.operators.joins import attach_small
 from tablewright.operators.ranking import prefix_max_before, running_total
 from tablewright.plans.rentals.paths import (
     customer_locations, payments_with_paths, rental_paths, totals_per_customer)
@@ -189,7 +190,10 @@ def rental_revenue_fact(payment: DataFrame, rental: DataFrame, inventory: DataFr
              .join(fc, F.col("__fid") == F.col("__gid"), "left")
              .select("rental_id", "inventory_id", "store_id", F.col("__fid").alias("film_id"), "title", "category"))
     places = customer_locations(store_customer, address, ("district", "city", "country"))
-    facts = (payment.join(paths, "rental_id", "left").join(places, "customer_id", "left"))
+    # One row per customer: broadcast when counted small, else a shuffled join whose hot
+    # customer partition adaptive execution splits.
+    facts = attach_small(payment.join(paths, "rental_id", "left"), places, ["customer_id"], "left",
+                         null_safe=False)
     return facts.select("payment_id", "payment_date", "amount", "staff_id", "customer_id", "rental_id",
                         "inventory_id", "store_id", "film_id", "title", "category", "district",
                         "city", "country")

@@ -52,6 +52,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
         return None
 
 
+def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
+    """Cores available to the session (falls back when the context is not reachable)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return fallback
+
+
 def output_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: spark.checkpoint.dir, else the warehouse."""
     root = _conf(spark, "spark.checkpoint.dir") or _conf(spark, "spark.sql.warehouse.dir")
@@ -66,11 +74,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     The session's own ``spark.checkpoint.dir`` wins; only when nothing is set does the
     job point checkpoints at a ``_checkpoints`` folder below the output root.
     """
-    sc = spark.sparkContext
+    configured = _conf(spark, "spark.checkpoint.dir")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext use the server's configured folder.
+        return configured or ""
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = _conf(spark, "spark.checkpoint.dir")
     target = configured or f"{output_root(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
