@@ -21,12 +21,16 @@ def kpi_summary(df: DataFrame, measures: Mapping[str, Column], where: Column | N
     return _filtered(df, where).agg(*[expr.alias(name) for name, expr in measures.items()])
 
 
-def measure_by_dimension(df: DataFrame, dims: Sequence[str], measure: Column, name: str,
-                         rank_col: str | None = None, where: Column | None = None) -> DataFrame:
-    """Totals per dimension value, optionally with ``1 + number of larger totals``."""
-    out = _filtered(df, where).groupBy(*dims).agg(measure.alias(name))
-    if rank_col:
-        out = out.withColumn(rank_col, F.rank().over(Window.orderBy(F.col(name).desc())))
+def measure_by_dimension(df: DataFrame, dims: Sequence[str], measures: Mapping[str, Column],
+                         rank_by: str | None = None, rank_col: str = "rank",
+                         where: Column | None = None) -> DataFrame:
+    """Aggregates per dimension value, optionally ranked (``1 + number of larger values``).
+
+    The rank window runs over the aggregated rows (one per dimension value).
+    """
+    out = _filtered(df, where).groupBy(*dims).agg(*[e.alias(n) for n, e in measures.items()])
+    if rank_by:
+        out = out.withColumn(rank_col, F.rank().over(Window.orderBy(F.col(rank_by).desc())).cast("int"))
     return out
 
 
@@ -99,9 +103,15 @@ def peak_periods(df: DataFrame, period: Column, measure: Column, name: str,
 
 
 def cost_per_entity(df: DataFrame, dims: Sequence[str], entity: str, cost: str,
+                    names: Sequence[str] = ("total", "entities", "per_entity"),
                     precision: int = 18) -> DataFrame:
-    """Total cost, distinct entities and exact cost per entity (rounded to cents) per group."""
+    """Total cost (0 when none), distinct entities and exact cost per entity, per group.
+
+    The per-entity figure is total / entities rounded once to cents, halves away from zero.
+    """
     from tablewright.functions.numeric import exact_mean
-    agg = df.groupBy(*dims).agg(F.coalesce(F.sum(cost), F.lit(0)).cast(f"decimal({precision},2)").alias("total"),
-                                F.count_distinct(entity).alias("entities"))
-    return agg.withColumn("per_entity", exact_mean(F.col("total"), F.col("entities"), precision=precision))
+    total, entities, per = names
+    agg = df.groupBy(*dims).agg(
+        F.coalesce(F.sum(cost), F.lit(0)).cast(f"decimal({precision},2)").alias(total),
+        F.count_distinct(entity).alias(entities))
+    return agg.withColumn(per, exact_mean(F.col(total), F.col(entities), precision=precision))

@@ -48,9 +48,9 @@ def _store_of_payment(payment, rental, inventory):
 
 def revenue_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     rows = _store_of_payment(payment, rental, inventory)
-    agg = rows.groupBy("store_id").agg(zero_if_null(F.sum("amount")).alias("total_sales"),
-                                       F.count(F.lit(1)).alias("payments"))
-    return agg.withColumn("sales_rank", F.rank().over(Window.orderBy(F.col("total_sales").desc())))
+    return reporting.measure_by_dimension(
+        rows, ["store_id"], {"total_sales": zero_if_null(F.sum("amount")), "payments": F.count(F.lit(1))},
+        rank_by="total_sales", rank_col="sales_rank")
 
 
 def revenue_pivot_month_rating(payment: DataFrame, rental: DataFrame, inventory: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import exact_mean
 from tablewright.operators.joins import attach_small, with_group_aggregate
 from tablewright.operators.ranking import rank_within, running_total, top_per_group
+from tablewright.operators.reporting import cost_per_entity, count_crosstab
 
 DEFAULT_CUTOFF = date(2018, 12, 31)
 
@@ -138,19 +139,15 @@ def top_earners_by_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
 def headcount_by_division_status(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Active and former headcount per division as conditional counts (a two-column crosstab)."""
     joined = _with_department(emp, dept, ("division",))
-    return joined.groupBy("division").agg(
-        F.count_if(F.col("end_date").isNull()).cast("bigint").alias("active"),
-        F.count_if(F.col("end_date").isNotNull()).cast("bigint").alias("former"))
+    status = F.when(F.col("end_date").isNull(), F.lit("active")).otherwise(F.lit("former"))
+    return count_crosstab(joined, "division", status, {"active": "active", "former": "former"})
 
 
 def payroll_per_head_by_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
     current = emp.where(F.col("end_date").isNull())
     joined = _with_department(current, dept, ("department",))
-    agg = joined.groupBy("department").agg(
-        F.coalesce(F.sum("salary"), F.lit(0)).cast("decimal(18,2)").alias("total_salary"),
-        F.count_distinct("emp_id").alias("headcount"))
-    return agg.select("department", "total_salary", "headcount",
-                      exact_mean(F.col("total_salary"), F.col("headcount"), precision=18).alias("cost_per_head"))
+    return cost_per_entity(joined, ["department"], "emp_id", "salary",
+                           names=("total_salary", "headcount", "cost_per_head"))
 
 
 def salary_quantiles_approx(emp: DataFrame, accuracy: int = 10000) -> DataFrame:
