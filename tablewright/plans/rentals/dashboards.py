@@ -167,7 +167,7 @@ def late_payment_audit(payment_in_file_order: DataFrame, allowance_seconds: int
         "payment_id", "payment_date", "max_seen_before", "lateness_seconds")
 
 
-def approx_distinct_customers_by_month(payment: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_month(payment: DataFrame, rsd: float = 0.005) -> DataFrame:
     return payment.groupBy(month_start("payment_date").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("distinct_customers"),
         F.count(F.lit(1)).alias("exact_payments"))
