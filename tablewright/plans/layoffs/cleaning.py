@@ -147,11 +147,12 @@ def merge_layoff_batch(spark: SparkSession, clean_path: str, new_raw: DataFrame,
                        broadcast_rows: int = 5_000_000) -> DataFrame:
     """Clean a new batch of raw reports and append what is new to the clean table.
 
-    The batch is deduplicated, standardised and typed; reports already in the table
-    (equal ignoring case and accents) are skipped; missing industries are backfilled
-    from rows of the same company in the batch or the table; empty reports are dropped;
-    the rest is appended.  The table is read only through joins keyed by the batch, and
-    the batch is broadcast only when its counted size is under ``broadcast_rows``.
+    The batch is deduplicated, standardised and typed; missing industries are backfilled
+    from rows of the same company in the batch or the table; empty reports are dropped.
+    Only then are reports already in the table (equal ignoring case and accents) skipped,
+    so a report is compared in the form the table stores it and merging the same batch
+    twice adds nothing the second time.  The table is read only through joins keyed by
+    the batch, which is broadcast only when its counted size is under ``broadcast_rows``.
     """
     from tablewright.operators.joins import join_null_safe
     existing = spark.read.parquet(clean_path).select(*RAW_COLUMNS)
@@ -161,19 +162,19 @@ def merge_layoff_batch(spark: SparkSession, clean_path: str, new_raw: DataFrame,
              .withColumn("country", clean_country())
              .transform(lambda d: c.parse_date_column(d, "date")))
     small = batch.count() <= broadcast_rows
+    companies = batch.select(ci_ai("company").alias("__c")).where(F.col("__c").isNotNull()).distinct()
+    comp_probe = F.broadcast(companies) if small else companies
+    peer_rows = existing.join(comp_probe, ci_ai("company") == F.col("__c"), "left_semi")
+    pool = batch.withColumn("__new", F.lit(True)).unionByName(peer_rows.withColumn("__new", F.lit(False)))
+    filled = c.backfill_from_peers(pool, "company", "industry").where(F.col("__new")).drop("__new")
+    candidates = c.drop_all_null(filled, MEASURES).select(*RAW_COLUMNS)
     folded = [ci_ai(x).alias(f"__k{i}") if x not in ("total_laid_off", "funds_raised_millions", "date")
               else F.col(x).alias(f"__k{i}") for i, x in enumerate(RAW_COLUMNS)]
     key_names = [f"__k{i}" for i in range(len(RAW_COLUMNS))]
-    batch_keys = batch.select(*folded).distinct()
-    probe = F.broadcast(batch_keys) if small else batch_keys
+    candidate_keys = candidates.select(*folded).distinct()
+    probe = F.broadcast(candidate_keys) if small else candidate_keys
     seen = join_null_safe(existing.select(*folded), probe, key_names, "left_semi").distinct()
-    fresh = join_null_safe(batch.select("*", *folded), seen, key_names, "left_anti").select(*RAW_COLUMNS)
-    companies = fresh.select(ci_ai("company").alias("__c")).where(F.col("__c").isNotNull()).distinct()
-    comp_probe = F.broadcast(companies) if small else companies
-    peer_rows = existing.join(comp_probe, ci_ai("company") == F.col("__c"), "left_semi")
-    pool = fresh.withColumn("__new", F.lit(True)).unionByName(peer_rows.withColumn("__new", F.lit(False)))
-    filled = c.backfill_from_peers(pool, "company", "industry").where(F.col("__new")).drop("__new")
-    to_add = c.drop_all_null(filled, MEASURES).select(*RAW_COLUMNS)
+    to_add = join_null_safe(candidates.select("*", *folded), seen, key_names, "left_anti").select(*RAW_COLUMNS)
     catalog.append_rows(to_add, clean_path)
     return spark.read.parquet(clean_path).select(*RAW_COLUMNS)
 

@@ -167,7 +167,12 @@ def late_payment_audit(payment_in_file_order: DataFrame, allowance_seconds: int
         "payment_id", "payment_date", "max_seen_before", "lateness_seconds")
 
 
-def approx_distinct_customers_by_month(payment: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_customers_by_month(payment: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct paying customers per month from HyperLogLog++ sketches, exact row counts.
+
+    ``rsd`` 0.01 keeps a 5% error at five standard deviations with 16k registers per
+    month; halving it quadruples the per-group sketch and the shuffle it sends.
+    """
     return payment.groupBy(month_start("payment_date").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("distinct_customers"),
         F.count(F.lit(1)).alias("exact_payments"))

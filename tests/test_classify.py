@@ -1,6 +1,7 @@
 """Classification: split reproducibility, scaling laws, exact k-NN, PCA, model accuracy laws."""
 
 import hashlib
+import math
 
 import numpy as np
 import pytest
@@ -102,3 +103,28 @@ def test_metrics_f1_is_null_without_positives(spark):
     df = spark.createDataFrame([("a", 1, 0, 0), ("a", 2, 0, 0)], "model string, patient_id long, label int, prediction int")
     row = classify.classifier_metrics(df).first()
     assert row.accuracy == 1.0 and row.f1 is None
+
+
+def test_feature_ranking_covers_every_position_and_sums_to_one(spark, scaled):
+    ranking = m.feature_ranking(spark, m.fit_forest(scaled, 42)).collect()
+    assert [r.feature for r in sorted(ranking, key=lambda r: m.FEATURE_NAMES.index(r.feature))] == m.FEATURE_NAMES
+    assert all(r.importance >= 0 for r in ranking)
+    assert math.isclose(sum(r.importance for r in ranking), 1.0, rel_tol=1e-9)
+    ordered = sorted(ranking, key=lambda r: (-r.importance, r.feature))
+    assert [r.importance_rank for r in ordered] == list(range(1, 19))
+
+
+def test_model_run_writes_predictions_and_metrics_that_agree(spark, tmp_path):
+    from tablewright.plans.heart import jobs as heart_jobs
+    out = str(tmp_path / "run")
+    metrics = {r.model: r for r in heart_jobs.heart_disease_model_run(spark, data_dir("sf0.01"), out).collect()}
+    assert set(metrics) == {"knn", "logistic", "forest"}
+    features = spark.read.parquet(f"{out}/features")
+    n_test = features.where("split = 'test'").count()
+    preds = spark.read.parquet(f"{out}/predictions")
+    for name, r in metrics.items():
+        rows = preds.where(F.col("model") == name).select("label", "prediction").collect()
+        assert len(rows) == n_test == r.test_rows
+        ok = sum(1 for x in rows if x.label == x.prediction)
+        assert math.isclose(r.accuracy, ok / n_test, rel_tol=1e-12)
+    assert spark.read.parquet(f"{out}/feature_ranking").count() == len(m.FEATURE_NAMES)

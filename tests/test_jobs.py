@@ -216,3 +216,40 @@ def test_rank_by_department_has_no_window_over_raw_rows(spark):
     # the employee rows themselves only pass through a broadcast join.
     assert "Window" not in plan
     assert "Join" in plan
+
+
+def test_report_suite_writes_each_report_whole(spark, tmp_path):
+    from tests.compare import diff_rows
+    out = str(tmp_path / "suite")
+    base = data_dir("odd")
+    summary = {r.report: r for r in rental_jobs.rental_report_suite(spark, base, out).collect()}
+    assert set(summary) == set(rental_jobs.REPORTS) and len(summary) == 14
+    for name, job in rental_jobs.REPORTS.items():
+        expected = job(spark, base)
+        written = spark.read.parquet(f"{out}/{name}")
+        assert written.columns == expected.columns
+        got = [tuple(r) for r in written.collect()]
+        assert summary[name].rows == len(got)
+        assert diff_rows(got, [tuple(r) for r in expected.collect()]) is None, name
+
+
+def test_incremental_merge_keeps_existing_rows_and_is_idempotent(spark, tmp_path):
+    from tests.compare import normalise, sort_key
+    raw = Tables(spark, data_dir("odd")).layoffs
+    h = F.pmod(F.xxhash64(*raw.columns), F.lit(3))
+    initial, batch = raw.where(h != 0), raw.where(h == 0)
+    clean_path = str(tmp_path / "layoffs_clean")
+    lc.clean_layoffs(initial).write.parquet(clean_path)
+    before = [tuple(r) for r in spark.read.parquet(clean_path).collect()]
+    merged = [tuple(r) for r in lc.merge_layoff_batch(spark, clean_path, batch).collect()]
+    remaining = list(normalise(merged))
+    for row in normalise(before):
+        remaining.remove(row)
+    added = remaining
+    assert added, "the batch holds reports the table lacks"
+    cols = lc.RAW_COLUMNS
+    for row in added:
+        rec = dict(zip(cols, row))
+        assert rec["total_laid_off"] is not None or rec["percentage_laid_off"] is not None
+    again = [tuple(r) for r in lc.merge_layoff_batch(spark, clean_path, batch).collect()]
+    assert sorted(normalise(again), key=sort_key) == sorted(normalise(merged), key=sort_key)
