@@ -151,3 +151,31 @@ def prefix_max_before(df: DataFrame, order: Sequence[str], value: str, out: str,
     carried = blocks.select(stream_col, "__blk", F.max("__bmax").over(carry_w).alias("__carry"))
     joined = local.join(carried, [stream_col, "__blk"])
     return joined.withColumn(out, F.greatest("__carry", "__local")).drop("__blk", "__local", "__carry")
+
+
+def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True,
+                num_partitions: int | None = None) -> DataFrame:
+    """SQL ``RANK()`` over the whole table ordered by ``value`` (NULL last), distributed.
+
+    An unpartitioned window would sort every row in one task.  Here rows are counted per
+    distinct value (partial aggregation absorbs a value held by many rows), the counts are
+    range-partitioned on the order (equal values share a partition), each partition adds
+    up its counts locally, and a broadcast of one offset per partition turns the local
+    sums into global ranks, which are joined back to the rows.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = _order("__v", descending, nulls_first=False)
+    counts = df.groupBy(F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    # The range bounds come from a sample; a checkpoint pins one partitioning for both uses.
+    ranged = stable(counts.repartitionByRange(n, order).withColumn("__pid", F.spark_partition_id()))
+    before = (Window.partitionBy("__pid").orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("__local", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    sizes = ranged.groupBy("__pid").agg(F.sum("__n").alias("__size"))
+    offsets = sizes.select("__pid", F.coalesce(
+        F.sum("__size").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("__off"))
+    ranks = local.join(F.broadcast(offsets), "__pid").select(
+        F.col("__v").alias(value), (F.col("__off") + F.col("__local") + 1).cast("int").alias(out))
+    return attach_small(df, ranks, [value])

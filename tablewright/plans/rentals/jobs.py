@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.plans.rentals import activity
 from tablewright.plans.rentals import dashboards as d
 from tablewright.plans.rentals import reports as r
 from tablewright.session import fresh_run_dir
@@ -221,3 +222,17 @@ def rental_report_suite(spark: SparkSession, base: str, out_dir: str | None = No
 def overdue_rentals_by_store(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return d.overdue_rentals_by_store(t.rental, t.inventory, t.film)
+
+
+def rental_return_time_by_genre(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return activity.rental_return_time_by_genre(t.rental, t.inventory, t.film_category)
+
+
+def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return activity.customer_cohort_retention(Tables(spark, base).rental)
+
+
+def actor_revenue(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return activity.actor_revenue(t.actor, t.payment, t.rental, t.inventory)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.operators import cleaning as c
-from tablewright.operators.ranking import rank_within, running_total
+from tablewright.operators.ranking import global_rank, rank_within, running_total
 from tablewright.plans.rentals import reports
 from tablewright.plans.workforce import analytics
 from tablewright.sources.tables import Tables
@@ -44,6 +44,18 @@ def test_rank_within_matches_window(spark, rows):
     assert got == want
 
 
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-3, max_value=3)), min_size=1, max_size=40),
+       st.sampled_from([1, 3, 7]), st.booleans())
+def test_global_rank_matches_unpartitioned_window(spark, values, partitions, descending):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
+    order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+    want = {r.id: r.r for r in df.select("id", F.rank().over(Window.orderBy(order)).alias("r")).collect()}
+    got = global_rank(df, "v", "r", descending=descending, num_partitions=partitions)
+    assert got.columns == ["id", "v", "r"]
+    assert {r.id: r.r for r in got.collect()} == want
+
+
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(min_value=1, max_value=6),
                           st.one_of(st.none(), st.integers(min_value=-50, max_value=50))), min_size=1, max_size=30))
