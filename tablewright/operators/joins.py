@@ -12,9 +12,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-# Largest aggregated side (rows) that ``attach_small`` broadcasts after counting it.
-BROADCAST_MAX_ROWS = 2_000_000
+from pyspark.sql import types as T
+
+# Largest aggregated side that ``attach_small`` broadcasts after measuring it: every
+# executor holds a copy and the driver assembles it, so the bound is in bytes.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Per-row overhead assumed on top of the column values (row header, null bits, hashing).
+ROW_OVERHEAD_BYTES = 16
+
+
+def _fixed_width(dtype: T.DataType) -> int | None:
+    """Bytes a value of a fixed-width type takes; None for strings, binaries and nesting."""
+    if isinstance(dtype, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(dtype, T.ShortType):
+        return 2
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, T.DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    return None
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``df`` from one aggregation pass.
+
+    Fixed-width columns count their type's width; strings and binaries count their
+    actual octets; nested values count the octets of their JSON text.
+    """
+    fixed = 0
+    variable = []
+    for field in df.schema.fields:
+        width = _fixed_width(field.dataType)
+        if width is not None:
+            fixed += width
+        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            variable.append(F.octet_length(F.col(f"`{field.name}`")))
+        else:
+            variable.append(F.octet_length(F.to_json(F.struct(F.col(f"`{field.name}`")))))
+    total = F.lit(0).cast("long")
+    for v in variable:
+        total = total + F.coalesce(v, F.lit(0)).cast("long")
+    rows, var_bytes = df.agg(F.count(F.lit(1)), F.sum(total)).first()
+    return rows, rows * (fixed + ROW_OVERHEAD_BYTES) + (var_bytes or 0)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -29,19 +71,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def attach_small(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
-                 null_safe: bool = True, max_rows: int | None = None) -> DataFrame:
-    """Join a per-key aggregate back to the rows, broadcasting it when it is counted small.
+                 null_safe: bool = True, max_bytes: int | None = None) -> DataFrame:
+    """Join a per-key aggregate back to the rows, broadcasting it when it is measured small.
 
     Joining rows to per-group statistics on a low-cardinality key (a genre, a title, a
     department) as a shuffle join would send each group's rows to one task.  The
-    aggregate is pinned with a checkpoint (computed once), counted, and broadcast when it
-    has at most ``max_rows`` rows; a larger aggregate means many groups, where a shuffled
-    join (with adaptive skew splitting) is the right plan.
+    aggregate is pinned with a checkpoint (computed once), measured, and broadcast when
+    it takes at most ``max_bytes``; a larger aggregate means many groups, where a
+    shuffled join (with adaptive skew splitting) is the right plan.
     """
     from tablewright.session import stable
     pinned = stable(right)
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    side = F.broadcast(pinned) if pinned.count() <= limit else pinned
+    limit = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    _, size = measured_size(pinned)
+    side = F.broadcast(pinned) if size <= limit else pinned
     if null_safe:
         return join_null_safe(left, side, keys, how)
     return left.join(side, list(keys), how)

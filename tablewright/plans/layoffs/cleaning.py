@@ -144,7 +144,7 @@ def layoffs_by_country_month(raw: DataFrame) -> DataFrame:
 
 
 def merge_layoff_batch(spark: SparkSession, clean_path: str, new_raw: DataFrame,
-                       broadcast_rows: int = 5_000_000) -> DataFrame:
+                       broadcast_bytes: int | None = None) -> DataFrame:
     """Clean a new batch of raw reports and append what is new to the clean table.
 
     The batch is deduplicated, standardised and typed; missing industries are backfilled
@@ -152,16 +152,18 @@ def merge_layoff_batch(spark: SparkSession, clean_path: str, new_raw: DataFrame,
     Only then are reports already in the table (equal ignoring case and accents) skipped,
     so a report is compared in the form the table stores it and merging the same batch
     twice adds nothing the second time.  The table is read only through joins keyed by
-    the batch, which is broadcast only when its counted size is under ``broadcast_rows``.
+    the batch, which is broadcast only when its measured size is under ``broadcast_bytes``
+    (by default the limit every measured broadcast uses).
     """
-    from tablewright.operators.joins import join_null_safe
+    from tablewright.operators.joins import BROADCAST_MAX_BYTES, join_null_safe, measured_size
     existing = spark.read.parquet(clean_path).select(*RAW_COLUMNS)
     batch = (new_raw.transform(c.remove_duplicates)
              .transform(lambda d: c.trim_columns(d, ["company"]))
              .transform(lambda d: c.canonicalize_prefix(d, "industry", "crypto", "Crypto"))
              .withColumn("country", clean_country())
              .transform(lambda d: c.parse_date_column(d, "date")))
-    small = batch.count() <= broadcast_rows
+    limit = BROADCAST_MAX_BYTES if broadcast_bytes is None else broadcast_bytes
+    small = measured_size(batch)[1] <= limit
     companies = batch.select(ci_ai("company").alias("__c")).where(F.col("__c").isNotNull()).distinct()
     comp_probe = F.broadcast(companies) if small else companies
     peer_rows = existing.join(comp_probe, ci_ai("company") == F.col("__c"), "left_semi")

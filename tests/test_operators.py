@@ -210,3 +210,21 @@ def test_group_aggregate_join_is_null_safe(spark, salaries):
     assert {(r.id, r.n) for r in out.collect()} >= {(7, 2), (9, 0)}
     joined = join_null_safe(salaries, salaries.select("grp").distinct(), ["grp"])
     assert joined.count() == salaries.count()
+
+
+def test_measured_size_counts_fixed_widths_and_text_octets(spark):
+    from tablewright.operators.joins import ROW_OVERHEAD_BYTES, measured_size
+    df = spark.createDataFrame([(1, "ab", 2.0), (2, None, 3.0), (3, "é", None)], "k int, s string, x double")
+    rows, size = measured_size(df)
+    assert rows == 3
+    assert size == 3 * (4 + 8 + ROW_OVERHEAD_BYTES) + 2 + 2
+
+
+def test_attach_small_joins_the_same_rows_either_way(spark):
+    from tablewright.operators.joins import attach_small
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
+    stats = spark.createDataFrame([(1, 10), (None, 30)], "k int, n int")
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    broadcast = sorted((tuple(r) for r in attach_small(rows, stats, ["k"]).collect()), key=key)
+    shuffled = sorted((tuple(r) for r in attach_small(rows, stats, ["k"], max_bytes=0).collect()), key=key)
+    assert broadcast == shuffled == [(1, "a", 10), (1, "b", 10), (None, "d", 30)]
