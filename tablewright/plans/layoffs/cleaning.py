@@ -195,3 +195,18 @@ def layoffs_by_industry_year(raw: DataFrame) -> DataFrame:
     year_total = F.sum("laid_off").over(Window.partitionBy("year"))
     return per.select("industry", "year", "laid_off",
                       F.when(year_total > 0, F.col("laid_off") / year_total).cast("double").alias("share_of_year"))
+
+
+def layoffs_by_stage(raw: DataFrame) -> DataFrame:
+    """Reports and people laid off per funding stage of the clean table, with shares.
+
+    Built on ``clean_layoffs``; an unknown (NULL) stage is its own group.  The share
+    divides by the total over the (few) aggregated stage rows.
+    """
+    from pyspark.sql import Window
+    per = clean_layoffs(raw).groupBy("stage").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.coalesce(F.sum("total_laid_off"), F.lit(0)).cast("bigint").alias("laid_off"))
+    total = F.sum("laid_off").over(Window.partitionBy(F.lit(0)))
+    return per.select("stage", "reports", "laid_off",
+                      F.when(total > 0, F.col("laid_off") / total).cast("double").alias("share_of_total"))

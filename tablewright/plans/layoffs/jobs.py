@@ -57,3 +57,7 @@ def layoffs_by_country_month(spark: SparkSession, base: str) -> DataFrame:
 
 def layoffs_by_industry_year(spark: SparkSession, base: str) -> DataFrame:
     return lc.layoffs_by_industry_year(Tables(spark, base).layoffs)
+
+
+def layoffs_by_stage(spark: SparkSession, base: str) -> DataFrame:
+    return lc.layoffs_by_stage(Tables(spark, base).layoffs)

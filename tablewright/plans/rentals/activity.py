@@ -90,3 +90,19 @@ def actor_revenue(actor: DataFrame, payment: DataFrame, rental: DataFrame,
                     F.coalesce(F.col("films"), F.lit(0)).cast("bigint").alias("films"),
                     F.coalesce(F.col("__rev"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
     return global_rank(rows, "revenue", "revenue_rank")
+
+
+def film_rental_turnover(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per film in stock: copies, rentals of those copies and rentals per copy.
+
+    Rentals are counted per copy first (partial aggregation), so the joins to the copy
+    and film dimensions see one row per copy.  Copies never rented count with 0.
+    """
+    per_copy = rental.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("__r"))
+    copies = inventory.select("inventory_id", "film_id").join(per_copy, "inventory_id", "left")
+    per_film = copies.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.coalesce(F.sum("__r"), F.lit(0)).cast("bigint").alias("rentals"))
+    return (per_film.join(film.select("film_id", "title"), "film_id", "left")
+            .select("film_id", "title", "copies", "rentals",
+                    (F.col("rentals") / F.col("copies")).cast("double").alias("rentals_per_copy")))

@@ -236,3 +236,8 @@ def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 def actor_revenue(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return activity.actor_revenue(t.actor, t.payment, t.rental, t.inventory)
+
+
+def film_rental_turnover(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return activity.film_rental_turnover(t.rental, t.inventory, t.film)

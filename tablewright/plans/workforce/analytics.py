@@ -222,3 +222,22 @@ def management_chain(emp: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(cyc, F.lit(None)).otherwise(F.col("anc")).cast("bigint").alias("top_manager_id"),
         F.when(cyc, F.lit(None)).otherwise(F.col("dist")).cast("int").alias("depth"),
         F.when(cyc, F.lit(False)).otherwise(F.col("broken")).alias("broken"))
+
+
+def department_attrition(emp: DataFrame, dept: DataFrame) -> DataFrame:
+    """Per division and department: headcount, leavers, attrition rate, leavers' median tenure.
+
+    Leavers have an end_date.  Tenure is end_date - start_date in days over leavers with
+    both dates and an end not before the start (rows breaking that rule carry no tenure);
+    the median is exact, and Spark's ``percentile`` keeps one counter per distinct day
+    count, so its memory is bounded by the calendar, not by headcount.
+    """
+    joined = _with_department(emp, dept)
+    tenure = F.when(F.col("end_date") >= F.col("start_date"), F.datediff("end_date", "start_date"))
+    agg = joined.groupBy("division", "department").agg(
+        F.count(F.lit(1)).alias("headcount"),
+        F.count("end_date").alias("leavers"),
+        F.percentile(tenure, 0.5).alias("leaver_median_tenure_days"))
+    return agg.select("division", "department", "headcount", "leavers",
+                      (F.col("leavers") / F.col("headcount")).cast("double").alias("attrition_rate"),
+                      F.col("leaver_median_tenure_days").cast("double"))

@@ -102,3 +102,8 @@ def payroll_per_head_by_department(spark: SparkSession, base: str) -> DataFrame:
 
 def salary_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return a.salary_quantiles_approx(Tables(spark, base).employees)
+
+
+def department_attrition(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return a.department_attrition(t.employees, t.departments)
