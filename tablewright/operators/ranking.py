@@ -25,19 +25,54 @@ def _order(value: str, descending: bool, nulls_first: bool) -> Column:
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank",
-                descending: bool = True, nulls_first: bool = True) -> DataFrame:
+                descending: bool = True, nulls_first: bool = True,
+                num_partitions: int | None = None) -> DataFrame:
     """SQL ``RANK()`` over ``PARTITION BY keys ORDER BY value`` (ties share, gaps follow).
 
-    Computed as 1 + the number of rows of the group that sort strictly before the row:
-    rows are counted per distinct (keys, value), a window runs over those counts only,
-    and the rank is joined back.  The default order puts NULL first, as PostgreSQL's
-    descending order does.
+    Computed as 1 + the number of rows of the group that sort strictly before the row,
+    without a window holding a whole group: rows are counted per distinct (keys, value)
+    (partial aggregation absorbs repeated values), the counts are range-partitioned on
+    (keys, value) so a group with many distinct values spreads over several partitions
+    while equal values stay together, each partition adds up its counts per group, and
+    per-(partition, group) offsets carry the counts of earlier partitions.  The default
+    order puts NULL first, as PostgreSQL's descending order does.
+    """
+    return _distributed_rank(df, list(keys), value, out, descending, nulls_first, num_partitions)
+
+
+def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True,
+                num_partitions: int | None = None) -> DataFrame:
+    """SQL ``RANK()`` over the whole table ordered by ``value`` (NULL last), distributed.
+
+    An unpartitioned window would sort every row in one task; this is ``rank_within``
+    with no group, so counts per distinct value are range-partitioned instead.
     """
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
-    w = (Window.partitionBy(*keys).orderBy(_order(value, descending, nulls_first))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(*keys, value,
-                          (F.coalesce(F.sum("__n").over(w), F.lit(0)) + 1).cast("int").alias(out))
+    return _distributed_rank(df, [], value, out, descending, False, num_partitions)
+
+
+def _distributed_rank(df: DataFrame, keys: list[str], value: str, out: str, descending: bool,
+                      nulls_first: bool, num_partitions: int | None) -> DataFrame:
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    key_names = [f"__k{i}" for i in range(len(keys))]
+    value_order = _order("__v", descending, nulls_first)
+    counts = df.groupBy(*[F.col(k).alias(kn) for k, kn in zip(keys, key_names)],
+                        F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    # The range bounds come from a sample; a checkpoint pins one partitioning for both uses.
+    ranged = stable(counts.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in key_names],
+                                              value_order)
+                    .withColumn("__pid", F.spark_partition_id()))
+    before = (Window.partitionBy("__pid", *key_names).orderBy(value_order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("__local", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    # One row per (partition, group): a group spans a run of consecutive partitions.
+    sizes = ranged.groupBy("__pid", *key_names).agg(F.sum("__n").alias("__size"))
+    carry = Window.partitionBy(*key_names).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__pid", *key_names,
+                           F.coalesce(F.sum("__size").over(carry), F.lit(0)).alias("__off"))
+    ranks = attach_small(local, offsets, ["__pid", *key_names]).select(
+        *[F.col(kn).alias(k) for k, kn in zip(keys, key_names)], F.col("__v").alias(value),
+        (F.col("__off") + F.col("__local") + 1).cast("int").alias(out))
     return attach_small(df, ranks, [*keys, value])
 
 
@@ -112,11 +147,14 @@ def dense_ids(df: DataFrame, order: Sequence[Column], out: str = "id",
     Rows are range-partitioned on the order and sorted inside each partition; a reliable
     checkpoint pins that layout; per-partition row counts (one row per partition) give
     each partition its offset, which is broadcast back.  Rows equal in every order column
-    take consecutive ids in an arbitrary order.
+    take consecutive ids in an arbitrary order; a row id ends the partitioning key, so a
+    long run of equal rows is split over partitions instead of filling one.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keyed = [*order, F.col("__tie")]
+    ranged = (df.withColumn("__tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *keyed).sortWithinPartitions(*keyed).drop("__tie"))
     tagged = stable(ranged.withColumn("__pid", F.spark_partition_id())
                     .withColumn("__mid", F.monotonically_increasing_id()))
     sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__m0"))
@@ -152,30 +190,3 @@ def prefix_max_before(df: DataFrame, order: Sequence[str], value: str, out: str,
     joined = local.join(carried, [stream_col, "__blk"])
     return joined.withColumn(out, F.greatest("__carry", "__local")).drop("__blk", "__local", "__carry")
 
-
-def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True,
-                num_partitions: int | None = None) -> DataFrame:
-    """SQL ``RANK()`` over the whole table ordered by ``value`` (NULL last), distributed.
-
-    An unpartitioned window would sort every row in one task.  Here rows are counted per
-    distinct value (partial aggregation absorbs a value held by many rows), the counts are
-    range-partitioned on the order (equal values share a partition), each partition adds
-    up its counts locally, and a broadcast of one offset per partition turns the local
-    sums into global ranks, which are joined back to the rows.
-    """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    order = _order("__v", descending, nulls_first=False)
-    counts = df.groupBy(F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-    # The range bounds come from a sample; a checkpoint pins one partitioning for both uses.
-    ranged = stable(counts.repartitionByRange(n, order).withColumn("__pid", F.spark_partition_id()))
-    before = (Window.partitionBy("__pid").orderBy(order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.withColumn("__local", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    sizes = ranged.groupBy("__pid").agg(F.sum("__n").alias("__size"))
-    offsets = sizes.select("__pid", F.coalesce(
-        F.sum("__size").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("__off"))
-    ranks = local.join(F.broadcast(offsets), "__pid").select(
-        F.col("__v").alias(value), (F.col("__off") + F.col("__local") + 1).cast("int").alias(out))
-    return attach_small(df, ranks, [value])

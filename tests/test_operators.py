@@ -228,3 +228,26 @@ def test_attach_small_joins_the_same_rows_either_way(spark):
     broadcast = sorted((tuple(r) for r in attach_small(rows, stats, ["k"]).collect()), key=key)
     shuffled = sorted((tuple(r) for r in attach_small(rows, stats, ["k"], max_bytes=0).collect()), key=key)
     assert broadcast == shuffled == [(1, "a", 10), (1, "b", 10), (None, "d", 30)]
+
+
+def test_dense_ids_split_a_run_of_equal_rows_over_partitions(spark):
+    from tablewright.operators.ranking import dense_ids
+    rows = [(0, "hot")] * 300 + [(i, "cold") for i in range(1, 31)]
+    df = spark.createDataFrame(rows, "v int, s string")
+    ids = dense_ids(df, [F.col("v").asc()], "id", num_partitions=6)
+    per_partition = ids.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_partition) < 300
+    got = ids.collect()
+    assert sorted(r.id for r in got) == list(range(1, 331))
+    assert {r.id for r in got if r.s == "hot"} == set(range(1, 301))
+
+
+def test_rank_within_splits_a_hot_group_and_keeps_exact_ranks(spark):
+    from pyspark.sql import Window
+    rows = [(1, i % 97) for i in range(400)] + [(2, i) for i in range(5)] + [(None, 3), (None, None)]
+    df = spark.createDataFrame(rows, "g int, v int")
+    want = sorted(tuple(r) for r in df.select(
+        "g", "v", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first())).alias("r"))
+        .fillna(-1).collect())
+    got = sorted(tuple(r) for r in rank_within(df, ["g"], "v", "r", num_partitions=5).fillna(-1).collect())
+    assert got == want
