@@ -210,3 +210,16 @@ def layoffs_by_stage(raw: DataFrame) -> DataFrame:
     total = F.sum("laid_off").over(Window.partitionBy(F.lit(0)))
     return per.select("stage", "reports", "laid_off",
                       F.when(total > 0, F.col("laid_off") / total).cast("double").alias("share_of_total"))
+
+
+def layoff_full_shutdowns(raw: DataFrame) -> DataFrame:
+    """Clean reports in which the whole workforce was laid off, best funded first.
+
+    percentage_laid_off is text; a report qualifies when it reads as the number 1 (text
+    that is no number, such as 'NULL', never does).
+    """
+    share = F.col("percentage_laid_off").try_cast("double")
+    return (clean_layoffs(raw).where(share == 1.0)
+            .select("company", "location", "industry", "country", "date", "stage",
+                    "total_laid_off", "funds_raised_millions")
+            .orderBy(F.col("funds_raised_millions").desc_nulls_last(), F.col("company").asc_nulls_last()))

@@ -61,3 +61,7 @@ def layoffs_by_industry_year(spark: SparkSession, base: str) -> DataFrame:
 
 def layoffs_by_stage(spark: SparkSession, base: str) -> DataFrame:
     return lc.layoffs_by_stage(Tables(spark, base).layoffs)
+
+
+def layoff_full_shutdowns(spark: SparkSession, base: str) -> DataFrame:
+    return lc.layoff_full_shutdowns(Tables(spark, base).layoffs)

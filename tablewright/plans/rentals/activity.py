@@ -106,3 +106,16 @@ def film_rental_turnover(rental: DataFrame, inventory: DataFrame, film: DataFram
     return (per_film.join(film.select("film_id", "title"), "film_id", "left")
             .select("film_id", "title", "copies", "rentals",
                     (F.col("rentals") / F.col("copies")).cast("double").alias("rentals_per_copy")))
+
+
+def refunds_by_month(payment: DataFrame) -> DataFrame:
+    """Refunds (negative amounts) per month and staff member: count and amount returned.
+
+    Refund rows are filtered first, so only they are deduplicated (a payment delivered
+    twice counts once); the bulk of the payment table is read once and never shuffled.
+    """
+    refunds = (payment.where(F.col("amount") < 0)
+               .select("payment_id", "staff_id", "payment_date", "amount").distinct())
+    return refunds.groupBy(month_start("payment_date").alias("month"), "staff_id").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        (-F.sum("amount")).cast("decimal(18,2)").alias("refunded"))

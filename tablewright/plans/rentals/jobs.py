@@ -241,3 +241,7 @@ def actor_revenue(spark: SparkSession, base: str) -> DataFrame:
 def film_rental_turnover(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return activity.film_rental_turnover(t.rental, t.inventory, t.film)
+
+
+def refunds_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return activity.refunds_by_month(Tables(spark, base).payment)
