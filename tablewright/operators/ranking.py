@@ -56,8 +56,10 @@ def _distributed_rank(df: DataFrame, keys: list[str], value: str, out: str, desc
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     key_names = [f"__k{i}" for i in range(len(keys))]
     value_order = _order("__v", descending, nulls_first)
-    counts = df.groupBy(*[F.col(k).alias(kn) for k, kn in zip(keys, key_names)],
-                        F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    # The counts are pinned so that the range partitioner's sampling pass and the
+    # partitioning itself read them instead of recomputing the input.
+    counts = stable(df.groupBy(*[F.col(k).alias(kn) for k, kn in zip(keys, key_names)],
+                               F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n")))
     # The range bounds come from a sample; a checkpoint pins one partitioning for both uses.
     ranged = stable(counts.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in key_names],
                                               value_order)

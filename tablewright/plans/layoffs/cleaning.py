@@ -15,6 +15,7 @@ from tablewright.functions.text import ci_ai, fold_key
 from tablewright.operators import cleaning as c
 from tablewright.operators.ranking import dense_ids, running_total
 from tablewright.sources import catalog
+from tablewright.session import stable
 from tablewright.sources.tables import SCHEMAS
 
 RAW_COLUMNS = SCHEMAS["layoffs"].fieldNames()
@@ -28,13 +29,18 @@ def clean_country(col: str = "country"):
 
 
 def clean_layoffs(raw: DataFrame) -> DataFrame:
-    """Raw reports to the clean layoff table (nine columns, ``date`` typed)."""
-    return (raw.transform(c.remove_duplicates)
-            .transform(lambda d: c.trim_columns(d, ["company"]))
-            .transform(lambda d: c.canonicalize_prefix(d, "industry", "crypto", "Crypto"))
-            .withColumn("country", clean_country())
-            .transform(lambda d: c.parse_date_column(d, "date"))
-            .transform(lambda d: c.backfill_from_peers(d, "company", "industry"))
+    """Raw reports to the clean layoff table (nine columns, ``date`` typed).
+
+    The deduplicated, standardised rows are pinned with a checkpoint (the staging
+    table): the backfill reads them twice, once for donors and once for the rows it
+    fills, and the case/accent-insensitive deduplication is the costly step.
+    """
+    staged = stable(raw.transform(c.remove_duplicates)
+                    .transform(lambda d: c.trim_columns(d, ["company"]))
+                    .transform(lambda d: c.canonicalize_prefix(d, "industry", "crypto", "Crypto"))
+                    .withColumn("country", clean_country())
+                    .transform(lambda d: c.parse_date_column(d, "date")))
+    return (staged.transform(lambda d: c.backfill_from_peers(d, "company", "industry"))
             .transform(lambda d: c.drop_all_null(d, MEASURES))
             .select(*RAW_COLUMNS))
 

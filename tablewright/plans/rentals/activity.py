@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_start
 from tablewright.operators.ranking import global_rank
+from tablewright.session import stable
 
 SECONDS_PER_DAY = 86400.0
 
@@ -84,11 +85,12 @@ def actor_revenue(actor: DataFrame, payment: DataFrame, rental: DataFrame,
                .where(F.col("film_id").isNotNull()))
     per_actor = (credits.join(per_film, "film_id", "left")
                  .groupBy("actor_id").agg(F.count(F.lit(1)).alias("films"), F.sum("__rev").alias("__rev")))
-    rows = (actor.select("actor_id", "first_name", "last_name")
-            .join(per_actor, "actor_id", "left")
-            .select("actor_id", "first_name", "last_name",
-                    F.coalesce(F.col("films"), F.lit(0)).cast("bigint").alias("films"),
-                    F.coalesce(F.col("__rev"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
+    # One row per actor, pinned: the rank reads it twice and it sits on the payment pipeline.
+    rows = stable(actor.select("actor_id", "first_name", "last_name")
+                  .join(per_actor, "actor_id", "left")
+                  .select("actor_id", "first_name", "last_name",
+                          F.coalesce(F.col("films"), F.lit(0)).cast("bigint").alias("films"),
+                          F.coalesce(F.col("__rev"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
     return global_rank(rows, "revenue", "revenue_rank")
 
 
