@@ -163,11 +163,12 @@ def merge_layoff_batch(spark: SparkSession, clean_path: str, new_raw: DataFrame,
     """
     from tablewright.operators.joins import BROADCAST_MAX_BYTES, join_null_safe, measured_size
     existing = spark.read.parquet(clean_path).select(*RAW_COLUMNS)
-    batch = (new_raw.transform(c.remove_duplicates)
-             .transform(lambda d: c.trim_columns(d, ["company"]))
-             .transform(lambda d: c.canonicalize_prefix(d, "industry", "crypto", "Crypto"))
-             .withColumn("country", clean_country())
-             .transform(lambda d: c.parse_date_column(d, "date")))
+    # Pinned: the batch is measured, pooled with its peers and compared with the table.
+    batch = stable(new_raw.transform(c.remove_duplicates)
+                   .transform(lambda d: c.trim_columns(d, ["company"]))
+                   .transform(lambda d: c.canonicalize_prefix(d, "industry", "crypto", "Crypto"))
+                   .withColumn("country", clean_country())
+                   .transform(lambda d: c.parse_date_column(d, "date")))
     limit = BROADCAST_MAX_BYTES if broadcast_bytes is None else broadcast_bytes
     small = measured_size(batch)[1] <= limit
     companies = batch.select(ci_ai("company").alias("__c")).where(F.col("__c").isNotNull()).distinct()
