@@ -16,45 +16,55 @@ def _scaled(spark: SparkSession, base: str) -> DataFrame:
 
 
 def patient_split(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct patient assigned to training or test rows by a hash of the patient id."""
     return m.patient_split(Tables(spark, base).patients)
 
 
 def patient_features(spark: SparkSession, base: str) -> DataFrame:
+    """One cleaned, imputed and encoded numeric feature vector per patient."""
     return m.patient_features(Tables(spark, base).patients)
 
 
 def patient_features_scaled(spark: SparkSession, base: str) -> DataFrame:
+    """Patient feature vectors standardised with training-row statistics only."""
     return m.patient_features_scaled(Tables(spark, base).patients)
 
 
 def heart_knn_classify(spark: SparkSession, base: str) -> DataFrame:
+    """Test patients predicted by the majority of their five nearest training patients."""
     return m.heart_knn_classify(_scaled(spark, base))
 
 
 def heart_logistic_classify(spark: SparkSession, base: str) -> DataFrame:
+    """Test patients predicted by a logistic regression fitted on training patients."""
     return m.heart_logistic_classify(_scaled(spark, base))
 
 
 def heart_forest_classify(spark: SparkSession, base: str) -> DataFrame:
+    """Test patients predicted by a seeded random forest fitted on training patients."""
     return m.heart_forest_classify(_scaled(spark, base), SEED)
 
 
 def patient_pca(spark: SparkSession, base: str) -> DataFrame:
+    """Patient features projected on the first principal components of the training rows."""
     return m.patient_pca(_scaled(spark, base))
 
 
 def classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy and positive-class F1 of the three classifiers on the test patients."""
     scaled = _scaled(spark, base)
     return m.classifier_comparison(m.heart_knn_classify(scaled), m.heart_logistic_classify(scaled),
                                    m.heart_forest_classify(scaled, SEED))
 
 
 def heart_feature_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Patient indicators ranked by their importance in the trained random forest."""
     return m.feature_ranking(spark, m.fit_forest(_scaled(spark, base), SEED))
 
 
 def heart_disease_model_run(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """End to end: features, split, three models; writes predictions and metrics; returns metrics."""
+    """End to end: features, split, three models; writes predictions and metrics; returns
+    metrics."""
     out = out_dir or fresh_run_dir(spark, "heart_disease_model_run")
     scaled = _scaled(spark, base)
     scaled.write.mode("overwrite").parquet(f"{out}/features")

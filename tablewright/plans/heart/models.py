@@ -32,6 +32,7 @@ def distinct_patients(patients: DataFrame) -> DataFrame:
 
 
 def patient_split(patients: DataFrame) -> DataFrame:
+    """Each distinct patient assigned to training or test rows by a hash of the patient id."""
     return distinct_patients(patients).select("patient_id", classify.hash_split("patient_id").alias("split"))
 
 
@@ -69,6 +70,7 @@ def patient_features(patients: DataFrame) -> DataFrame:
 
 
 def patient_features_scaled(patients: DataFrame) -> DataFrame:
+    """Patient feature vectors standardised with training-row statistics only."""
     feats = patient_features(patients)
     scaled = classify.scale_features(feats, "features", "scaled", F.col("split") == "train")
     return scaled.select("patient_id", "split", "scaled", "label")
@@ -80,6 +82,7 @@ def _train_test(scaled: DataFrame):
 
 
 def heart_knn_classify(scaled: DataFrame, k: int = 5) -> DataFrame:
+    """Test patients predicted by the majority of their five nearest training patients."""
     train = scaled.where(F.col("split") == "train").select(
         F.col("patient_id").alias("id"), F.col("scaled").alias("vec"), "label")
     test = scaled.where(F.col("split") == "test")
@@ -97,16 +100,19 @@ def _predictions(model, test: DataFrame) -> DataFrame:
 
 
 def fit_logistic(scaled: DataFrame):
+    """Logistic regression fitted on the training rows of the scaled features."""
     train, _ = _train_test(scaled)
     return LogisticRegression(featuresCol="vec", labelCol="label", maxIter=200, regParam=0.0).fit(train)
 
 
 def heart_logistic_classify(scaled: DataFrame) -> DataFrame:
+    """Test patients predicted by a logistic regression fitted on training patients."""
     _, test = _train_test(scaled)
     return _predictions(fit_logistic(scaled), test)
 
 
 def fit_forest(scaled: DataFrame, seed: int = 42):
+    """Random forest fitted on the training rows of the scaled features."""
     train, _ = _train_test(scaled)
     forest = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=30, maxDepth=8,
                                     seed=seed)
@@ -114,20 +120,24 @@ def fit_forest(scaled: DataFrame, seed: int = 42):
 
 
 def forest_predictions(scaled: DataFrame, model) -> DataFrame:
+    """Test-row predictions of a fitted forest."""
     _, test = _train_test(scaled)
     return _predictions(model, test)
 
 
 def heart_forest_classify(scaled: DataFrame, seed: int = 42) -> DataFrame:
+    """Test patients predicted by a seeded random forest fitted on training patients."""
     return forest_predictions(scaled, fit_forest(scaled, seed))
 
 
 def patient_pca(scaled: DataFrame, k: int = 3) -> DataFrame:
+    """Patient features projected on the first principal components of the training rows."""
     out = classify.pca_project(scaled, "scaled", k, F.col("split") == "train")
     return out.select("patient_id", *[f"pc{i + 1}" for i in range(k)])
 
 
 def classifier_comparison(knn: DataFrame, logistic: DataFrame, forest: DataFrame) -> DataFrame:
+    """Accuracy and positive-class F1 of the three classifiers on the test patients."""
     cols = ["patient_id", "label", "prediction"]
     preds = (knn.select(F.lit("knn").alias("model"), *cols)
              .unionByName(logistic.select(F.lit("logistic").alias("model"), *cols))

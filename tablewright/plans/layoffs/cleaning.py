@@ -61,18 +61,23 @@ def run_clean_layoffs(spark: SparkSession, raw_path: str, out_dir: str) -> DataF
 
 
 def layoff_duplicates(raw: DataFrame) -> DataFrame:
+    """Second and later copies of each set of raw reports that are equal ignoring case and
+    accents, numbered 2..n, to review before deleting."""
     return c.find_duplicates(raw, RAW_COLUMNS, "row_num").select(*RAW_COLUMNS, "row_num")
 
 
 def layoff_missing_measures(raw: DataFrame) -> DataFrame:
+    """Raw reports that carry neither the number nor the share of people laid off."""
     return c.audit_all_null(raw, MEASURES)
 
 
 def layoff_missing_industry(raw: DataFrame) -> DataFrame:
+    """Raw reports whose industry is NULL or a single space."""
     return c.audit_missing(raw, "industry", blank="space")
 
 
 def layoff_missing_company(raw: DataFrame) -> DataFrame:
+    """Raw reports whose company is NULL or a single space."""
     return c.audit_missing(raw, "company", blank="space")
 
 
@@ -84,10 +89,14 @@ def most_frequent_company(raw: DataFrame) -> str | None:
 
 
 def layoff_company_lookup(raw: DataFrame, name: str) -> DataFrame:
+    """Every raw report of one company (by default the most frequent), matched ignoring case
+    and accents, for spot checks."""
     return c.lookup_entity(raw, "company", name)
 
 
 def layoff_backfill_preview(raw: DataFrame) -> DataFrame:
+    """Each (missing industry, donor industry) pairing the backfill could use, one row per pair
+    of reports of the same company."""
     trimmed = c.trim_columns(raw, ["company"])
     return c.preview_backfill(trimmed, "company", "industry")
 
@@ -139,6 +148,8 @@ def layoff_top_companies_per_year(raw: DataFrame, k: int = 5) -> DataFrame:
 
 
 def layoffs_by_country_month(raw: DataFrame) -> DataFrame:
+    """People laid off per country and month from the raw reports, with a running total per
+    country."""
     rows = raw.select(clean_country().alias("country"),
                       F.trunc(parse_mdy("date"), "month").alias("month"), "total_laid_off")
     rows = rows.where(F.col("country").isNotNull() & F.col("month").isNotNull())

@@ -47,6 +47,7 @@ def _store_of_payment(payment, rental, inventory):
 
 
 def revenue_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Revenue and payments per store of the rented copy, ranked highest first."""
     rows = _store_of_payment(payment, rental, inventory)
     return reporting.measure_by_dimension(
         rows, ["store_id"], {"total_sales": zero_if_null(F.sum("amount")), "payments": F.count(F.lit(1))},
@@ -66,6 +67,7 @@ def revenue_pivot_month_rating(payment: DataFrame, rental: DataFrame, inventory:
 
 
 def inventory_subtotals(inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Copies in stock by store and film rating, with store subtotals and a grand total."""
     copies = inventory.select("film_id", "store_id").join(
         film.select("film_id", "rating"), "film_id", "left")
     out = reporting.nested_subtotals(copies, ["store_id", "rating"], {"copies": F.count(F.lit(1))})
@@ -87,12 +89,14 @@ def revenue_share_by_category(payment: DataFrame, rental: DataFrame, inventory:
 
 
 def genre_revenue(payment, rental, inventory, film_category) -> DataFrame:
+    """Payment revenue per genre of the rented film (payments without a genre left out)."""
     rows = _genre_rows(payment, rental, inventory, film_category).where(F.col("name").isNotNull())
     return rows.groupBy("name").agg(F.sum("amount").cast("decimal(25,2)").alias("revenue"))
 
 
 def best_worst_genres(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
                       film_category: DataFrame, n: int = 3) -> DataFrame:
+    """The three best and three worst selling genres by payment revenue."""
     agg = genre_revenue(payment, rental, inventory, film_category)
     out = reporting.top_bottom_n(agg, "name", "revenue", n)
     return out.select("end", F.col("position").cast("int").alias("position"), "name", "revenue")
@@ -100,6 +104,7 @@ def best_worst_genres(payment: DataFrame, rental: DataFrame, inventory: DataFram
 
 def top_countries_by_revenue(payment: DataFrame, store_customer: DataFrame, address: DataFrame,
                              n: int = 10) -> DataFrame:
+    """The ten customer countries with the most payment revenue."""
     per_customer = totals_per_customer(payment)
     located = per_customer.join(customer_locations(store_customer, address, ("country",)), "customer_id")
     agg = (located.where(F.col("country").isNotNull()).groupBy("country")
@@ -111,6 +116,7 @@ def top_countries_by_revenue(payment: DataFrame, store_customer: DataFrame, addr
 
 
 def revenue_trend(payment: DataFrame, grain: str = "month") -> DataFrame:
+    """Payment revenue per day, month or year."""
     if grain not in ("day", "month", "year"):
         raise ValueError("grain must be day, month or year")
     return reporting.period_trend(payment, "payment_date", grain, {
@@ -120,12 +126,14 @@ def revenue_trend(payment: DataFrame, grain: str = "month") -> DataFrame:
 
 
 def peak_rental_months(payment: DataFrame) -> DataFrame:
+    """Calendar months ranked by payment revenue over all years."""
     out = reporting.peak_periods(payment, F.month("payment_date"),
                                  F.sum("amount").cast("decimal(25,2)"), "total_sales", "month", "month_rank")
     return out.select("month", "total_sales", F.col("month_rank").cast("int").alias("month_rank"))
 
 
 def staff_monthly_revenue_rank(payment: DataFrame) -> DataFrame:
+    """Staff members ranked by the payments they took in each month."""
     monthly = payment.groupBy(month_start("payment_date").alias("month"), "staff_id").agg(
         zero_if_null(F.sum("amount")).alias("total_sales"))
     w = Window.partitionBy("month").orderBy(F.col("total_sales").desc())
@@ -147,6 +155,7 @@ def top_customers_per_city(payment: DataFrame, store_customer: DataFrame, addres
 
 def genre_running_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
                           film_category: DataFrame) -> DataFrame:
+    """Monthly revenue per genre with its running total over time."""
     rows = _genre_rows(payment, rental, inventory, film_category).where(F.col("name").isNotNull())
     monthly = rows.groupBy("name", month_start("payment_date").alias("month")).agg(
         zero_if_null(F.sum("amount")).alias("revenue"))
@@ -179,6 +188,8 @@ def approx_distinct_customers_by_month(payment: DataFrame, rsd: float = 0.01) ->
 
 
 def approx_heavy_renters(rental: DataFrame, share: float = 0.005) -> DataFrame:
+    """Customers holding more than a given share of all rentals, found with a frequent-items
+    sketch and recounted exactly."""
     out = approx.heavy_hitters(rental.select("customer_id"), "customer_id", share, "rentals")
     return out.select("customer_id", F.col("rentals").cast("bigint").alias("rentals"))
 

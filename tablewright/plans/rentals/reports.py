@@ -38,6 +38,7 @@ def cost_band(cost) -> F.Column:
 
 
 def cost_bands(film: DataFrame) -> DataFrame:
+    """Films per replacement-cost band LOW, MEDIUM and HIGH."""
     return (film.groupBy(cost_band("replacement_cost").alias("price_category"))
             .agg(F.count(F.lit(1)).alias("total_count")))
 

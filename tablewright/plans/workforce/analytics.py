@@ -27,16 +27,20 @@ def _with_department(emp: DataFrame, dept: DataFrame, cols=("department", "divis
 
 
 def avg_salary_for_position(emp: DataFrame, title: str = "SQL Analyst") -> DataFrame:
+    """Exact mean salary of one job title, rounded to cents."""
     return (emp.where(F.col("position_title") == title)
             .agg(exact_mean(F.sum("salary"), F.count("salary"), precision=12).alias("avg_salary")))
 
 
 def avg_salary_by_position(emp: DataFrame) -> DataFrame:
+    """Exact mean salary per job title, rounded to cents."""
     return (emp.groupBy("position_title")
             .agg(exact_mean(F.sum("salary"), F.count("salary"), precision=12).alias("avg_salary")))
 
 
 def avg_salary_by_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
+    """Exact mean salary per department name; employees without a known department are left
+    out."""
     return (_with_department(emp, dept, ("department",)).groupBy("department")
             .agg(exact_mean(F.sum("salary"), F.count("salary"), precision=12).alias("avg_salary")))
 
@@ -47,6 +51,7 @@ def _title_stats(emp: DataFrame) -> DataFrame:
 
 
 def salary_vs_position_avg(emp: DataFrame) -> DataFrame:
+    """Each employee's salary beside the mean salary of their job title."""
     return (_title_stats(emp)
             .select("emp_id", "first_name", "last_name", "position_title", "salary",
                     exact_mean(F.col("__sum"), F.col("__n"), precision=12).alias("avg_position_salary"))
@@ -54,6 +59,7 @@ def salary_vs_position_avg(emp: DataFrame) -> DataFrame:
 
 
 def count_below_position_avg(emp: DataFrame) -> DataFrame:
+    """Number of employees paid strictly less than the mean of their job title."""
     below = F.col("salary").isNotNull() & (F.col("salary") * F.col("__n") < F.col("__sum"))
     return _title_stats(emp).agg(F.count_if(below).cast("bigint").alias("below_average_count"))
 
@@ -85,11 +91,13 @@ def running_payroll_net(emp: DataFrame, after: date = DEFAULT_CUTOFF,
 
 
 def top_earners_by_position(emp: DataFrame) -> DataFrame:
+    """The highest-paid employees of each job title, ties kept."""
     return (top_per_group(emp, ["position_title"], "salary", nulls_first=True)
             .select("emp_id", "first_name", "position_title", "salary"))
 
 
 def top_earners_by_position_with_avg(emp: DataFrame) -> DataFrame:
+    """The highest-paid employees of each job title, ties kept, beside the title's mean salary."""
     top = top_per_group(emp, ["position_title"], "salary", nulls_first=True)
     stats = emp.groupBy("position_title").agg(
         exact_mean(F.sum("salary"), F.count("salary"), precision=12).alias("avg_salary"))
@@ -98,6 +106,8 @@ def top_earners_by_position_with_avg(emp: DataFrame) -> DataFrame:
 
 
 def top_earners_above_avg(emp: DataFrame) -> DataFrame:
+    """Top earners of each title whose pay differs from the title mean; sole holders and equal-
+    pay titles drop out."""
     top = top_per_group(emp, ["position_title"], "salary", nulls_first=True)
     stats = emp.groupBy("position_title").agg(F.sum("salary").alias("__sum"),
                                               F.count("salary").alias("__n"))
@@ -124,6 +134,7 @@ def payroll_subtotals(emp: DataFrame, dept: DataFrame) -> DataFrame:
 
 
 def salary_rank_by_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
+    """Rank of every employee's salary within their department name, highest first."""
     joined = _with_department(emp, dept, ("department",))
     ranked = rank_within(joined, ["department"], "salary", "salary_rank", descending=True,
                          nulls_first=True)
@@ -131,6 +142,7 @@ def salary_rank_by_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
 
 
 def top_earners_by_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
+    """The highest-paid employees of each department name, ties kept."""
     joined = _with_department(emp, dept, ("department",))
     return (top_per_group(joined, ["department"], "salary", nulls_first=True)
             .select("emp_id", "position_title", "department", "salary"))
@@ -144,6 +156,7 @@ def headcount_by_division_status(emp: DataFrame, dept: DataFrame) -> DataFrame:
 
 
 def payroll_per_head_by_department(emp: DataFrame, dept: DataFrame) -> DataFrame:
+    """Total salary, headcount and cost per head of current staff per department name."""
     current = emp.where(F.col("end_date").isNull())
     joined = _with_department(current, dept, ("department",))
     return cost_per_entity(joined, ["department"], "emp_id", "salary",

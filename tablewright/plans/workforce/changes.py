@@ -51,6 +51,7 @@ def publish_directory(emp: DataFrame, view_name: str = "v_employees_info") -> Da
 
 
 def employee_rules(emp: DataFrame, as_of: date) -> DataFrame:
+    """The declared rules of the employee table: required columns, the key and row checks."""
     return with_rule_violations(
         emp, "emp_id",
         not_null=["first_name", "last_name", "position_title", "start_date", "birth_date",
@@ -60,6 +61,7 @@ def employee_rules(emp: DataFrame, as_of: date) -> DataFrame:
 
 
 def department_rules(dept: DataFrame) -> DataFrame:
+    """The declared rules of the department table: required columns and the key."""
     return with_rule_violations(dept, "department_id", not_null=["department", "division"],
                                 keys=["department_id"])
 

@@ -16,94 +16,122 @@ PROMOTED = ("Tavi", "Rundqvist")
 
 
 def workforce_updates(spark: SparkSession, base: str) -> DataFrame:
+    """Apply one promotion, one title rename and the 6% raise for SQL analysts in order; write
+    and return the next employee table."""
     out = fresh_run_dir(spark, "workforce_updates")
     return c.write_workforce_updates(Tables(spark, base).employees, f"{out}/employees", *PROMOTED)
 
 
 def workforce_load_validate(spark: SparkSession, base: str) -> DataFrame:
+    """Load employees and departments under their declared rules, report every violation and
+    publish only rows that pass."""
     out = fresh_run_dir(spark, "workforce_load_validate")
     return c.load_and_validate(spark, table_path(base, "employees"), table_path(base, "departments"),
                                out, AS_OF)
 
 
 def employee_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Employees with their manager's name and an active flag, published as a view."""
     return c.publish_directory(Tables(spark, base).employees)
 
 
 def avg_salary_for_position(spark: SparkSession, base: str) -> DataFrame:
+    """Exact mean salary of one job title, rounded to cents."""
     return a.avg_salary_for_position(Tables(spark, base).employees)
 
 
 def avg_salary_by_position(spark: SparkSession, base: str) -> DataFrame:
+    """Exact mean salary per job title, rounded to cents."""
     return a.avg_salary_by_position(Tables(spark, base).employees)
 
 
 def avg_salary_by_department(spark: SparkSession, base: str) -> DataFrame:
+    """Exact mean salary per department name; employees without a known department are left
+    out."""
     t = Tables(spark, base)
     return a.avg_salary_by_department(t.employees, t.departments)
 
 
 def salary_vs_position_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Each employee's salary beside the mean salary of their job title."""
     return a.salary_vs_position_avg(Tables(spark, base).employees)
 
 
 def count_below_position_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Number of employees paid strictly less than the mean of their job title."""
     return a.count_below_position_avg(Tables(spark, base).employees)
 
 
 def running_payroll(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative salary of people hired after the cutoff date, in hiring order."""
     return a.running_payroll(Tables(spark, base).employees)
 
 
 def running_payroll_net(spark: SparkSession, base: str) -> DataFrame:
+    """Running payroll that adds current staff at hire and subtracts leavers at their end date,
+    after the cutoff."""
     return a.running_payroll_net(Tables(spark, base).employees)
 
 
 def top_earners_by_position(spark: SparkSession, base: str) -> DataFrame:
+    """The highest-paid employees of each job title, ties kept."""
     return a.top_earners_by_position(Tables(spark, base).employees)
 
 
 def top_earners_by_position_with_avg(spark: SparkSession, base: str) -> DataFrame:
+    """The highest-paid employees of each job title, ties kept, beside the title's mean salary."""
     return a.top_earners_by_position_with_avg(Tables(spark, base).employees)
 
 
 def top_earners_above_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Top earners of each title whose pay differs from the title mean; sole holders and equal-
+    pay titles drop out."""
     return a.top_earners_above_avg(Tables(spark, base).employees)
 
 
 def payroll_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Salary total, headcount and mean at division, department and title level, subtotals
+    after their details."""
     t = Tables(spark, base)
     return a.payroll_subtotals(t.employees, t.departments)
 
 
 def salary_rank_by_department(spark: SparkSession, base: str) -> DataFrame:
+    """Rank of every employee's salary within their department name, highest first."""
     t = Tables(spark, base)
     return a.salary_rank_by_department(t.employees, t.departments)
 
 
 def top_earners_by_department(spark: SparkSession, base: str) -> DataFrame:
+    """The highest-paid employees of each department name, ties kept."""
     t = Tables(spark, base)
     return a.top_earners_by_department(t.employees, t.departments)
 
 
 def management_chain(spark: SparkSession, base: str) -> DataFrame:
+    """Each employee's top manager and depth, following manager links to the top."""
     return a.management_chain(Tables(spark, base).employees)
 
 
 def headcount_by_division_status(spark: SparkSession, base: str) -> DataFrame:
+    """Active and former headcount per division."""
     t = Tables(spark, base)
     return a.headcount_by_division_status(t.employees, t.departments)
 
 
 def payroll_per_head_by_department(spark: SparkSession, base: str) -> DataFrame:
+    """Total salary, headcount and cost per head of current staff per department name."""
     t = Tables(spark, base)
     return a.payroll_per_head_by_department(t.employees, t.departments)
 
 
 def salary_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate salary quartiles and median per job title from mergeable sketches."""
     return a.salary_quantiles_approx(Tables(spark, base).employees)
 
 
 def department_attrition(spark: SparkSession, base: str) -> DataFrame:
+    """Headcount, leavers, attrition rate and the leavers' median tenure per division and
+    department."""
     t = Tables(spark, base)
     return a.department_attrition(t.employees, t.departments)

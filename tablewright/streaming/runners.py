@@ -10,30 +10,39 @@ from tablewright.streaming import jobs as s
 
 
 def layoff_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Read layoff files as they arrive and append each distinct report to a table exactly
+    once."""
     run = fresh_run_dir(spark, "layoff_stream_dedup")
     return s.run_layoff_stream_dedup(spark, base, f"{run}/layoffs", f"{run}/_checkpoint",
                                      file_glob="layoffs.parquet")
 
 
 def payment_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest payment files as they arrive: typed, each payment once, late deliveries accepted,
+    bad rows quarantined."""
     run = fresh_run_dir(spark, "payment_feed_ingest")
     return s.run_payment_feed_ingest(spark, base, f"{run}/payment", f"{run}/payment_quarantine",
                                      f"{run}/_checkpoint", file_glob="payment.parquet")
 
 
 def customer_totals_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Keep a per-customer payment summary current by merging each batch of the payment stream."""
     run = fresh_run_dir(spark, "customer_totals_upsert")
     return s.run_customer_totals_upsert(spark, base, f"{run}/customer_totals", f"{run}/_checkpoint",
                                         file_glob="payment.parquet")
 
 
 def hourly_revenue_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly payment revenue kept current from the payment stream, late payments correcting
+    their hour."""
     run = fresh_run_dir(spark, "hourly_revenue_stream")
     return s.run_hourly_revenue_stream(spark, base, f"{run}/hourly_revenue", f"{run}/_checkpoint",
                                        file_glob="payment.parquet")
 
 
 def store_revenue_sliding_7d(spark: SparkSession, base: str) -> DataFrame:
+    """Seven-day sliding revenue per store from the payment stream, joined to rentals and
+    stock."""
     run = fresh_run_dir(spark, "store_revenue_sliding_7d")
     t = Tables(spark, base)
     return s.run_store_revenue_sliding(spark, base, t.rental, t.inventory, f"{run}/store_revenue_7d",
