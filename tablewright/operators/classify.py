@@ -4,7 +4,8 @@ Models come from ``pyspark.ml``; k-NN has no built-in estimator, so it is an exa
 blocked search: training and test rows are cut into blocks of bounded size, each
 (training block, test block) pair is scored in one task with NumPy, and only the k best
 candidates per test row leave the task.  No task holds more than two blocks and no
-row pairs are materialised as DataFrame rows.
+row pairs are materialised as DataFrame rows; inside a task the distances come from a
+matrix product, re-checked exactly for the few candidates near each cut-off.
 """
 
 from __future__ import annotations
@@ -56,34 +57,45 @@ def pca_project(df: DataFrame, features: str, k: int, train: Column, prefix: str
     return out.select(*df.columns, *[F.col("__pcs")[i].alias(f"{prefix}{i + 1}") for i in range(k)])
 
 
-def _local_knn(k: int, sub_rows: int = 64):
+def _local_knn(k: int, sub_rows: int = 256):
+    """Scorer for one (training block, test block) pair.
+
+    Distances are first taken from one matrix product (|q|^2 + |x|^2 - 2 q.x, BLAS);
+    every training row within a tolerance of each test row's k-th smallest of those is
+    then re-scored exactly as the sum of squared differences, and the k best by (exact
+    distance, training id) are kept.  The tolerance is about a million times the rounding
+    error of the expansion, so no true neighbour is missed and ties resolve exactly.
+    """
     def run(train_pdf: pd.DataFrame, test_pdf: pd.DataFrame) -> pd.DataFrame:
         cols = ["test_id", "train_id", "dist2", "label"]
         if train_pdf.empty or test_pdf.empty:
             return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
                                  zip(cols, ["int64", "int64", "float64", "int32"])})
-        tr = np.stack(train_pdf["vec"].to_numpy())
+        tr = np.stack(train_pdf["vec"].to_numpy()).astype(np.float64)
         tr_ids = train_pdf["id"].to_numpy(dtype=np.int64)
         tr_lab = train_pdf["label"].to_numpy(dtype=np.int32)
-        te = np.stack(test_pdf["vec"].to_numpy())
+        te = np.stack(test_pdf["vec"].to_numpy()).astype(np.float64)
         te_ids = test_pdf["id"].to_numpy(dtype=np.int64)
         kk = min(k, len(tr_ids))
-        out_test, out_train, out_d, out_lab = [], [], [], []
+        tr_sq = np.einsum("ij,ij->i", tr, tr)
+        tr_sq_max = float(tr_sq.max())
+        parts = []
         for s in range(0, len(te_ids), sub_rows):
-            diff = te[s:s + sub_rows, None, :] - tr[None, :, :]
-            d2 = np.einsum("ijk,ijk->ij", diff, diff)
-            for i in range(d2.shape[0]):
-                row = d2[i]
-                kth = np.partition(row, kk - 1)[kk - 1]
-                cand = np.nonzero(row <= kth)[0]
-                order = np.lexsort((tr_ids[cand], row[cand]))[:kk]
-                pick = cand[order]
-                out_test.append(np.full(len(pick), te_ids[s + i], dtype=np.int64))
-                out_train.append(tr_ids[pick])
-                out_d.append(row[pick])
-                out_lab.append(tr_lab[pick])
-        return pd.DataFrame({"test_id": np.concatenate(out_test), "train_id": np.concatenate(out_train),
-                             "dist2": np.concatenate(out_d), "label": np.concatenate(out_lab)})
+            q = te[s:s + sub_rows]
+            q_sq = np.einsum("ij,ij->i", q, q)
+            approx = q_sq[:, None] + tr_sq[None, :] - 2.0 * (q @ tr.T)
+            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+            tol = 1e-9 * (q_sq + tr_sq_max + 1.0)
+            rows, cand = np.nonzero(approx <= (kth + tol)[:, None])
+            diff = q[rows] - tr[cand]
+            exact = np.einsum("ij,ij->i", diff, diff)
+            order = np.lexsort((tr_ids[cand], exact, rows))
+            ranked_rows = rows[order]
+            first = np.searchsorted(ranked_rows, np.arange(len(q)))
+            keep = order[(np.arange(len(order)) - first[ranked_rows]) < kk]
+            parts.append(pd.DataFrame({"test_id": te_ids[s + rows[keep]], "train_id": tr_ids[cand[keep]],
+                                       "dist2": exact[keep], "label": tr_lab[cand[keep]]}))
+        return pd.concat(parts, ignore_index=True)
     return run
 
 

@@ -128,3 +128,25 @@ def test_model_run_writes_predictions_and_metrics_that_agree(spark, tmp_path):
         ok = sum(1 for x in rows if x.label == x.prediction)
         assert math.isclose(r.accuracy, ok / n_test, rel_tol=1e-12)
     assert spark.read.parquet(f"{out}/feature_ranking").count() == len(m.FEATURE_NAMES)
+
+
+def test_knn_breaks_distance_ties_by_training_id(spark):
+    # Made-up points: many training rows share a position, so the five nearest are
+    # decided by the smaller training id among equal distances.
+    train = [(i, [0.0, 0.0], 1 if i % 3 == 0 else 0) for i in range(40)]
+    train += [(100 + i, [1.0, 1.0], 1) for i in range(10)] + [(200, [0.5, 0.5], 0)]
+    test = [(1000, [0.0, 0.0]), (1001, [1.0, 1.0]), (1002, [0.5, 0.5]), (1003, [0.25, 0.25])]
+    tr = np.array([v for _, v, _ in train])
+    tr_ids = np.array([i for i, _, _ in train])
+    tr_lab = np.array([y for _, _, y in train])
+    want = {}
+    for tid, v in test:
+        d2 = ((tr - np.array(v)) ** 2).sum(axis=1)
+        order = np.lexsort((tr_ids, d2))[:5]
+        want[tid] = int(tr_lab[order].sum() * 2 > 5)
+    train_df = spark.createDataFrame(train, "id bigint, vec array<double>, label int")
+    test_df = spark.createDataFrame(test, "id bigint, vec array<double>")
+    for block in (3, 7, 1000):
+        got = {r.test_id: r.prediction
+               for r in classify.knn_classify(train_df, test_df, 5, block_rows=block).collect()}
+        assert got == want, block
