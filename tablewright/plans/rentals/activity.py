@@ -121,3 +121,28 @@ def refunds_by_month(payment: DataFrame) -> DataFrame:
     return refunds.groupBy(month_start("payment_date").alias("month"), "staff_id").agg(
         F.count(F.lit(1)).alias("refunds"),
         (-F.sum("amount")).cast("decimal(18,2)").alias("refunded"))
+
+
+def customer_recency(rental: DataFrame, store_customer: DataFrame,
+                     active_days: int = 30, lapsing_days: int = 90) -> DataFrame:
+    """Every customer with rentals, last rental, days since it and a recency segment.
+
+    Days are counted to the date of the latest rental in the table.  Segments: 'active'
+    (at most ``active_days``), 'lapsing' (at most ``lapsing_days``), 'lapsed' (longer)
+    and 'never' for customers without rentals.  Rentals are reduced to one row per
+    customer before the join, so the corporate account's rentals never meet in one task.
+    """
+    as_of = rental.agg(F.to_date(F.max("rental_date"))).scalar()
+    per_customer = rental.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.max("rental_date").alias("last_rental"))
+    days = F.datediff(F.lit(as_of), F.to_date("last_rental"))
+    segment = (F.when(F.col("last_rental").isNull(), F.lit("never"))
+               .when(days <= active_days, F.lit("active"))
+               .when(days <= lapsing_days, F.lit("lapsing"))
+               .otherwise(F.lit("lapsed")))
+    return (store_customer.select("customer_id", "store_id")
+            .join(per_customer, "customer_id", "left")
+            .select("customer_id", "store_id",
+                    F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("rentals"),
+                    "last_rental", days.cast("int").alias("days_since_last"),
+                    segment.alias("segment")))

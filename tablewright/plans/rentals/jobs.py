@@ -287,3 +287,9 @@ def film_rental_turnover(spark: SparkSession, base: str) -> DataFrame:
 def refunds_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Refunds and the amount returned per month and staff member."""
     return activity.refunds_by_month(Tables(spark, base).payment)
+
+
+def customer_recency(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer's rentals, last rental, days since it and recency segment."""
+    t = Tables(spark, base)
+    return activity.customer_recency(t.rental, t.store_customer)
