@@ -229,7 +229,7 @@ REPORTS = {
 
 
 def rental_report_suite(spark: SparkSession, base: str, out_dir: str | None = None,
-                        concurrency: int = 4) -> DataFrame:
+                        concurrency: int = 8) -> DataFrame:
     """Run the fourteen rental reports, write each to ``<out>/<report>``, return row counts.
 
     Reports are independent, so up to ``concurrency`` of them are submitted at once from
