@@ -218,6 +218,39 @@ def test_rank_by_department_has_no_window_over_raw_rows(spark):
     assert "Join" in plan
 
 
+def test_refunds_filter_at_the_scan_and_read_four_columns(spark):
+    plan = _plan(rental_jobs.refunds_by_month(spark, data_dir("sf0.001")))
+    assert "LessThan(amount,0.00)" in plan
+    assert "ReadSchema: struct<payment_id:bigint,staff_id:int,amount:decimal(5,2),payment_date:timestamp_ntz>" in plan
+
+
+def _ancestors(lines, i):
+    """Operators above line ``i`` of a tree string, nearest first (by indentation)."""
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-"))
+    out, level = [], depth(lines[i])
+    for line in reversed(lines[:i]):
+        if depth(line) < level:
+            out.append(line.lstrip(" :+-"))
+            level = depth(line)
+    return out
+
+
+def test_fact_tables_are_aggregated_before_they_meet_other_tables(spark):
+    base = data_dir("sf0.001")
+    checked = 0
+    for job, table_cols in ((rental_jobs.customer_recency, "rental_date"),
+                            (rental_jobs.sales_by_city, "payment_date"),
+                            (rental_jobs.film_rental_turnover, "rental_date")):
+        lines = job(spark, base)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        for i, line in enumerate(lines):
+            if "Relation" in line and table_cols in line:
+                ops = [op for op in _ancestors(lines, i) if op.startswith(("Aggregate", "Join"))]
+                assert ops and ops[0].startswith("Aggregate"), (job.__name__, ops[:2])
+                checked += 1
+    assert checked >= 3
+
+
 def test_report_suite_writes_each_report_whole(spark, tmp_path):
     from tests.compare import diff_rows
     out = str(tmp_path / "suite")
