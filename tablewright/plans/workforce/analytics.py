@@ -254,3 +254,23 @@ def department_attrition(emp: DataFrame, dept: DataFrame) -> DataFrame:
     return agg.select("division", "department", "headcount", "leavers",
                       (F.col("leavers") / F.col("headcount")).cast("double").alias("attrition_rate"),
                       F.col("leaver_median_tenure_days").cast("double"))
+
+
+def headcount_flow_by_year(emp: DataFrame) -> DataFrame:
+    """Per calendar year: hires, leavers, net change and the headcount at the year's end.
+
+    A hire counts in the year of start_date, a leaver in the year of end_date; NULL
+    dates do not count.  Hires and leavers are reduced to per-year counts first, and the
+    year-end headcount is a running total over the (few) years.
+    """
+    events = (emp.where(F.col("start_date").isNotNull())
+              .select(F.year("start_date").alias("year"), F.lit(1).alias("__hire"), F.lit(0).alias("__leave"))
+              .unionByName(emp.where(F.col("end_date").isNotNull())
+                           .select(F.year("end_date").alias("year"), F.lit(0).alias("__hire"),
+                                   F.lit(1).alias("__leave"))))
+    per_year = events.groupBy("year").agg(F.sum("__hire").cast("bigint").alias("hires"),
+                                          F.sum("__leave").cast("bigint").alias("leavers"))
+    flows = per_year.withColumn("net_change", F.col("hires") - F.col("leavers"))
+    out = running_total(flows, "year", "net_change", "headcount_end")
+    return out.select("year", "hires", "leavers", "net_change",
+                      F.col("headcount_end").cast("bigint").alias("headcount_end"))

@@ -135,3 +135,8 @@ def department_attrition(spark: SparkSession, base: str) -> DataFrame:
     department."""
     t = Tables(spark, base)
     return a.department_attrition(t.employees, t.departments)
+
+
+def headcount_flow_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Hires, leavers, net change and year-end headcount per calendar year."""
+    return a.headcount_flow_by_year(Tables(spark, base).employees)
