@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import day_of_week
 from tablewright.functions.numeric import exact_mean
+from tablewright.session import stable
 from tablewright.operators.joins import attach_small
 from tablewright.plans.rentals.paths import (
     customer_locations, payments_with_paths, rental_paths, totals_per_customer)
@@ -184,8 +185,12 @@ def payments_with_total(payment: DataFrame, rental: DataFrame, inventory: DataFr
 
 def payments_with_category_total(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
                                  film_category: DataFrame) -> DataFrame:
-    """Each payment and genre path with the total revenue of that genre over all paths."""
-    rows = _genre_paths(payment, rental, inventory, film_category)
+    """Each payment and genre path with the total revenue of that genre over all paths.
+
+    The joined rows are pinned once: the genre totals, the sort's sampling pass and the
+    output all read them, instead of each re-joining payments with rentals.
+    """
+    rows = stable(_genre_paths(payment, rental, inventory, film_category))
     genre_totals = (rows.where(F.col("name").isNotNull()).groupBy("name")
                     .agg(F.sum("amount").alias("__total")))
     return (attach_small(rows, genre_totals, ["name"], "left", null_safe=False)
