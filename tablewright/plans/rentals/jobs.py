@@ -205,12 +205,11 @@ def rental_revenue_fact(spark: SparkSession, base: str) -> DataFrame:
     facts = d.rental_revenue_fact(t.payment, t.rental, t.inventory, t.film, t.film_category,
                                   t.store_customer, t.address)
     out = f"{fresh_run_dir(spark, 'rental_revenue_fact')}/rental_revenue_fact"
-    # Range partitions on payment_date give each task a contiguous stretch of dates, so a
-    # task writes files for one or two months (not one per month per task) and a large
-    # month is still split over several tasks; files come out clustered by date.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    (facts.repartitionByRange(parts, "payment_date")
-     .withColumn("payment_month", F.date_format("payment_date", "yyyy-MM"))
+    # Rebalancing by month lets each task write files for one month (not one per month
+    # per task); adaptive execution splits a large month over several tasks and merges
+    # small ones, without the extra pass over the joins that range bounds would need.
+    (facts.withColumn("payment_month", F.date_format("payment_date", "yyyy-MM"))
+     .hint("rebalance", "payment_month")
      .write.mode("overwrite").partitionBy("payment_month").parquet(out))
     return spark.read.parquet(out).select(*facts.columns)
 
