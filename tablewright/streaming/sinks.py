@@ -50,7 +50,8 @@ def upsert_by_key(batch: DataFrame, path: str, keys: Sequence[str], buckets: int
             merged = changed
         staging = f"{path.rstrip('/')}__staging"
         merged.write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
+        # Rebalanced by bucket so each task writes files for one bucket, not all of them.
+        (spark.read.parquet(staging).hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
     finally:
         changed.unpersist()
