@@ -65,7 +65,7 @@ def replace_in_place(df: DataFrame, path: str) -> None:
 
 
 def insert_values(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
-    """Literal rows as a DataFrame of the declared schema (for small reference tables)."""
+    """Literal rows as a DataFrame of the declared schema (for small lookup tables)."""
     return spark.createDataFrame(rows, schema)
 
 
