@@ -251,3 +251,15 @@ def test_rank_within_splits_a_hot_group_and_keeps_exact_ranks(spark):
         .fillna(-1).collect())
     got = sorted(tuple(r) for r in rank_within(df, ["g"], "v", "r", num_partitions=5).fillna(-1).collect())
     assert got == want
+
+
+def test_measured_size_counts_wide_decimals_dates_and_nested_values(spark):
+    from datetime import date as day
+    from decimal import Decimal as Dec
+    from tablewright.operators.joins import ROW_OVERHEAD_BYTES, measured_size
+    df = spark.createDataFrame([(Dec("1.50"), day(2024, 1, 2), [1, 2]), (None, None, None)],
+                               "d decimal(38,2), t date, a array<int>")
+    rows, size = measured_size(df)
+    # Nested values count the bytes of their JSON text: {"a":[1,2]} and {}.
+    assert rows == 2
+    assert size == 2 * (16 + 4 + ROW_OVERHEAD_BYTES) + len('{"a":[1,2]}') + len("{}")
