@@ -286,3 +286,19 @@ def test_incremental_merge_keeps_existing_rows_and_is_idempotent(spark, tmp_path
         assert rec["total_laid_off"] is not None or rec["percentage_laid_off"] is not None
     again = [tuple(r) for r in lc.merge_layoff_batch(spark, clean_path, batch).collect()]
     assert sorted(normalise(again), key=sort_key) == sorted(normalise(merged), key=sort_key)
+
+
+def test_customer_recency_segment_boundaries(spark):
+    from datetime import datetime
+    from tablewright.plans.rentals import activity
+    latest = datetime(2024, 12, 31, 18, 0, 0)
+    rental = spark.createDataFrame(
+        [(1, latest, 1, 10), (2, datetime(2024, 12, 1, 9, 0), 2, 10), (3, datetime(2024, 11, 30, 9, 0), 3, 10),
+         (4, datetime(2024, 10, 2, 9, 0), 4, 10), (5, datetime(2024, 10, 1, 9, 0), 5, 10),
+         (6, datetime(2024, 10, 1, 9, 0), 5, 10)],
+        "rental_id bigint, rental_date timestamp_ntz, customer_id bigint, inventory_id bigint")
+    customers = spark.createDataFrame([(c, 1) for c in range(1, 7)], "customer_id bigint, store_id int")
+    got = {r.customer_id: (r.rentals, r.days_since_last, r.segment)
+           for r in activity.customer_recency(rental, customers).collect()}
+    assert got == {1: (1, 0, "active"), 2: (1, 30, "active"), 3: (1, 31, "lapsing"),
+                   4: (1, 90, "lapsing"), 5: (2, 91, "lapsed"), 6: (0, None, "never")}
