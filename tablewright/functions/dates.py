@@ -35,4 +35,5 @@ def month_start(ts) -> Column:
 
 
 def date_literal(text: str) -> Column:
+    """A DATE literal from ISO text (YYYY-MM-DD)."""
     return F.lit(text).cast("date")

@@ -35,4 +35,5 @@ def money(c, precision: int = 25) -> Column:
 
 
 def zero_if_null(c, precision: int = 25) -> Column:
+    """The value as a decimal with 2 places, or 0.00 when it is NULL (sums over no rows)."""
     return F.coalesce(_col(c).cast(f"decimal({precision},2)"), F.lit(Decimal("0.00")).cast(f"decimal({precision},2)"))

@@ -43,6 +43,7 @@ def fit_standard_scaler(df: DataFrame, features: str, out: str, train: Column):
 
 
 def scale_features(df: DataFrame, features: str, out: str, train: Column) -> DataFrame:
+    """Standardise an array column with mean and deviation fitted on the rows matching ``train``."""
     model = fit_standard_scaler(df, features, out, train)
     vec = df.withColumn(f"{features}__vec", array_to_vector(features))
     return (model.transform(vec).withColumn(out, vector_to_array(f"{out}__vec"))
@@ -133,6 +134,7 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
 
 
 def positive_probability(col: str = "probability") -> Column:
+    """The class-1 probability from a classifier's probability vector."""
     return vector_to_array(F.col(col))[1]
 
 

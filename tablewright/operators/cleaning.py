@@ -76,6 +76,7 @@ def expand_range(df: DataFrame, offset_col: str, count_col: str, out: str,
 
 
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip leading and trailing spaces from the listed text columns."""
     return df.withColumns({c: str_trim(c) for c in columns})
 
 
@@ -116,6 +117,7 @@ def missing_text(column: str, blank: str = "space") -> Column:
 
 
 def audit_missing(df: DataFrame, column: str, blank: str = "space") -> DataFrame:
+    """Rows whose ``column`` is missing (NULL or blank, see ``missing_text``)."""
     return df.where(missing_text(column, blank))
 
 
@@ -137,6 +139,7 @@ def backfill_from_peers(df: DataFrame, key: str, column: str, blank: str = "spac
 
 
 def drop_all_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Delete rows in which every listed column is NULL."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNull()

@@ -91,10 +91,12 @@ def attach_small(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    """Inner equi-join; Spark picks broadcast or shuffle from measured sizes."""
     return left.join(right, on, "inner")
 
 
 def join_left(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    """Left equi-join; unmatched left rows keep NULLs on the right."""
     return left.join(right, on, "left")
 
 

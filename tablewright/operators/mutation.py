@@ -17,6 +17,7 @@ def _typed(df: DataFrame, name: str, value: Column) -> Column:
 
 
 def update_all(df: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
+    """Set columns on every row, cast back to each column's type."""
     return df.withColumns({c: _typed(df, c, v) for c, v in assignments.items()})
 
 

@@ -25,12 +25,14 @@ def add_column(df: DataFrame, name: str, dtype: T.DataType | str) -> DataFrame:
 
 
 def drop_column(df: DataFrame, name: str) -> DataFrame:
+    """Remove a column; raise when it does not exist."""
     if name not in df.columns:
         raise SchemaChangeError(f"column {name!r} does not exist")
     return df.drop(name)
 
 
 def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename a column; raise when the old name is missing or the new one taken."""
     if old not in df.columns:
         raise SchemaChangeError(f"column {old!r} does not exist")
     if new in df.columns:

@@ -44,15 +44,18 @@ def create_table_like(spark: SparkSession, path: str, source: DataFrame) -> Data
 
 
 def truncate_table(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the table at ``path`` with no rows, keeping its schema."""
     schema = spark.read.parquet(path).schema
     return create_table(spark, path, schema)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to the Parquet table at ``path``."""
     df.write.mode("append").parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the Parquet table at ``path`` (optionally partitioned by columns)."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -76,4 +79,5 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
+    """Remove a table from the catalog if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -61,6 +61,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of raw table ``name`` below the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
