@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import simhash
+from tablewright.llm import decontaminate, packing, quality, secrets, simhash
 from tablewright.llm.tables import read
 
 
@@ -13,3 +13,30 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint (hex) and the smallest id of its near-duplicate group."""
     found = simhash.near_duplicates(read(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its counted flaws, its likelihood-ratio score and whether it is kept."""
+    labels = read(spark, folder, "labels")
+    return quality.assess(read(spark, folder, "documents"), labels.where("quality = 1"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its secrets: counts per known pattern, their digest, and all spans."""
+    found = secrets.find_secrets(read(spark, folder, "documents"))
+    base = F.filter("secrets", lambda s: s["kind"] < secrets.KINDS.index("entropy"))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(secrets.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(secrets.as_text(base).cast("binary"), 256).alias("base_sha256"),
+                        secrets.as_text(F.col("secrets")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces with the training sequence and the place each one has in it."""
+    return packing.pack_documents(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item and how much of it was found."""
+    return decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
