@@ -116,7 +116,8 @@ def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, turns:
                     row = sum(w * direction(f) for f, w in zip(numbers.tolist(), weights))
                     for f, w in zip(numbers.tolist(), weights):
                         total[f] = total.get(f, 0) + w * row
-            yield pd.DataFrame({"feature": list(total), "row": [v.astype(float).tolist() for v in total.values()]})
+            if total:
+                yield pd.DataFrame({"feature": list(total), "row": [v.astype(float).tolist() for v in total.values()]})
 
         def summed(group: pd.DataFrame) -> pd.DataFrame:
             rows = pd.Series(list(map(np.array, group["row"]))).groupby(group["feature"].to_numpy()).sum()

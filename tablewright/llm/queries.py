@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontaminate, packing, quality, secrets, simhash
+from tablewright.llm import decontaminate, html_text, packing, quality, secrets, simhash, suffix_dedup, toxicity
 from tablewright.llm.tables import read
 
 
@@ -40,3 +40,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item and how much of it was found."""
     return decontaminate.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, from a model fitted on labelled documents of four folds."""
+    docs = read(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit(docs, read(spark, folder, "labels")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's main text and its length."""
+    return html_text.extract_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes removed as repeats of earlier text, and the digest of what is left."""
+    out = suffix_dedup.remove_repeats(read(spark, folder, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
