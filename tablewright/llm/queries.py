@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontaminate, html_text, packing, quality, secrets, simhash, suffix_dedup, toxicity
+from tablewright.llm import (decontaminate, html_text, licences, packing, pii, quality, secrets, simhash,
+                             suffix_dedup, toxicity)
 from tablewright.llm.tables import read
 
 
@@ -57,3 +58,26 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes removed as repeats of earlier text, and the digest of what is left."""
     out = suffix_dedup.remove_repeats(read(spark, folder, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the licences whose notice or text it holds."""
+    found = licences.find_licences(read(spark, folder, "documents"))
+    return found.withColumn("licences", F.array_join("licences", ","))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data: counts per known pattern, their digest, and all spans."""
+    docs = read(spark, folder, "documents")
+    found = pii.find_pii(docs, pii.fit(docs))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(pii.KINDS)]
+    names = F.array(*[F.lit(k) for k in pii.KINDS])
+
+    def as_text(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return found.select("doc_id", *counts, F.sha2(as_text("base").cast("binary"), 256).alias("base_sha256"),
+                        as_text("spans").alias("spans"))
