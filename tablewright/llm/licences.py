@@ -32,17 +32,27 @@ NOTICES = (
 SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"),
              ("non commercial", "noncommercial"), ("organisation", "organization"), ("v", "version"),
              ("acknowledgement", "acknowledgment"), ("http", "https"))
-COPYRIGHT = r"(?mi)^[\s*/#]*(?:copyright\b|\(c\)|©).*$"
+COPYRIGHT = r"(?i)^[\s*/#]*(?:copyright\b|\(c\)|©)"
+# Letters and digits; signs in other blocks than these go with ASCII punctuation.
+NO_WORD = r"[^a-z0-9\u00C0-\u1FFF\u2070-\uFFFF]+"
 
 
-def canonical(text: Column) -> Column:
-    """The text's words in lower case, joined by one space; see the module's description."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT, "")), r"[^\p{L}\p{N}]+", " ")
-    # "v2" and "v 2" are one word each in practice; doubled spaces let neighbours be replaced.
-    words = F.concat(F.lit(" "), F.replace(plain, F.lit(" "), F.lit("  ")), F.lit(" "))
+def canonical(line: Column) -> Column:
+    """A line's words in lower case, joined by one space; nothing is left of a copyright line."""
+    # Doubled spaces let neighbouring words be replaced in one go.
+    words = F.concat(F.lit("  "), F.regexp_replace(F.lower(line), NO_WORD, "  "), F.lit("  "))
     for old, new in SPELLINGS:
         words = F.replace(words, F.lit(f" {old.replace(' ', '  ')} "), F.lit(f" {new} "))
-    return F.trim(F.regexp_replace(F.regexp_replace(words, r" v(?=[0-9])", " version "), " +", " "))
+    plain = F.regexp_replace(words, " v(?=[0-9])", " version ")
+    for _ in range(2):  # four spaces at most stand together
+        plain = F.replace(plain, F.lit("  "), F.lit(" "))
+    plain = F.trim(plain)
+    return F.when(line.rlike(COPYRIGHT), F.lit("")).otherwise(plain)
+
+
+def _whole(text: Column) -> Column:
+    """The canonical form of a text of several lines."""
+    return F.array_join(F.filter(F.transform(F.split(text, "\n"), canonical), lambda x: x != ""), " ")
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
@@ -59,20 +69,21 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     texts hold none, nor do known texts without a word.  Rows with one id count together.
     """
     known = known if known is not None else known_notices(docs.sparkSession)
-    digests = (known.select("licence", canonical(F.col("text")).alias("c")).where("c <> ''")
+    digests = (known.select("licence", _whole(F.col("text")).alias("c")).where("c <> ''")
                .groupBy(F.sha2("c", 256).alias("digest")).agg(F.min("licence").alias("licence")))
     if measured_size(digests)[1] <= BROADCAST_MAX_BYTES:
         digests = F.broadcast(digests)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = source.select("id", F.explode(F.split("text", "\n")).alias("part"), F.lit(False).alias("whole"))
-    texts = source.where(F.instr("text", "\n") > 0).select("id", F.col("text").alias("part"), F.lit(True).alias("whole"))
-    found = (lines.union(texts).withColumn("c", canonical(F.col("part"))).where("c <> ''")
-             .select("id", "whole", F.sha2("c", 256).alias("digest")).join(digests, "digest")
+    lines = F.transform(F.split("text", "\n"), canonical)
+    # The whole text comes last; a single line is looked up once.
+    parts = source.withColumn("lines", F.filter(lines, lambda x: x != "")).select("id", F.explode(F.transform(
+        F.concat("lines", F.when(F.size("lines") > 1, F.array(F.array_join("lines", " "))).otherwise(F.array())),
+        lambda x, i: F.struct(x.alias("c"), (i == F.size("lines")).alias("whole"), (F.size("lines") == 1).alias("only")))).alias("p"))
+    found = (parts.select("id", "p.whole", "p.only", F.sha2("p.c", 256).alias("digest")).join(digests, "digest")
              .groupBy("id").agg(F.array_sort(F.collect_set("licence")).alias("licences"),
                                 F.sum((~F.col("whole")).cast("long")).alias("n_notices"),
-                                F.max("whole").alias("whole")))
-    alone = source.groupBy("id").agg(F.max(F.instr("text", "\n") == 0).alias("single"))
-    return alone.join(found, "id", "left").select(
+                                F.max(F.col("whole") | F.col("only")).alias("whole")))
+    return source.select("id").distinct().join(found, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
         F.coalesce("n_notices", F.lit(0).cast("long")).alias("n_notices"),
-        F.coalesce(F.col("whole") | (F.col("single") & (F.col("n_notices") > 0)), F.lit(False)).alias("whole_text"))
+        F.coalesce("whole", F.lit(False)).alias("whole_text"))

@@ -235,8 +235,10 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
 
 
 def _plausible(kind: int, text: str) -> bool:
-    digits = sum(c in string.digits for c in text)
-    return "@" in text if kind == 0 else digits >= (4, 4, 13, 7)[kind]
+    """Whether a tagged text can be of its kind: card numbers have a check digit, for one."""
+    digits = re.sub("[^0-9]", "", text)
+    return ("@" in text, 4 <= len(digits) <= 12 and "." in text, 13 <= len(digits) <= 19 and _luhn(digits),
+            9 <= len(digits) <= 15)[kind]
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_sample: int = MAX_SAMPLE) -> Tagger:
