@@ -44,10 +44,17 @@ def write_workforce_updates(emp: DataFrame, out_path: str, first_name: str, last
     return emp.sparkSession.read.schema(EMPLOYEES).parquet(out_path)
 
 
-def publish_directory(emp: DataFrame, view_name: str = "v_employees_info") -> DataFrame:
-    """Publish the employee directory as a view recomputed on each read."""
-    from tablewright.plans.workforce.analytics import employee_directory
-    return catalog.create_view(employee_directory(emp), view_name)
+def publish_directory(spark: SparkSession, employees_path: str, view_name: str = "v_employees_info") -> DataFrame:
+    """Publish the employee directory as a view over the table's files.
+
+    The view is kept as SQL text, so every read lists the files anew and sees added rows.
+    """
+    source = f"parquet.`{employees_path}`"
+    return catalog.create_view(spark, view_name, f"""
+        SELECT staff.emp_id, staff.first_name, staff.last_name, staff.position_title, staff.salary,
+               concat_ws('', boss.first_name, ' ', boss.last_name) AS manager,
+               string(staff.end_date IS NULL) AS is_active
+        FROM {source} AS staff LEFT JOIN {source} AS boss ON boss.emp_id = staff.manager_id""")
 
 
 def employee_rules(emp: DataFrame, as_of: date) -> DataFrame:

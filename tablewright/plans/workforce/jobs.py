@@ -32,7 +32,7 @@ def workforce_load_validate(spark: SparkSession, base: str) -> DataFrame:
 
 def employee_directory(spark: SparkSession, base: str) -> DataFrame:
     """Employees with their manager's name and an active flag, published as a view."""
-    return c.publish_directory(Tables(spark, base).employees)
+    return c.publish_directory(spark, f"{base}/employees.parquet")
 
 
 def avg_salary_for_position(spark: SparkSession, base: str) -> DataFrame:

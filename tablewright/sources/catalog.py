@@ -72,10 +72,10 @@ def insert_values(spark: SparkSession, schema: T.StructType, rows: list[tuple])
     return spark.createDataFrame(rows, schema)
 
 
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` under ``name``; every read of the view recomputes it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publish a query's SQL text under ``name``; every read of the view runs it anew."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

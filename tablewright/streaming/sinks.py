@@ -3,16 +3,14 @@
 Parquet has no MERGE, so keyed tables are stored partitioned by a hash bucket of the
 key.  An upsert rewrites only the buckets a batch touches: the batch's rows replace any
 rows with the same key, the result is pinned in a staging folder, and the touched
-buckets are swapped in with dynamic partition overwrite.  Replaying a batch after a
-crash recomputes the same buckets from whatever state the table is in, so the outcome
-is the same.
+buckets are swapped in with dynamic partition overwrite.  A swap that was cut short is
+finished from the staging folder before anything else, so no bucket is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,12 +18,17 @@ from pyspark.sql import types as T
 from tablewright.operators.joins import join_null_safe
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system Spark can reach."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when nothing was written yet."""
-    try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -34,24 +37,37 @@ def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _swap_in(spark: SparkSession, staging: str, path: str) -> None:
+    """Replace the buckets that ``staging`` holds, then mark it as done by emptying it."""
+    staged = spark.read.parquet(staging)
+    if staged.isEmpty():
+        return
+    # Rebalanced by bucket so each task writes files for one bucket, not all of them.
+    (staged.hint("rebalance", "bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(staging)
+
+
 def upsert_by_key(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 32) -> None:
-    """Insert or replace the batch's rows by ``keys`` in the bucketed table at ``path``."""
+    """Insert or replace the batch's rows by ``keys`` in the bucketed table at ``path``.
+
+    A batch whose columns differ from the table's raises an error and changes nothing.
+    """
     spark = batch.sparkSession
-    changed = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))).persist()
+    staging = f"{path.rstrip('/')}__staging"
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        _swap_in(spark, staging, path)
+    changed = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
     try:
         touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
         if not touched:
             return
-        try:
+        merged = changed
+        if path_exists(spark, path):
             old = spark.read.parquet(path).where(F.col("bucket").isin(touched))
             merged = join_null_safe(old, changed.select(*keys).distinct(), list(keys), "left_anti") \
                 .unionByName(changed)
-        except AnalysisException:
-            merged = changed
-        staging = f"{path.rstrip('/')}__staging"
         merged.write.mode("overwrite").parquet(staging)
-        # Rebalanced by bucket so each task writes files for one bucket, not all of them.
-        (spark.read.parquet(staging).hint("rebalance", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+        _swap_in(spark, staging, path)
     finally:
         changed.unpersist()

@@ -15,6 +15,7 @@ from tablewright.plans.layoffs import cleaning as lc
 from tablewright.plans.layoffs import jobs as layoff_jobs
 from tablewright.plans.rentals import dashboards as d
 from tablewright.plans.rentals import jobs as rental_jobs
+from tablewright.plans.rentals import reports
 from tablewright.plans.workforce import analytics as a
 from tablewright.plans.workforce import changes
 from tablewright.operators.schema import SchemaChangeError
@@ -165,11 +166,12 @@ def test_schema_upgrade_in_place_and_failure(spark, scratch):
 
 
 def test_insert_defaults_fill_only_omitted_columns(spark, scratch):
-    emp = spark.createDataFrame(_emp_rows()[2:], SCHEMAS["employees"])
+    emp = spark.createDataFrame(_emp_rows(), SCHEMAS["employees"])
+    assert emp.where("start_date IS NULL").count() > 0
     batch_a = emp.where("start_date IS NULL").drop("start_date")
     table = changes.insert_employees(spark, os.path.join(scratch, "t"), [batch_a, emp.where("start_date IS NOT NULL")],
                                      date(2025, 1, 1))
-    assert table.count() == 2
+    assert table.count() == emp.count()
     assert table.where("start_date IS NULL").count() == 0
 
 
@@ -184,10 +186,50 @@ def test_workforce_updates_promote_then_raise(spark):
                    3: ("SQL Analyst", None)}
 
 
-def test_directory_view_recomputes(spark):
-    emp = Tables(spark, data_dir("sf0.001")).employees
-    view = changes.publish_directory(emp, "v_employees_info")
-    assert spark.table("v_employees_info").count() == view.count() == emp.count()
+def test_directory_view_shows_added_rows(spark, scratch):
+    path = os.path.join(scratch, "employees.parquet")
+    staff = [(1, "Ada", "Boss", "Clerk", Decimal("10.00"), None, None, None, 1, None, None),
+             (2, "Bo", None, "Clerk", None, None, None, None, 1, 1, date(2024, 1, 1))]
+    spark.createDataFrame(staff, SCHEMAS["employees"]).write.parquet(path)
+    view = changes.publish_directory(spark, path, "v_staff")
+    assert [tuple(r) for r in view.orderBy("emp_id").collect()] == [
+        (1, "Ada", "Boss", "Clerk", Decimal("10.00"), " ", "true"), (2, "Bo", None, "Clerk", None, "Ada Boss", "false")]
+    more = [(3, "Cy", "New", "Clerk", None, None, None, None, 1, 2, None)]
+    spark.createDataFrame(more, SCHEMAS["employees"]).write.mode("append").parquet(path)
+    assert {r.emp_id: r.manager for r in spark.table("v_staff").collect()} == {1: " ", 2: "Ada Boss", 3: "Bo "}
+
+
+def test_running_payroll_net_by_hand(spark):
+    def person(i, pay, start, end=None):
+        return (i, "A", "B", "Clerk", pay and Decimal(pay), start, None, None, 1, None, end)
+
+    staff = [person(1, "100.00", date(2019, 1, 5)), person(2, "50.00", date(2019, 1, 5)),
+             person(3, "70.00", date(2019, 1, 1), date(2019, 1, 3)), person(4, None, date(2019, 2, 1)),
+             person(5, "9.00", date(2018, 12, 31)), person(6, "9.00", None)]
+    out = a.running_payroll_net(spark.createDataFrame(staff, SCHEMAS["employees"]))
+    assert sorted((str(r.start_date), str(r.running_total)) for r in out.collect()) == [
+        ("2019-01-03", "-70.00"), ("2019-01-05", "80.00"), ("2019-01-05", "80.00"), ("2019-02-01", "80.00")]
+
+
+def test_top_film_by_category_by_hand(spark):
+    payment = spark.createDataFrame([(1, 5), (1, 5), (2, 10), (3, 4), (None, 99), (4, None)], "rental_id long, a int") \
+        .select("rental_id", F.col("a").cast("decimal(5,2)").alias("amount"))
+    rental = spark.createDataFrame([(1, 11), (2, 12), (3, 13), (4, 14)], "rental_id long, inventory_id long")
+    inventory = spark.createDataFrame([(11, 1, 1), (12, 2, 1), (13, 3, 1), (14, 4, 1)],
+                                      "inventory_id long, film_id long, store_id int")
+    film = spark.createDataFrame([(1, "One"), (2, "Two"), (3, None), (4, "Four")], "film_id long, title string")
+    genres = spark.createDataFrame([(1, 1, "Drama"), (2, 1, "Drama"), (3, 1, "Drama"), (3, 2, "Sports"), (4, 3, "Music")],
+                                   "film_id long, category_id int, name string")
+    out = reports.top_film_by_category(payment, rental, inventory, film, genres)
+    assert {(r.title, r.name, str(r.total_revenue)) for r in out.collect()} == {
+        ("One", "Drama", "10.00"), ("Two", "Drama", "10.00"), (None, "Sports", "4.00")}
+
+
+def test_films_longer_than_peers_by_hand(spark):
+    rows = [("A", 10, "9.99"), ("B", 20, "9.99"), ("C", None, "9.99"), ("D", 15, "9.99"), ("E", 90, "10.99"), ("F", 99, None)]
+    film = spark.createDataFrame([(t, n, c and Decimal(c)) for t, n, c in rows],
+                                 "title string, length int, replacement_cost decimal(5,2)")
+    assert [r.title for r in reports.films_longer_than_peers(film).collect()] == ["B"]
 
 
 def _plan(df):

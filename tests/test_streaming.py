@@ -10,9 +10,12 @@ import time
 import pyarrow.parquet as pq
 import pytest
 from importlib.resources import files
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tablewright.sources.tables import Tables
 from tablewright.streaming import jobs as s
+from tablewright.streaming import runners, sinks
 from tests.compare import data_dir, diff_rows, duck
 
 
@@ -76,3 +79,36 @@ def test_layoff_dedup_stream_survives_restart(spark, scratch):
     _land("layoffs", "odd", land, parts=4, start=1)
     got = s.run_layoff_stream_dedup(spark, land, out, ck, max_files_per_trigger=1)
     assert diff_rows([tuple(r) for r in got.collect()], _expect("layoff_stream_dedup", "odd")) is None
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch):
+    single = data_dir("sf0.001")
+    for table in ("payment", "layoffs", "rental", "inventory"):
+        spark.read.parquet(f"{single}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (runners.payment_feed_ingest, runners.hourly_revenue_stream, runners.customer_totals_upsert,
+                runners.layoff_stream_dedup, runners.store_revenue_sliding_7d):
+        one, parts = ({tuple(r) for r in job(spark, base).collect()} for base in (single, scratch))
+        assert one == parts and one, job.__name__
+
+
+def test_upsert_refuses_other_columns_and_keeps_the_table(spark, scratch):
+    path = f"{scratch}/totals"
+    sinks.upsert_by_key(spark.range(100).withColumn("v", F.lit(1)), path, ["id"])
+    with pytest.raises(AnalysisException):
+        sinks.upsert_by_key(spark.range(40).withColumn("v", F.lit(2)).withColumn("w", F.lit(3)), path, ["id"])
+    assert spark.read.parquet(path).where("v = 1").count() == 100
+
+
+def test_upsert_finishes_a_swap_that_was_cut_short(spark, scratch):
+    path = f"{scratch}/totals"
+    rows = spark.range(100).withColumn("v", F.lit(1))
+    sinks.upsert_by_key(rows, path, ["id"])
+    # A stop while buckets were swapped: the new rows are staged, the old buckets half gone.
+    staged = spark.read.parquet(path).withColumn("v", F.lit(2)).where("bucket < 9").persist()
+    moved = staged.count()
+    staged.write.mode("overwrite").parquet(f"{path}__staging")
+    for bucket in {r.bucket for r in staged.collect()}:
+        spark.createDataFrame([(-5, 0)], "id long, v int").write.mode("overwrite").parquet(f"{path}/bucket={bucket}")
+    sinks.upsert_by_key(spark.createDataFrame([(500, 7)], "id long, v int"), path, ["id"])
+    table = spark.read.parquet(path)
+    assert table.count() == 101 and table.where("v = 2").count() == moved
