@@ -36,15 +36,15 @@ def remove_duplicates(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     return kept.select("__row.*")
 
 
-def find_duplicates(df: DataFrame, columns: Sequence[str] | None = None,
-                    out: str = "row_num") -> DataFrame:
-    """Second and later copies of each duplicate set, with their copy number 2..n.
+def number_copies(df: DataFrame, columns: Sequence[str] | None = None, out: str = "row_num",
+                  first: int = 1) -> DataFrame:
+    """Rows with their number, from ``first`` on, among the rows equal to them in ``columns``.
 
     Copies are numbered in raw-value order (NULL first).  Rows with identical raw values
     are interchangeable, so they are counted per distinct raw row (partial aggregation),
     offsets are computed over the few distinct spellings of each set, and each distinct
     row is expanded back into its numbered copies -- no set is ever gathered into one
-    task, however many copies it has.
+    task, however many copies it has.  Copies before ``first`` are dropped unexpanded.
     """
     cols = list(columns or df.columns)
     counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
@@ -52,10 +52,18 @@ def find_duplicates(df: DataFrame, columns: Sequence[str] | None = None,
     order = [F.col(c).asc_nulls_first() for c in df.columns]
     w = (Window.partitionBy(*[f"__k{i}" for i in range(len(cols))]).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("*", *keys).withColumn(
-        "__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    numbered = expand_range(offsets.select(*df.columns, "__off", "__n"), "__off", "__n", out)
-    return numbered.where(F.col(out) > 1).withColumn(out, F.col(out).cast("int"))
+    before = F.coalesce(F.sum("__n").over(w), F.lit(0))
+    offsets = counts.select("*", *keys).withColumn("__before", before)
+    skipped = F.greatest("__before", F.lit(first - 1))
+    wanted = offsets.select(*df.columns, skipped.alias("__off"),
+                            (F.col("__before") + F.col("__n") - skipped).alias("__n")).where("__n > 0")
+    return expand_range(wanted, "__off", "__n", out).withColumn(out, F.col(out).cast("int"))
+
+
+def find_duplicates(df: DataFrame, columns: Sequence[str] | None = None,
+                    out: str = "row_num") -> DataFrame:
+    """Second and later copies of each duplicate set, with their copy number 2..n."""
+    return number_copies(df, columns, out, first=2)
 
 
 def expand_range(df: DataFrame, offset_col: str, count_col: str, out: str,

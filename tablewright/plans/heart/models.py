@@ -24,6 +24,8 @@ FEATURE_NAMES = [
 CHEST_PAIN = ["typical", "atypical", "non-anginal", "asymptomatic"]
 RESTING_ECG = ["normal", "st-t abnormality", "lv hypertrophy"]
 ST_SLOPE = ["up", "flat", "down"]
+# Training rows in one partition of the forest's input.
+FOREST_PARTITION_ROWS = 1 << 14
 
 
 def distinct_patients(patients: DataFrame) -> DataFrame:
@@ -112,8 +114,14 @@ def heart_logistic_classify(scaled: DataFrame) -> DataFrame:
 
 
 def fit_forest(scaled: DataFrame, seed: int = 42):
-    """Random forest fitted on the training rows of the scaled features."""
+    """Random forest fitted on the training rows of the scaled features.
+
+    Trees sample rows by partition and place, so both are fixed by the patients alone: the
+    same rows give the same forest however they are stored or shuffled.
+    """
     train, _ = _train_test(scaled)
+    parts = max(1, -(-train.count() // FOREST_PARTITION_ROWS))
+    train = train.repartition(parts, "patient_id").sortWithinPartitions("patient_id")
     forest = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=30, maxDepth=8,
                                     seed=seed)
     return forest.fit(train)

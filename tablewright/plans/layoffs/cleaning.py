@@ -7,13 +7,13 @@ row that is later dropped can still donate an industry).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_mdy
 from tablewright.functions.text import ci_ai, fold_key
 from tablewright.operators import cleaning as c
-from tablewright.operators.ranking import dense_ids, running_total
+from tablewright.operators.ranking import dense_ids
 from tablewright.sources import catalog
 from tablewright.session import stable
 from tablewright.sources.tables import SCHEMAS
@@ -134,7 +134,6 @@ def layoff_top_companies_per_year(raw: DataFrame, k: int = 5) -> DataFrame:
     The rank filter runs as a window group limit, which keeps only candidate rows per
     year inside each task before the shuffle.
     """
-    from pyspark.sql import Window
     deduped = c.remove_duplicates(raw)
     keyed = deduped.select(F.lower(F.trim("company")).alias("company_key"),
                            parse_mdy("date").alias("d"), "total_laid_off")
@@ -155,9 +154,8 @@ def layoffs_by_country_month(raw: DataFrame) -> DataFrame:
     rows = rows.where(F.col("country").isNotNull() & F.col("month").isNotNull())
     monthly = rows.groupBy("country", "month").agg(
         F.coalesce(F.sum("total_laid_off"), F.lit(0)).cast("bigint").alias("laid_off"))
-    out = running_total(monthly, "month", "laid_off", "running_laid_off", partition_by=["country"])
-    return out.select("country", "month", "laid_off",
-                      F.col("running_laid_off").cast("bigint").alias("running_laid_off"))
+    so_far = F.sum("laid_off").over(Window.partitionBy("country").orderBy("month"))
+    return monthly.select("country", "month", "laid_off", so_far.alias("running_laid_off"))
 
 
 def merge_layoff_batch(spark: SparkSession, clean_path: str, new_raw: DataFrame,
@@ -206,7 +204,6 @@ def layoffs_by_industry_year(raw: DataFrame) -> DataFrame:
     date drop; a NULL industry is a group.  The share divides by the year's total over the
     (few) aggregated industry rows of that year.
     """
-    from pyspark.sql import Window
     clean = clean_layoffs(raw).where(F.col("date").isNotNull())
     per = clean.groupBy("industry", F.year("date").alias("year")).agg(
         F.coalesce(F.sum("total_laid_off"), F.lit(0)).cast("bigint").alias("laid_off"))
@@ -221,7 +218,6 @@ def layoffs_by_stage(raw: DataFrame) -> DataFrame:
     Built on ``clean_layoffs``; an unknown (NULL) stage is its own group.  The share
     divides by the total over the (few) aggregated stage rows.
     """
-    from pyspark.sql import Window
     per = clean_layoffs(raw).groupBy("stage").agg(
         F.count(F.lit(1)).alias("reports"),
         F.coalesce(F.sum("total_laid_off"), F.lit(0)).cast("bigint").alias("laid_off"))

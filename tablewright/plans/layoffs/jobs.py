@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.layoffs import cleaning as lc
+from tablewright.plans.layoffs import rounds
 from tablewright.session import fresh_run_dir
 from tablewright.sources.tables import Tables, table_path
 
@@ -86,3 +87,13 @@ def layoffs_by_stage(spark: SparkSession, base: str) -> DataFrame:
 def layoff_full_shutdowns(spark: SparkSession, base: str) -> DataFrame:
     """Clean reports in which the whole workforce was laid off, best funded first."""
     return lc.layoff_full_shutdowns(Tables(spark, base).layoffs)
+
+
+def layoff_staging_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The staging table rebuilt from the raw reports, one row of each set of copies."""
+    return rounds.refresh_staging(spark, Tables(spark, base).layoffs, fresh_run_dir(spark, "layoff_staging"))
+
+
+def layoff_rounds_by_company(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's layoff rounds with the days between them and the people laid off so far."""
+    return rounds.layoff_rounds_by_company(Tables(spark, base).layoffs)

@@ -27,23 +27,24 @@ def rental_return_time_by_genre(rental: DataFrame, inventory: DataFrame,
     """Per genre of the rented film: returned rentals, mean and median days out, still out.
 
     Days out is return_date - rental_date in seconds / 86400.  The median is exact (the
-    mean of the two middle values for an even count); Spark's ``percentile`` keeps one
-    counter per distinct number of seconds, so its memory per genre is bounded by the
-    range of rental lengths, not by the number of rentals.  A film with two genres counts
+    mean of the two middle values for an even count).  Rentals are counted per genre and
+    number of seconds first, so a genre's task gets one row per distinct length, bounded by
+    the range of rental lengths, not by the number of rentals.  A film with two genres counts
     under both; rentals of films without a genre form the NULL group.
     """
     secs = F.expr("timestampdiff(SECOND, rental_date, return_date)")
     rows = (rental.select("inventory_id", secs.alias("secs"))
             .join(inventory.select("inventory_id", "film_id"), "inventory_id", "left")
             .join(film_genres(film_category), "film_id", "left"))
-    agg = rows.groupBy("category").agg(
-        F.count("secs").alias("returned_rentals"),
-        F.sum("secs").alias("__sum"),
-        F.percentile("secs", 0.5).alias("__median"),
-        F.count_if(F.col("secs").isNull()).alias("still_out"))
+    returned = F.col("secs").isNotNull()
+    agg = rows.groupBy("category", "secs").agg(F.count(F.lit(1)).alias("n")).groupBy("category").agg(
+        F.sum(F.when(returned, F.col("n")).otherwise(0)).alias("returned_rentals"),
+        F.sum(F.col("secs") * F.col("n")).alias("__sum"),
+        F.percentile("secs", 0.5, F.col("n")).alias("__median"),
+        F.sum(F.when(returned, 0).otherwise(F.col("n"))).alias("still_out"))
     return agg.select(
         "category", "returned_rentals",
-        (F.col("__sum") / F.col("returned_rentals") / F.lit(SECONDS_PER_DAY)).cast("double").alias("mean_days"),
+        (F.try_divide("__sum", "returned_rentals") / F.lit(SECONDS_PER_DAY)).cast("double").alias("mean_days"),
         (F.col("__median") / F.lit(SECONDS_PER_DAY)).cast("double").alias("median_days"),
         "still_out")
 
@@ -76,7 +77,8 @@ def actor_revenue(actor: DataFrame, payment: DataFrame, rental: DataFrame,
     the join is films x credits, not payments x credits.  films counts the distinct
     films credited; actors without films or revenue get 0.
     """
-    once = (payment.where(F.col("rental_id").isNotNull())
+    # Placed by rental once, which serves both the deduplication and the join.
+    once = (payment.where(F.col("rental_id").isNotNull()).repartition("rental_id")
             .groupBy("rental_id", "payment_id").agg(F.max("amount").alias("amount")))
     per_film = (once.join(rental.select("rental_id", "inventory_id"), "rental_id")
                 .join(inventory.select("inventory_id", "film_id"), "inventory_id")

@@ -15,7 +15,7 @@ from tablewright.functions.dates import month_start
 from tablewright.functions.numeric import exact_mean, zero_if_null
 from tablewright.operators import approx, reporting
 from tablewright.operators.joins import attach_small
-from tablewright.operators.ranking import prefix_max_before, running_total
+from tablewright.operators.ranking import prefix_max_before
 from tablewright.plans.rentals.paths import (
     customer_locations, payments_with_paths, rental_paths, totals_per_customer)
 
@@ -159,8 +159,9 @@ def genre_running_revenue(payment: DataFrame, rental: DataFrame, inventory: Data
     rows = _genre_rows(payment, rental, inventory, film_category).where(F.col("name").isNotNull())
     monthly = rows.groupBy("name", month_start("payment_date").alias("month")).agg(
         zero_if_null(F.sum("amount")).alias("revenue"))
-    out = running_total(monthly, "month", "revenue", "running_revenue", partition_by=["name"])
-    return out.select("name", "month", "revenue", F.col("running_revenue").cast("decimal(25,2)").alias("running_revenue"))
+    # At most one row per genre and month is left, so a window holds no more than the calendar.
+    so_far = F.sum("revenue").over(Window.partitionBy("name").orderBy("month"))
+    return monthly.select("name", "month", "revenue", so_far.cast("decimal(25,2)").alias("running_revenue"))
 
 
 def late_payment_audit(payment_in_file_order: DataFrame, allowance_seconds: int = 86400) -> DataFrame:

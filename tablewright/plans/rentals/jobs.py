@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.rentals import activity
+from tablewright.plans.rentals import activity, stock
 from tablewright.plans.rentals import dashboards as d
 from tablewright.plans.rentals import reports as r
 from tablewright.session import fresh_run_dir
@@ -297,3 +297,15 @@ def customer_recency(spark: SparkSession, base: str) -> DataFrame:
     """Every customer's rentals, last rental, days since it and recency segment."""
     t = Tables(spark, base)
     return activity.customer_recency(t.rental, t.store_customer)
+
+
+def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Rentals without a payment, and payments of no rental or of another customer's."""
+    t = Tables(spark, base)
+    return stock.payment_reconciliation(t.payment, t.rental)
+
+
+def store_copies_out_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Copies on loan against copies held per store, film and day."""
+    t = Tables(spark, base)
+    return stock.store_copies_out_by_day(t.rental, t.inventory)

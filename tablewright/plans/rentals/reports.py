@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import day_of_week
 from tablewright.functions.numeric import exact_mean
-from tablewright.session import stable
 from tablewright.operators.joins import attach_small
 from tablewright.plans.rentals.paths import (
     customer_locations, payments_with_paths, rental_paths, totals_per_customer)
@@ -187,12 +186,16 @@ def payments_with_category_total(payment: DataFrame, rental: DataFrame, inventor
                                  film_category: DataFrame) -> DataFrame:
     """Each payment and genre path with the total revenue of that genre over all paths.
 
-    The joined rows are pinned once: the genre totals, the sort's sampling pass and the
-    output all read them, instead of each re-joining payments with rentals.
+    Payments are summed per rental before those sums meet the genres, and the few genre
+    totals join the payment rows as a broadcast.
     """
-    rows = stable(_genre_paths(payment, rental, inventory, film_category))
-    genre_totals = (rows.where(F.col("name").isNotNull()).groupBy("name")
-                    .agg(F.sum("amount").alias("__total")))
+    rows = _genre_paths(payment, rental, inventory, film_category)
+    per_rental = (payment.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
+                  .agg(F.sum("amount").alias("__paid")))
+    genre_totals = (per_rental.join(rental.select("rental_id", "inventory_id"), "rental_id")
+                    .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+                    .join(film_category.select("film_id", "name"), "film_id")
+                    .groupBy("name").agg(F.sum("__paid").alias("__total")))
     return (attach_small(rows, genre_totals, ["name"], "left", null_safe=False)
             .select("amount", "payment_id", "name", F.col("__total").cast("decimal(25,2)").alias("total_amount"))
             .orderBy(F.col("name").asc_nulls_last(), F.col("payment_id").asc()))

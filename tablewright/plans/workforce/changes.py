@@ -19,6 +19,14 @@ from tablewright.session import stable
 EMPLOYEES = SCHEMAS["employees"]
 DEPARTMENTS = SCHEMAS["departments"]
 SQL_ANALYST_TITLES = ["SQL Analyst", "Senior SQL Analyst"]
+# Departments that exist before any are delivered: id, name, division.
+FIXED_DEPARTMENTS = [
+    (1, "Analytics", "Business Intelligence"),
+    (2, "Engineering", "Tech"),
+    (3, "Marketing", "Sales"),
+    (4, "Web", "Tech"),
+    (5, "Support", "Customer Service"),
+]
 
 
 def apply_workforce_updates(emp: DataFrame, first_name: str, last_name: str) -> DataFrame:
@@ -132,3 +140,19 @@ def upgrade_employee_table(spark: SparkSession, path: str) -> DataFrame:
     upgraded = upgrade_employee_layout(old)
     catalog.replace_in_place(upgraded, path)
     return spark.read.schema(EMPLOYEES).parquet(path)
+
+
+
+def load_departments(delivered: DataFrame, path: str) -> DataFrame:
+    """Create the department table at the new folder ``path`` and return it, read back.
+
+    The fixed rows come first and stay as they are; a delivered department is added once if
+    its id is not there yet.
+    """
+    spark = delivered.sparkSession
+    catalog.create_table(spark, path, DEPARTMENTS)
+    catalog.append_rows(catalog.insert_values(spark, DEPARTMENTS, FIXED_DEPARTMENTS), path)
+    table = spark.read.schema(DEPARTMENTS).parquet(path)
+    once = delivered.groupBy("department_id").agg(F.min(F.struct("department", "division")).alias("row"))
+    catalog.append_rows(once.select("department_id", "row.*").join(table, "department_id", "left_anti"), path)
+    return spark.read.schema(DEPARTMENTS).parquet(path)

@@ -140,3 +140,8 @@ def department_attrition(spark: SparkSession, base: str) -> DataFrame:
 def headcount_flow_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Hires, leavers, net change and year-end headcount per calendar year."""
     return a.headcount_flow_by_year(Tables(spark, base).employees)
+
+
+def department_seed_load(spark: SparkSession, base: str) -> DataFrame:
+    """The department lookup table: its fixed rows, completed with the delivered departments."""
+    return c.load_departments(Tables(spark, base).departments, f"{fresh_run_dir(spark, 'departments')}/departments")

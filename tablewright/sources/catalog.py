@@ -67,6 +67,18 @@ def replace_in_place(df: DataFrame, path: str) -> None:
     overwrite_table(stable(df), path)
 
 
+def store_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path``, then point the catalog's table ``name`` at it.
+
+    The rows may come from the table itself.  A stop while writing leaves the old table
+    whole; files of earlier states stay until their folder is cleared.
+    """
+    df.write.parquet(path)
+    spark = df.sparkSession
+    drop_table(spark, name)
+    return spark.catalog.createTable(name, path, "parquet")
+
+
 def insert_values(spark: SparkSession, schema: T.StructType, rows: list[tuple]) -> DataFrame:
     """Literal rows as a DataFrame of the declared schema (for small lookup tables)."""
     return spark.createDataFrame(rows, schema)
