@@ -32,27 +32,26 @@ NOTICES = (
 SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"),
              ("non commercial", "noncommercial"), ("organisation", "organization"), ("v", "version"),
              ("acknowledgement", "acknowledgment"), ("http", "https"))
-COPYRIGHT = r"(?i)^[\s*/#]*(?:copyright\b|\(c\)|©)"
+# Lines end at "\n" alone, and neither pattern reaches over a line's end.
+COPYRIGHT = r"(?imd)^[\s*/#&&[^\n]]*(?:copyright\b|\(c\)|©).*$"
 # Letters and digits; signs in other blocks than these go with ASCII punctuation.
-NO_WORD = r"[^a-z0-9\u00C0-\u1FFF\u2070-\uFFFF]+"
+NO_WORD = r"[^a-z0-9\u00C0-\u1FFF\u2070-\uFFFF\n]+"
 
 
-def canonical(line: Column) -> Column:
-    """A line's words in lower case, joined by one space; nothing is left of a copyright line."""
+def canonical_lines(text: Column) -> Column:
+    """The lines that hold a word, in lower case with one space between words, without copyright lines.
+
+    The whole text is rewritten at once and split last, which costs far less than line by line.
+    """
     # Doubled spaces let neighbouring words be replaced in one go.
-    words = F.concat(F.lit("  "), F.regexp_replace(F.lower(line), NO_WORD, "  "), F.lit("  "))
+    words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT, "")), NO_WORD, "  ")
+    words = F.concat(F.lit("  "), F.replace(words, F.lit("\n"), F.lit("  \n  ")), F.lit("  "))
     for old, new in SPELLINGS:
         words = F.replace(words, F.lit(f" {old.replace(' ', '  ')} "), F.lit(f" {new} "))
-    plain = F.regexp_replace(words, " v(?=[0-9])", " version ")
+    words = F.regexp_replace(words, " v(?=[0-9])", " version ")
     for _ in range(2):  # four spaces at most stand together
-        plain = F.replace(plain, F.lit("  "), F.lit(" "))
-    plain = F.trim(plain)
-    return F.when(line.rlike(COPYRIGHT), F.lit("")).otherwise(plain)
-
-
-def _whole(text: Column) -> Column:
-    """The canonical form of a text of several lines."""
-    return F.array_join(F.filter(F.transform(F.split(text, "\n"), canonical), lambda x: x != ""), " ")
+        words = F.replace(words, F.lit("  "), F.lit(" "))
+    return F.filter(F.transform(F.split(words, "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
@@ -69,20 +68,23 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     texts hold none, nor do known texts without a word.  Rows with one id count together.
     """
     known = known if known is not None else known_notices(docs.sparkSession)
-    digests = (known.select("licence", _whole(F.col("text")).alias("c")).where("c <> ''")
-               .groupBy(F.sha2("c", 256).alias("digest")).agg(F.min("licence").alias("licence")))
+    forms = known.select("licence", F.array_join(canonical_lines(F.col("text")), " ").alias("c")).where("c <> ''")
+    # Nothing shorter or longer than every known text can be one, so its digest isn't needed.
+    shortest, longest = forms.agg(F.min(F.octet_length("c")), F.max(F.octet_length("c"))).first()
+    digests = forms.groupBy(F.sha2("c", 256).alias("digest")).agg(F.min("licence").alias("licence"))
     if measured_size(digests)[1] <= BROADCAST_MAX_BYTES:
         digests = F.broadcast(digests)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = F.transform(F.split("text", "\n"), canonical)
-    # The whole text comes last; a single line is looked up once.
-    parts = source.withColumn("lines", F.filter(lines, lambda x: x != "")).select("id", F.explode(F.transform(
-        F.concat("lines", F.when(F.size("lines") > 1, F.array(F.array_join("lines", " "))).otherwise(F.array())),
-        lambda x, i: F.struct(x.alias("c"), (i == F.size("lines")).alias("whole"), (F.size("lines") == 1).alias("only")))).alias("p"))
-    found = (parts.select("id", "p.whole", "p.only", F.sha2("p.c", 256).alias("digest")).join(digests, "digest")
+    single = F.size("lines") == 1
+    # A text of one line is a line and the whole at once.
+    parts = F.concat(F.transform("lines", lambda x: F.struct(x.alias("c"), F.lit(True).alias("line"), single.alias("whole"))),
+                     F.array(F.struct(F.when(~single, F.array_join("lines", " ")).alias("c"), F.lit(False).alias("line"),
+                                      F.lit(True).alias("whole"))))
+    looked_up = source.select("id", canonical_lines(F.col("text")).alias("lines")).select("id", F.explode(F.filter(
+        parts, lambda p: F.octet_length(p["c"]).between(F.lit(shortest), F.lit(longest)))).alias("p"))
+    found = (looked_up.select("id", "p.line", "p.whole", F.sha2("p.c", 256).alias("digest")).join(digests, "digest")
              .groupBy("id").agg(F.array_sort(F.collect_set("licence")).alias("licences"),
-                                F.sum((~F.col("whole")).cast("long")).alias("n_notices"),
-                                F.max(F.col("whole") | F.col("only")).alias("whole")))
+                                F.sum(F.col("line").cast("long")).alias("n_notices"), F.max("whole").alias("whole")))
     return source.select("id").distinct().join(found, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
         F.coalesce("n_notices", F.lit(0).cast("long")).alias("n_notices"),
