@@ -9,13 +9,13 @@ together with its answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,8 @@ MIN_OVERLAP = 0.8
 MIN_OVERLAP_WITH_ANSWER = 0.6
 # Passages searched for in one pass over the documents; a larger benchmark takes more passes.
 PASSAGES_PER_PASS = 4096
-_CHUNK_WORDS = 1 << 16
-_MAX_WORDS = 500_000
+_CHUNK_WORDS = 1 << 14
+_CHUNK_BYTES = 1 << 20
 
 # ASCII punctuation parts words, letters are compared in lower case.
 _CLEAN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -42,27 +42,56 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_CLEAN).split()
 
 
-class _Hasher(dict):
-    """Feature numbers of words, remembered."""
+@lru_cache(4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of an odd number and of its inverse, modulo 2^64."""
+    base = 0x9E3779B97F4A7C15
+    grown = [np.full(size, b, np.uint64) for b in (base, pow(base, -1, 1 << 64))]
+    for row in grown:
+        row[0] = 1
+        np.multiply.accumulate(row, out=row)
+    return grown[0], grown[1]
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _MAX_WORDS:
-            self.clear()
-        self[word] = number = xxhash.xxh64_intdigest(word) % FEATURES
-        return number
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+def hashes_of(text: str | bytes | None) -> np.ndarray:
+    """A 64-bit hash of every word of ``words_of(text)``, in order.
+
+    A word's bytes are the digits of a number, so all words of a text are hashed in a few
+    array operations.  The top bits are the best mixed.
+    """
+    text = text or b""
+    clean = (text.lower().encode() if isinstance(text, str) else text).translate(_CLEAN)
+    found, at = [np.zeros(0, np.uint64)], 0
+    while at < len(clean):
+        end = clean.find(b" ", at + _CHUNK_BYTES) if len(clean) - at > _CHUNK_BYTES else -1
+        end = end if end >= 0 else len(clean)
+        part = np.frombuffer(clean, np.uint8, end - at, at)
+        inside = part != 32
+        first = np.flatnonzero(inside & np.append(True, ~inside[:-1]))
+        if len(first):
+            power, inverse = _powers(1 << (end - at).bit_length())
+            value = np.add.reduceat(power[: len(part)] * np.where(inside, part, 0), first) * inverse[first]
+            value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            found.append((value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93))
+        at = end
+    return np.concatenate(found)
+
+
+def features_of(hashes: np.ndarray) -> np.ndarray:
+    """Feature numbers of hashed words."""
+    return (hashes >> np.uint64(32)).astype(np.int64) % FEATURES
 
 
 def document_frequencies(docs: DataFrame, text_col: str = "text") -> tuple[int, np.ndarray]:
     """(documents, documents that hold each hashed word), over all rows; ``FEATURES`` numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, count, rows = _Hasher(), np.zeros(FEATURES, np.int64), 0
+        count, rows = np.zeros(FEATURES, np.int64), 0
         for batch in batches:
             rows += batch.num_rows
             for text in batch.column(0):
-                count[np.unique(hasher.numbers(list(set(words_of(text.as_py())))))] += 1
+                held = np.zeros(FEATURES, bool)
+                held[features_of(hashes_of(text.as_py()))] = True
+                count += held
         found = np.flatnonzero(count)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(count[found], rows))],
                                          names=["feature", "n"])
@@ -108,10 +137,10 @@ def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, turns:
             return basis[feature]
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            hasher, total = _Hasher(), {}
+            total = {}
             for batch in batches:
                 for text in batch["words"]:
-                    numbers, times = np.unique(hasher.numbers(text.split()), return_counts=True)
+                    numbers, times = np.unique(features_of(hashes_of(text)), return_counts=True)
                     weights = times * idf[numbers]
                     row = sum(w * direction(f) for f, w in zip(numbers.tolist(), weights))
                     for f, w in zip(numbers.tolist(), weights):
@@ -145,80 +174,81 @@ def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, turns:
     return features, result.astype(np.float32)
 
 
-def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
-    """Length of the longest common subsequence, a bit for each word of ``a``."""
-    places: dict[bytes, int] = {}
-    for i, word in enumerate(a):
-        places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(a)) - 1
-    free = full
-    for word in b:
-        met = free & places.get(word, 0)
-        if met:
+class Sequence:
+    """Words that other words are held against, with a bit for each place."""
+
+    def __init__(self, words: Iterable):
+        self.places: dict = {}
+        self.size = 0
+        for self.size, word in enumerate(words, 1):
+            self.places[word] = self.places.get(word, 0) | 1 << self.size - 1
+
+    def common(self, words: Iterable, least: float = 0) -> int:
+        """Length of the longest common subsequence, or 0 if it can't reach ``least``."""
+        shared = [self.places[w] for w in words if w in self.places]
+        if len(shared) < least:
+            return 0
+        full = free = (1 << self.size) - 1
+        for places in shared:
+            met = free & places
             free = (free + met | free - met) & full
-    return len(a) - free.bit_count()
+        return self.size - free.bit_count()
 
 
 class _Index:
     """Passages in latent space, and the search for them in the words of a document."""
 
     def __init__(self, passages: list[Passage], idf: np.ndarray, features: np.ndarray, vectors: np.ndarray):
-        self.passages, self.idf, self.hasher = passages, idf.astype(np.float32), _Hasher()
+        passages = sorted(passages, key=lambda p: len(p.words))
+        self.items, self.idf = [p.item for p in passages], idf.astype(np.float32)
         self.row = np.full(FEATURES, -1)
         self.row[features] = np.arange(len(features))
         self.vectors = vectors * self.idf[features][:, None]
-        latent = np.stack([self.vectors[self.row[self.hasher.numbers(p.words)]].sum(0) for p in passages])
-        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
+        hashed = [hashes_of(b" ".join(p.words)) for p in passages]
+        self.texts = [Sequence(h.tolist()) for h in hashed]
+        self.answers = [Sequence(hashes_of(b" ".join(p.answer)).tolist()) for p in passages]
+        latent = np.stack([self.vectors[self.row[features_of(h)]].sum(0) for h in hashed])
+        self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]).T.copy()
+        # Passages of one width, in blocks, stand together.
         blocks = np.array([-(-len(p.words) // BLOCK_WORDS) + 1 for p in passages])
-        self.widths = [(int(w), np.flatnonzero(blocks == w)) for w in np.unique(blocks)]
+        widths, first = np.unique(blocks, return_index=True)
+        self.widths = list(zip(widths.tolist(), first.tolist(), [*first[1:].tolist(), len(passages)]))
 
     def candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(passage, first word, end, cosine) of all windows near a passage."""
         starts = np.arange(0, len(numbers), BLOCK_WORDS)
-        weight, row = self.idf[numbers] ** 2, self.row[numbers]
-        norm = np.append(0, np.cumsum(np.add.reduceat(weight, starts), dtype=np.float64))
-        known = np.append(0, np.cumsum(np.add.reduceat(np.where(row >= 0, weight, 0), starts), dtype=np.float64))
-        blocks = None
-        for width, members in self.widths:
-            first = np.arange(max(1, len(starts) - width + 1))
-            end = np.minimum(first + width, len(starts))
-            size = np.maximum(norm[end] - norm[first], 1e-9)
-            # Words outside the space add to the length alone, which bounds the cosine.  Repeated
-            # words can count more than once, so the bound holds for the words' own weights.
-            first = first[known[end] - known[first] >= MIN_COSINE ** 2 * size]
-            if not len(first):
-                continue
-            if blocks is None:
-                blocks = self._block_sums(row, len(starts))
-            end = np.minimum(first + width, len(starts))
-            near = (blocks[end] - blocks[first]) @ self.latent[members].T
-            near /= np.sqrt(np.maximum(norm[end] - norm[first], 1e-9))[:, None]
-            for i, j in zip(*np.nonzero(near >= MIN_COSINE)):
-                yield (int(members[j]), int(first[i]) * BLOCK_WORDS,
-                       min(int(end[i]) * BLOCK_WORDS, len(numbers)), float(near[i, j]))
-
-    def _block_sums(self, row: np.ndarray, n: int) -> np.ndarray:
-        at = np.flatnonzero(row >= 0)
-        sums = np.zeros((n + 1, self.vectors.shape[1]), np.float32)
-        blocks, starts = np.unique(at // BLOCK_WORDS, return_index=True)
-        if len(at):
-            sums[blocks + 1] = np.add.reduceat(self.vectors[row[at]], starts, axis=0)
-        return np.cumsum(sums, axis=0, out=sums)
+        norm = np.append(0, np.cumsum(np.add.reduceat(self.idf[numbers] ** 2, starts), dtype=np.float64))
+        # The latent space is linear: a window's likeness to a passage is the sum of its blocks'.
+        near = np.zeros((len(starts) + 1, self.latent.shape[1]), np.float32)
+        row = self.row[numbers]
+        known = np.flatnonzero(row >= 0)
+        if not len(known):
+            return
+        blocks, first = np.unique(known // BLOCK_WORDS, return_index=True)
+        near[blocks + 1] = np.add.reduceat(self.vectors[row[known]], first, axis=0) @ self.latent
+        np.cumsum(near, axis=0, out=near)
+        for width, a, b in self.widths:
+            width = min(width, len(starts))
+            size = np.sqrt(np.maximum(norm[width:] - norm[:-width], 1e-9)).astype(np.float32)
+            dots = near[width:, a:b] - near[:-width, a:b]
+            for i, j in zip(*map(np.ndarray.tolist, np.nonzero(dots >= MIN_COSINE * size[:, None]))):
+                yield a + j, i * BLOCK_WORDS, min((i + width) * BLOCK_WORDS, len(numbers)), float(dots[i, j] / size[i])
 
     def leaks(self, text: str | None) -> dict[int, tuple]:
         """Passage: (overlap, cosine, answer found, first word) of its best window in the text."""
-        words = words_of(text)
+        words = hashes_of(text)
         found: dict[int, tuple] = {}
         # Chunks overlap by the longest window, so no passage is cut by them.
-        reach = (self.widths[-1][0] + 1) * BLOCK_WORDS if self.widths else 0
+        reach = (self.widths[-1][0] + 1) * BLOCK_WORDS
         for base in range(0, len(words), _CHUNK_WORDS):
             part = words[base: base + _CHUNK_WORDS + reach]
-            for k, a, b, cosine in self.candidates(self.hasher.numbers(part)):
-                passage, window = self.passages[k], part[a:b]
-                overlap = common_subsequence(passage.words, window) / len(passage.words)
+            plain = part.tolist()
+            for k, a, b, cosine in self.candidates(features_of(part)):
+                passage, window = self.texts[k], plain[a:b]
+                overlap = passage.common(window, MIN_OVERLAP_WITH_ANSWER * passage.size) / passage.size
                 if overlap < MIN_OVERLAP_WITH_ANSWER:
                     continue
-                answer = common_subsequence(passage.answer, window) >= MIN_OVERLAP * len(passage.answer)
+                answer = self.answers[k].common(window) >= MIN_OVERLAP * self.answers[k].size
                 if overlap >= MIN_OVERLAP or answer:
                     found[k] = max(found.get(k, (0.0,)), (overlap, cosine, answer, base + a))
         return found
@@ -274,7 +304,7 @@ def _searcher(passages: list[Passage], idf: np.ndarray, features: np.ndarray, ve
             for row, text in enumerate(batch.column(1)):
                 mine: dict[object, tuple] = {}
                 for k, found in index.leaks(text.as_py()).items():
-                    item = passages[k].item
+                    item = index.items[k]
                     mine[item] = max(mine.get(item, (0.0,)), found)
                 rows += [row] * len(mine)
                 items += mine.keys()

@@ -20,7 +20,19 @@ def test_common_subsequence():
     rng = random.Random(8)
     for _ in range(200):
         a, b = ([b"%d" % rng.randrange(6) for _ in range(rng.randrange(1, 30))] for _ in range(2))
-        assert decontaminate.common_subsequence(a, b) == plain_subsequence(a, b)
+        want = plain_subsequence(a, b)
+        assert decontaminate.Sequence(a).common(b) == want
+        assert decontaminate.Sequence(a).common(b, want) == want
+
+
+def test_words_are_hashed_alike_wherever_they_stand():
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcé本9", k=rng.randrange(1, 12))) for _ in range(500)] + ["x" * 3_000_000]
+    alone = {w: int(decontaminate.hashes_of(w)[0]) for w in words}
+    assert len(set(alone.values())) == len(alone)
+    text = [rng.choice(words[:-1]) for _ in range(300_000)] + words[-1:] + words[:9]
+    assert decontaminate.hashes_of(", ".join(text).upper() + "\n").tolist() == [alone[w] for w in text]
+    assert [len(decontaminate.hashes_of(t)) for t in (None, "", " ?! ")] == [0, 0, 0]
 
 
 def test_latent_space_matches_a_full_decomposition(spark):
@@ -29,9 +41,9 @@ def test_latent_space_matches_a_full_decomposition(spark):
     idf = np.linspace(1, 2, decontaminate.FEATURES)
     df = spark.createDataFrame([(t.encode(),) for t in texts], "words binary").repartition(3)
     features, vectors = decontaminate.latent_space(df, idf, rank=24)
-    hasher, matrix = decontaminate._Hasher(), np.zeros((12, decontaminate.FEATURES))
+    matrix = np.zeros((12, decontaminate.FEATURES))
     for i, t in enumerate(texts):
-        for f in hasher.numbers(t.encode().split()):
+        for f in decontaminate.features_of(decontaminate.hashes_of(t)):
             matrix[i, f] += idf[f]
     small = matrix[:, features]
     assert np.allclose(small @ vectors @ vectors.T, small, atol=1e-3)
