@@ -9,6 +9,7 @@ together with its answer.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -42,6 +43,9 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_CLEAN).split()
 
 
+_GAPS_AS_ZERO = _CLEAN.replace(b" ", b"\0")
+
+
 @lru_cache(4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of an odd number and of its inverse, modulo 2^64."""
@@ -60,17 +64,17 @@ def hashes_of(text: str | bytes | None) -> np.ndarray:
     array operations.  The top bits are the best mixed.
     """
     text = text or b""
-    clean = (text.lower().encode() if isinstance(text, str) else text).translate(_CLEAN)
+    clean = (text.lower().encode() if isinstance(text, str) else text).translate(_GAPS_AS_ZERO)
     found, at = [np.zeros(0, np.uint64)], 0
     while at < len(clean):
-        end = clean.find(b" ", at + _CHUNK_BYTES) if len(clean) - at > _CHUNK_BYTES else -1
+        end = clean.find(b"\0", at + _CHUNK_BYTES) if len(clean) - at > _CHUNK_BYTES else -1
         end = end if end >= 0 else len(clean)
         part = np.frombuffer(clean, np.uint8, end - at, at)
-        inside = part != 32
+        inside = part != 0
         first = np.flatnonzero(inside & np.append(True, ~inside[:-1]))
         if len(first):
             power, inverse = _powers(1 << (end - at).bit_length())
-            value = np.add.reduceat(power[: len(part)] * np.where(inside, part, 0), first) * inverse[first]
+            value = np.add.reduceat(power[: len(part)] * part, first) * inverse[first]
             value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
             found.append((value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93))
         at = end
@@ -185,9 +189,12 @@ class Sequence:
 
     def common(self, words: Iterable, least: float = 0) -> int:
         """Length of the longest common subsequence, or 0 if it can't reach ``least``."""
-        shared = [self.places[w] for w in words if w in self.places]
-        if len(shared) < least:
+        reached = 0
+        for word in self.places.keys() & set(words):
+            reached |= self.places[word]
+        if reached.bit_count() < least:
             return 0
+        shared = [self.places[w] for w in words if w in self.places]
         full = free = (1 << self.size) - 1
         for places in shared:
             met = free & places
@@ -195,13 +202,25 @@ class Sequence:
         return self.size - free.bit_count()
 
 
+def groups_of(vectors: np.ndarray, turns: int = 10) -> np.ndarray:
+    """A group number for each unit vector; like ones share a group, of about as many as a group has members."""
+    centres = vectors[:: max(1, round(len(vectors) ** 0.5))]
+    for _ in range(turns):
+        group = (vectors @ centres.T).argmax(1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, group, vectors)
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+    return group
+
+
 class _Index:
     """Passages in latent space, and the search for them in the words of a document."""
 
     def __init__(self, passages: list[Passage], idf: np.ndarray, features: np.ndarray, vectors: np.ndarray):
         passages = sorted(passages, key=lambda p: len(p.words))
-        self.items, self.idf = [p.item for p in passages], idf.astype(np.float32)
-        self.row = np.full(FEATURES, -1)
+        # Number FEATURES stands for no word.
+        self.items, self.idf = [p.item for p in passages], np.append(idf, 0).astype(np.float32)
+        self.row = np.full(FEATURES + 1, -1)
         self.row[features] = np.arange(len(features))
         self.vectors = vectors * self.idf[features][:, None]
         hashed = [hashes_of(b" ".join(p.words)) for p in passages]
@@ -209,50 +228,95 @@ class _Index:
         self.answers = [Sequence(hashes_of(b" ".join(p.answer)).tolist()) for p in passages]
         latent = np.stack([self.vectors[self.row[features_of(h)]].sum(0) for h in hashed])
         self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]).T.copy()
+        # For each word, the most it can add to the likeness with any passage of a group.
+        group = groups_of(self.latent.T)
+        scores = np.maximum(self.vectors @ self.latent, 0)
+        self.most = np.zeros((len(features) + 1, int(group.max()) + 1), np.float32)  # the last row is for other words
+        for g in np.unique(group):
+            self.most[:-1, g] = scores[:, group == g].max(1)
         # Passages of one width, in blocks, stand together.
         blocks = np.array([-(-len(p.words) // BLOCK_WORDS) + 1 for p in passages])
         widths, first = np.unique(blocks, return_index=True)
         self.widths = list(zip(widths.tolist(), first.tolist(), [*first[1:].tolist(), len(passages)]))
+        self.gap = int(widths[-1]) * BLOCK_WORDS
 
     def candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(passage, first word, end, cosine) of all windows near a passage."""
         starts = np.arange(0, len(numbers), BLOCK_WORDS)
         norm = np.append(0, np.cumsum(np.add.reduceat(self.idf[numbers] ** 2, starts), dtype=np.float64))
-        # The latent space is linear: a window's likeness to a passage is the sum of its blocks'.
-        near = np.zeros((len(starts) + 1, self.latent.shape[1]), np.float32)
         row = self.row[numbers]
-        known = np.flatnonzero(row >= 0)
-        if not len(known):
-            return
-        blocks, first = np.unique(known // BLOCK_WORDS, return_index=True)
-        near[blocks + 1] = np.add.reduceat(self.vectors[row[known]], first, axis=0) @ self.latent
-        np.cumsum(near, axis=0, out=near)
-        for width, a, b in self.widths:
-            width = min(width, len(starts))
-            size = np.sqrt(np.maximum(norm[width:] - norm[:-width], 1e-9)).astype(np.float32)
-            dots = near[width:, a:b] - near[:-width, a:b]
-            for i, j in zip(*map(np.ndarray.tolist, np.nonzero(dots >= MIN_COSINE * size[:, None]))):
-                yield a + j, i * BLOCK_WORDS, min((i + width) * BLOCK_WORDS, len(numbers)), float(dots[i, j] / size[i])
-
-    def leaks(self, text: str | None) -> dict[int, tuple]:
-        """Passage: (overlap, cosine, answer found, first word) of its best window in the text."""
-        words = hashes_of(text)
-        found: dict[int, tuple] = {}
-        # Chunks overlap by the longest window, so no passage is cut by them.
-        reach = (self.widths[-1][0] + 1) * BLOCK_WORDS
-        for base in range(0, len(words), _CHUNK_WORDS):
-            part = words[base: base + _CHUNK_WORDS + reach]
-            plain = part.tolist()
-            for k, a, b, cosine in self.candidates(features_of(part)):
-                passage, window = self.texts[k], plain[a:b]
-                overlap = passage.common(window, MIN_OVERLAP_WITH_ANSWER * passage.size) / passage.size
-                if overlap < MIN_OVERLAP_WITH_ANSWER:
+        for lo, hi in self._within_reach(row, starts, norm):
+            # The latent space is linear: a window's likeness to a passage is the sum of its blocks'.
+            part = row[lo * BLOCK_WORDS: hi * BLOCK_WORDS]
+            known = np.flatnonzero(part >= 0)
+            blocks, first = np.unique(known // BLOCK_WORDS, return_index=True)
+            near = np.zeros((hi - lo + 1, self.latent.shape[1]), np.float32)
+            near[blocks + 1] = np.add.reduceat(self.vectors[part[known]], first, axis=0) @ self.latent
+            np.cumsum(near, axis=0, out=near)
+            for width, a, b in self.widths:
+                if width > hi - lo:
                     continue
-                answer = self.answers[k].common(window) >= MIN_OVERLAP * self.answers[k].size
-                if overlap >= MIN_OVERLAP or answer:
-                    found[k] = max(found.get(k, (0.0,)), (overlap, cosine, answer, base + a))
+                size = np.sqrt(np.maximum(norm[lo + width: hi + 1] - norm[lo: hi + 1 - width], 1e-9)).astype(np.float32)
+                dots = near[width:, a:b] - near[:-width, a:b]
+                for i, j in zip(*map(np.ndarray.tolist, np.nonzero(dots >= MIN_COSINE * size[:, None]))):
+                    yield a + j, (lo + i) * BLOCK_WORDS, (lo + i + width) * BLOCK_WORDS, float(dots[i, j] / size[i])
+
+    def _within_reach(self, row: np.ndarray, starts: np.ndarray, norm: np.ndarray) -> list[list[int]]:
+        """Runs (first block, end) of windows that could be near a passage.
+
+        Adding up the most that each word can give bounds a window's likeness from above, so no
+        window near a passage is lost.
+        """
+        most = np.zeros((self.most.shape[1], len(starts) + 1))
+        np.cumsum(np.add.reduceat(self.most[row], starts, axis=0).T, axis=1, out=most[:, 1:])
+        change = np.zeros(len(starts) + 1, np.int64)
+        for width, _, _ in self.widths:
+            size = np.sqrt(np.maximum(norm[width:] - norm[:-width], 1e-9))
+            reached = (most[:, width:] - most[:, :-width]).max(0) >= (MIN_COSINE - 1e-3) * size
+            change[: len(reached)] += reached
+            change[width:] -= reached
+        inside = np.append(0, np.cumsum(change) > 0)
+        return np.flatnonzero(np.diff(inside)).reshape(-1, 2).tolist()
+
+    def leaks(self, texts: Iterable[str | None]) -> dict[int, dict[int, tuple]]:
+        """Text number: passage: (overlap, cosine, answer found, first word) of its best window.
+
+        Short texts are searched together and long ones in chunks, which overlap by the longest
+        window, so no passage is cut.
+        """
+        found: dict[int, dict[int, tuple]] = {}
+        held, size = [], 0
+        for at, text in enumerate(texts):
+            words = hashes_of(text)
+            for base in range(0, len(words), _CHUNK_WORDS):
+                held.append((at, base, words[base: base + _CHUNK_WORDS + self.gap]))
+                size += len(held[-1][2])
+                if size >= _CHUNK_WORDS:
+                    self._search(held, found)
+                    held, size = [], 0
+        if held:
+            self._search(held, found)
         return found
 
+    def _search(self, held: list[tuple[int, int, np.ndarray]], found: dict[int, dict[int, tuple]]) -> None:
+        # Every part starts a block, and no window reaches over the gap behind it.
+        starts = np.cumsum([0, *[-(-len(words) // BLOCK_WORDS) * BLOCK_WORDS + self.gap for _, _, words in held]]).tolist()
+        numbers = np.full(starts[-1], FEATURES)
+        for start, (_, _, words) in zip(starts, held):
+            numbers[start: start + len(words)] = features_of(words)
+        for k, a, b, cosine in self.candidates(numbers):
+            part = bisect_left(starts, b) - 1
+            at, base, words = held[part]
+            first = max(a - starts[part], 0)
+            passage, window = self.texts[k], words[first: b - starts[part]].tolist()
+            overlap = passage.common(window, MIN_OVERLAP_WITH_ANSWER * passage.size) / passage.size
+            if overlap < MIN_OVERLAP_WITH_ANSWER:
+                continue
+            answer = self.answers[k].common(window) >= MIN_OVERLAP * self.answers[k].size
+            if overlap >= MIN_OVERLAP or answer:
+                mine = found.setdefault(at, {})
+                mine[k] = max(mine.get(k, (0.0,)), (overlap, cosine, answer, base + first))
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", answer_col: str | None = None) -> DataFrame:
@@ -301,9 +365,9 @@ def _searcher(passages: list[Passage], idf: np.ndarray, features: np.ndarray, ve
         index = _Index(passages, idf, features, vectors)
         for batch in batches:
             rows, items, best = [], [], []
-            for row, text in enumerate(batch.column(1)):
+            for row, leaks in index.leaks(t.as_py() for t in batch.column(1)).items():
                 mine: dict[object, tuple] = {}
-                for k, found in index.leaks(text.as_py()).items():
+                for k, found in leaks.items():
                     item = index.items[k]
                     mine[item] = max(mine.get(item, (0.0,)), found)
                 rows += [row] * len(mine)
