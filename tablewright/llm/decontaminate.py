@@ -1,10 +1,11 @@
 """Find benchmark passages in documents, paraphrased ones included.
 
 Passages of the benchmark are TF-IDF vectors over hashed words.  A distributed randomised
-singular value decomposition gives their latent space; word windows of every document are
-projected into it, and windows close to a passage by cosine are candidates.  A candidate is a
-leak if the longest common subsequence covers nearly the whole passage, or a good part of it
-together with its answer.
+singular value decomposition gives the latent space of every few hundred of them, which holds
+them all without loss.  Word windows of every document are projected into it, and windows that
+hold enough of a passage's own weight are candidates, whatever other words they have.  A
+candidate is a leak if the longest common subsequence covers nearly the whole passage, or a good
+part of it together with its answer.
 """
 
 from __future__ import annotations
@@ -23,14 +24,18 @@ from pyspark.sql import functions as F
 from tablewright.llm.tables import keep
 
 FEATURES = 1 << 16
+# Dimensions of a latent space, and the most passages it serves: with more, it would lose some.
 RANK = 256
 BLOCK_WORDS = 8
 PASSAGE_WORDS = 64
-MIN_COSINE = 0.4
+# Share of a passage's squared weight that a window must hold; a whole copy holds all of it.
+MIN_SHARE = 0.25
 MIN_OVERLAP = 0.8
 MIN_OVERLAP_WITH_ANSWER = 0.6
 # Passages searched for in one pass over the documents; a larger benchmark takes more passes.
 PASSAGES_PER_PASS = 4096
+# Words of the longest window.
+_GAP = (-(-PASSAGE_WORDS // BLOCK_WORDS) + 1) * BLOCK_WORDS
 _CHUNK_WORDS = 1 << 14
 _CHUNK_BYTES = 1 << 20
 
@@ -214,7 +219,7 @@ def groups_of(vectors: np.ndarray, turns: int = 10) -> np.ndarray:
 
 
 class _Index:
-    """Passages in latent space, and the search for them in the words of a document."""
+    """Passages of one latent space, and the search for them in the words of documents."""
 
     def __init__(self, passages: list[Passage], idf: np.ndarray, features: np.ndarray, vectors: np.ndarray):
         passages = sorted(passages, key=lambda p: len(p.words))
@@ -222,100 +227,104 @@ class _Index:
         self.items, self.idf = [p.item for p in passages], np.append(idf, 0).astype(np.float32)
         self.row = np.full(FEATURES + 1, -1)
         self.row[features] = np.arange(len(features))
-        self.vectors = vectors * self.idf[features][:, None]
+        vectors = vectors * self.idf[features][:, None]
         hashed = [hashes_of(b" ".join(p.words)) for p in passages]
         self.texts = [Sequence(h.tolist()) for h in hashed]
         self.answers = [Sequence(hashes_of(b" ".join(p.answer)).tolist()) for p in passages]
-        latent = np.stack([self.vectors[self.row[features_of(h)]].sum(0) for h in hashed])
-        self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]).T.copy()
-        # For each word, the most it can add to the likeness with any passage of a group.
-        group = groups_of(self.latent.T)
-        scores = np.maximum(self.vectors @ self.latent, 0)
+        # Every word counts once in a passage's vector, but as often as it stands there in its weight.
+        latent = np.stack([vectors[self.row[np.unique(features_of(h))]].sum(0) for h in hashed])
+        self.length = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+        self.weight = np.array([np.sum(self.idf[features_of(h)] ** 2) for h in hashed])
+        # The latent space is linear: a window's share of a passage is the sum of its words'.
+        self.shares = vectors @ (latent / self.weight[:, None]).T
+        # For each word, the most it can add to the share of any passage of a group.
+        group = groups_of(latent / self.length[:, None])
         self.most = np.zeros((len(features) + 1, int(group.max()) + 1), np.float32)  # the last row is for other words
         for g in np.unique(group):
-            self.most[:-1, g] = scores[:, group == g].max(1)
+            self.most[:-1, g] = np.maximum(self.shares[:, group == g].max(1), 0)
         # Passages of one width, in blocks, stand together.
         blocks = np.array([-(-len(p.words) // BLOCK_WORDS) + 1 for p in passages])
         widths, first = np.unique(blocks, return_index=True)
         self.widths = list(zip(widths.tolist(), first.tolist(), [*first[1:].tolist(), len(passages)]))
-        self.gap = int(widths[-1]) * BLOCK_WORDS
 
     def candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """(passage, first word, end, cosine) of all windows near a passage."""
+        """(passage, first word, end, cosine) of all windows that hold enough of a passage."""
         starts = np.arange(0, len(numbers), BLOCK_WORDS)
         norm = np.append(0, np.cumsum(np.add.reduceat(self.idf[numbers] ** 2, starts), dtype=np.float64))
         row = self.row[numbers]
-        for lo, hi in self._within_reach(row, starts, norm):
-            # The latent space is linear: a window's likeness to a passage is the sum of its blocks'.
+        for lo, hi in self._within_reach(row, starts):
             part = row[lo * BLOCK_WORDS: hi * BLOCK_WORDS]
             known = np.flatnonzero(part >= 0)
             blocks, first = np.unique(known // BLOCK_WORDS, return_index=True)
-            near = np.zeros((hi - lo + 1, self.latent.shape[1]), np.float32)
-            near[blocks + 1] = np.add.reduceat(self.vectors[part[known]], first, axis=0) @ self.latent
-            np.cumsum(near, axis=0, out=near)
+            held = np.zeros((hi - lo + 1, len(self.items)), np.float32)
+            held[blocks + 1] = np.add.reduceat(self.shares[part[known]], first, axis=0)
+            np.cumsum(held, axis=0, out=held)
             for width, a, b in self.widths:
                 if width > hi - lo:
                     continue
-                size = np.sqrt(np.maximum(norm[lo + width: hi + 1] - norm[lo: hi + 1 - width], 1e-9)).astype(np.float32)
-                dots = near[width:, a:b] - near[:-width, a:b]
-                for i, j in zip(*map(np.ndarray.tolist, np.nonzero(dots >= MIN_COSINE * size[:, None]))):
-                    yield a + j, (lo + i) * BLOCK_WORDS, (lo + i + width) * BLOCK_WORDS, float(dots[i, j] / size[i])
+                share = held[width:, a:b] - held[:-width, a:b]
+                for i, j in zip(*map(np.ndarray.tolist, np.nonzero(share >= MIN_SHARE))):
+                    size = max(norm[lo + i + width] - norm[lo + i], 1e-9) ** 0.5
+                    yield (a + j, (lo + i) * BLOCK_WORDS, (lo + i + width) * BLOCK_WORDS,
+                           min(1.0, float(share[i, j] * self.weight[a + j] / self.length[a + j] / size)))
 
-    def _within_reach(self, row: np.ndarray, starts: np.ndarray, norm: np.ndarray) -> list[list[int]]:
-        """Runs (first block, end) of windows that could be near a passage.
+    def _within_reach(self, row: np.ndarray, starts: np.ndarray) -> list[list[int]]:
+        """Runs (first block, end) of windows that could hold enough of a passage.
 
-        Adding up the most that each word can give bounds a window's likeness from above, so no
-        window near a passage is lost.
+        Adding up the most that each word can give bounds a window's share from above, so no
+        window that holds enough is lost.
         """
         most = np.zeros((self.most.shape[1], len(starts) + 1))
         np.cumsum(np.add.reduceat(self.most[row], starts, axis=0).T, axis=1, out=most[:, 1:])
         change = np.zeros(len(starts) + 1, np.int64)
         for width, _, _ in self.widths:
-            size = np.sqrt(np.maximum(norm[width:] - norm[:-width], 1e-9))
-            reached = (most[:, width:] - most[:, :-width]).max(0) >= (MIN_COSINE - 1e-3) * size
+            reached = (most[:, width:] - most[:, :-width]).max(0) >= MIN_SHARE - 1e-3
             change[: len(reached)] += reached
             change[width:] -= reached
         inside = np.append(0, np.cumsum(change) > 0)
         return np.flatnonzero(np.diff(inside)).reshape(-1, 2).tolist()
 
-    def leaks(self, texts: Iterable[str | None]) -> dict[int, dict[int, tuple]]:
-        """Text number: passage: (overlap, cosine, answer found, first word) of its best window.
 
-        Short texts are searched together and long ones in chunks, which overlap by the longest
-        window, so no passage is cut.
-        """
-        found: dict[int, dict[int, tuple]] = {}
-        held, size = [], 0
-        for at, text in enumerate(texts):
-            words = hashes_of(text)
-            for base in range(0, len(words), _CHUNK_WORDS):
-                held.append((at, base, words[base: base + _CHUNK_WORDS + self.gap]))
-                size += len(held[-1][2])
-                if size >= _CHUNK_WORDS:
-                    self._search(held, found)
-                    held, size = [], 0
-        if held:
-            self._search(held, found)
-        return found
-
-    def _search(self, held: list[tuple[int, int, np.ndarray]], found: dict[int, dict[int, tuple]]) -> None:
-        # Every part starts a block, and no window reaches over the gap behind it.
-        starts = np.cumsum([0, *[-(-len(words) // BLOCK_WORDS) * BLOCK_WORDS + self.gap for _, _, words in held]]).tolist()
-        numbers = np.full(starts[-1], FEATURES)
-        for start, (_, _, words) in zip(starts, held):
-            numbers[start: start + len(words)] = features_of(words)
-        for k, a, b, cosine in self.candidates(numbers):
+def leaks_of(texts: Iterable[str | None], spaces: list[_Index]) -> dict[int, dict[object, tuple]]:
+    """Text number: item: (overlap, cosine, answer found, first word) of its best window.
+
+    Short texts are searched together and long ones in chunks, which overlap by the longest
+    window, so no passage is cut.
+    """
+    found: dict[int, dict[object, tuple]] = {}
+    held, size = [], 0
+    for at, text in enumerate(texts):
+        words = hashes_of(text)
+        for base in range(0, len(words), _CHUNK_WORDS):
+            held.append((at, base, words[base: base + _CHUNK_WORDS + _GAP]))
+            size += len(held[-1][2])
+            if size >= _CHUNK_WORDS:
+                _search(held, spaces, found)
+                held, size = [], 0
+    if held:
+        _search(held, spaces, found)
+    return found
+
+
+def _search(held: list[tuple[int, int, np.ndarray]], spaces: list[_Index], found: dict[int, dict[object, tuple]]) -> None:
+    # Every part starts a block, and no window reaches over the gap behind it.
+    starts = np.cumsum([0, *[-(-len(words) // BLOCK_WORDS) * BLOCK_WORDS + _GAP for _, _, words in held]]).tolist()
+    numbers = np.full(starts[-1], FEATURES)
+    for start, (_, _, words) in zip(starts, held):
+        numbers[start: start + len(words)] = features_of(words)
+    for space in spaces:
+        for k, a, b, cosine in space.candidates(numbers):
             part = bisect_left(starts, b) - 1
             at, base, words = held[part]
             first = max(a - starts[part], 0)
-            passage, window = self.texts[k], words[first: b - starts[part]].tolist()
+            passage, window = space.texts[k], words[first: b - starts[part]].tolist()
             overlap = passage.common(window, MIN_OVERLAP_WITH_ANSWER * passage.size) / passage.size
             if overlap < MIN_OVERLAP_WITH_ANSWER:
                 continue
-            answer = self.answers[k].common(window) >= MIN_OVERLAP * self.answers[k].size
+            answer = space.answers[k].common(window) >= MIN_OVERLAP * space.answers[k].size
             if overlap >= MIN_OVERLAP or answer:
-                mine = found.setdefault(at, {})
-                mine[k] = max(mine.get(k, (0.0,)), (overlap, cosine, answer, base + first))
+                mine, item = found.setdefault(at, {}), space.items[k]
+                mine[item] = max(mine.get(item, (0.0,)), (overlap, cosine, answer, base + first))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -326,8 +335,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     nothing, nor do null or wordless items; an empty table gives no rows.  Other columns are
     not read.
     """
-    rows, held = document_frequencies(docs, text_col)
-    idf = np.log((rows + 1) / (held + 1)) + 0.01
     kind, item_kind = (d.schema[c].dataType.simpleString() for d, c in ((docs, id_col), (benchmark, item_col)))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -341,38 +348,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     queries = keep(benchmark.where(F.col(item_col).isNotNull())
                    .select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"), answer.alias("answer"))
                    .mapInPandas(cut, f"item {item_kind}, words binary, answer binary"), "passages")
+    rows, held = document_frequencies(docs, text_col)
+    idf = np.log((rows + 1) / (held + 1)) + 0.01
     passes = max(1, -(-queries.count() // PASSAGES_PER_PASS))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = (f"`{id_col}` {kind}, `{item_col}` {item_kind}, overlap double, cosine double, "
               "has_answer boolean, first_word long")
     out = docs.sparkSession.createDataFrame([], schema)
     for k in range(passes):
-        part = queries.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == k)
-        features, vectors = latent_space(part, idf)
-        if not len(features):
-            continue
-        passages = [Passage(r.item, bytes(r.words).split(), bytes(r.answer).split()) for r in part.collect()]
-        out = out.union(source.mapInArrow(_searcher(passages, idf, features, vectors, out), schema))
+        part = queries.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == k).collect()
+        spaces = []
+        for at in range(0, len(part), RANK):
+            some = part[at: at + RANK]
+            features, vectors = latent_space(docs.sparkSession.createDataFrame(some, queries.schema), idf)
+            spaces.append(([Passage(r.item, bytes(r.words).split(), bytes(r.answer).split()) for r in some], idf,
+                           features, vectors))
+        if spaces:
+            out = out.union(source.mapInArrow(_searcher(spaces, out), schema))
     return out
 
 
-def _searcher(passages: list[Passage], idf: np.ndarray, features: np.ndarray, vectors: np.ndarray, out: DataFrame):
+def _searcher(spaces: list[tuple], out: DataFrame):
     names = out.columns
     from pyspark.sql.pandas.types import to_arrow_type
     item_type = to_arrow_type(out.schema[1].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _Index(passages, idf, features, vectors)
+        indexes = [_Index(*space) for space in spaces]
         for batch in batches:
             rows, items, best = [], [], []
-            for row, leaks in index.leaks(t.as_py() for t in batch.column(1)).items():
-                mine: dict[object, tuple] = {}
-                for k, found in leaks.items():
-                    item = index.items[k]
-                    mine[item] = max(mine.get(item, (0.0,)), found)
-                rows += [row] * len(mine)
-                items += mine.keys()
-                best += mine.values()
+            for row, leaks in leaks_of((t.as_py() for t in batch.column(1)), indexes).items():
+                rows += [row] * len(leaks)
+                items += leaks.keys()
+                best += leaks.values()
             kinds = (pa.float64(), pa.float64(), pa.bool_(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(items, item_type),

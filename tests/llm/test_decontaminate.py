@@ -75,3 +75,14 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert len(out) == len(want) + 2
     assert decontaminate.find_leaks(docs.limit(0), bench).count() == 0
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_every_passage_of_a_large_benchmark_is_found(spark):
+    rng = random.Random(11)
+    word = lambda: f"word{rng.randrange(5000)}"
+    items = [[word() for _ in range(rng.randrange(25, 60))] for _ in range(1100)]
+    rows = [(i, " ".join([word() for _ in range(50)] + item + [word() for _ in range(50)])) for i, item in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert found == {(i, i) for i in range(1100)}
