@@ -3,7 +3,8 @@
 Passages of the benchmark are TF-IDF vectors over hashed words.  A distributed randomised
 singular value decomposition gives the latent space of every few hundred of them, which holds
 them all without loss.  Word windows of every document are projected into it, and windows that
-hold enough of a passage's own weight are candidates, whatever other words they have.  A
+hold enough of a passage's own weight are candidates, whatever other words they have.  Words are
+weighted by how many passages hold them, so copies in the documents don't change the weights.  A
 candidate is a leak if the longest common subsequence covers nearly the whole passage, or a good
 part of it together with its answer.
 """
@@ -333,7 +334,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     One row per document row and item, for its best passage.  Null and empty texts leak
     nothing, nor do null or wordless items; an empty table gives no rows.  Other columns are
-    not read.
+    not read.  The cosine is taken over the words that the benchmark holds.
     """
     kind, item_kind = (d.schema[c].dataType.simpleString() for d, c in ((docs, id_col), (benchmark, item_col)))
 
@@ -348,9 +349,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     queries = keep(benchmark.where(F.col(item_col).isNotNull())
                    .select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"), answer.alias("answer"))
                    .mapInPandas(cut, f"item {item_kind}, words binary, answer binary"), "passages")
-    rows, held = document_frequencies(docs, text_col)
-    idf = np.log((rows + 1) / (held + 1)) + 0.01
-    passes = max(1, -(-queries.count() // PASSAGES_PER_PASS))
+    rows, held = document_frequencies(queries, "words")
+    idf = np.where(held > 0, np.log((rows + 1) / (held + 1)) + 0.01, 0)
+    passes = -(-rows // PASSAGES_PER_PASS)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = (f"`{id_col}` {kind}, `{item_col}` {item_kind}, overlap double, cosine double, "
               "has_answer boolean, first_word long")

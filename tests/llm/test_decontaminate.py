@@ -86,3 +86,19 @@ def test_every_passage_of_a_large_benchmark_is_found(spark):
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()}
     assert found == {(i, i) for i in range(1100)}
+
+
+def test_a_passage_that_a_third_of_the_documents_hold_is_found(spark):
+    rng = random.Random(12)
+    items = [[f"item{i}word{j}" for j in range(20)] for i in range(5)]
+    rows, want = [], set()
+    for i in range(300):
+        words = [f"rare{rng.randrange(10 ** 6)}" for _ in range(60)]
+        if i % 3 == 0:
+            at = rng.randrange(60)
+            words[at:at] = [f"other{i}" if i % 2 and j % 9 == 4 else w for j, w in enumerate(items[0])]
+            want.add((i, 0))
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()} == want
