@@ -5,7 +5,9 @@ in it with the smallest hash, so that equal strings meet under one anchor.  Anch
 once cannot repeat and go first.  For the rest, the stretches of text around them are sorted in
 shards; the shards' Burrows-Wheeler transforms are merged by refining how they interleave, two
 bytes a turn, which also tells where the common prefix of neighbours ends.  After LENGTH / 2
-turns, neighbours that are still together are the repeated strings.
+turns, neighbours that are still together are the repeated strings.  Anchors with more text than a
+shard, such as a line that many documents hold in different surroundings, are not merged in one
+task: their strings are grouped one by one.
 """
 
 from __future__ import annotations
@@ -169,7 +171,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(id, a, b): byte ranges that strings starting earlier cover; they may overlap.
 
     Equal stretches are brought together first, so a passage that a large part of the corpus
-    shares is one row before its anchor's group meets in a task.
+    shares is one row before its anchor's group meets in a task.  Groups that are still larger
+    than a shard never meet in one.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
         F.octet_length("text") >= LENGTH)
@@ -195,9 +198,23 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = keep(stretches.groupBy("anchor", "lead", "text").agg(F.min(place).alias("first")), "first-stretches")
     copies = (stretches.join(firsts, ["anchor", "lead", "text"]).where(place != F.col("first"))
               .select("id", F.col("start").alias("a"), (F.col("start") + F.octet_length("text")).alias("b")))
-    merged = (firsts.select("anchor", "text", "first.id", "first.start").repartition("anchor")
-              .sortWithinPartitions("anchor").mapInArrow(_merge_partition, "id long, a long, b long"))
-    return copies.union(merged)
+    large = F.broadcast(firsts.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("n"))
+                        .where(F.col("n") > SHARD_BYTES).select("anchor"))
+    merged = (firsts.join(large, "anchor", "left_anti").select("anchor", "text", "first.id", "first.start")
+              .repartition("anchor").sortWithinPartitions("anchor")
+              .mapInArrow(_merge_partition, "id long, a long, b long"))
+    return copies.union(merged).union(_later_strings(firsts.join(large, "anchor", "left_semi")))
+
+
+def _later_strings(stretches: DataFrame) -> DataFrame:
+    """(id, a, b) of each string of the stretches that an earlier one equals."""
+    strings = stretches.select("first", F.posexplode(F.expr(
+        f"transform(sequence(1, octet_length(text) - {LENGTH - 1}), i -> substring(text, i, {LENGTH}))"))).select(
+        F.struct(F.col("first.id").alias("id"), (F.col("first.start") + F.col("pos")).alias("a")).alias("place"),
+        F.col("col").alias("string"))
+    repeated = strings.groupBy("string").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(repeated, "string").where("place <> first").select(
+        "place.id", "place.a", (F.col("place.a") + LENGTH).alias("b"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -53,3 +53,28 @@ def test_long_texts_are_read_in_chunks(monkeypatch):
 
     assert len(strings(whole)) == len(strings(parts)) == 5901
     assert len(strings(whole) & strings(parts)) > 5800  # the order of hashes is cut at other bits
+
+
+def test_a_short_line_in_many_surroundings_is_spread_over_tasks(spark, monkeypatch):
+    limit = 4000
+    merge = suffix_dedup._merge_partition
+
+    def watched(batches):
+        held = list(batches)
+        sizes = {}
+        for batch in held:
+            for anchor, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sizes[anchor] = sizes.get(anchor, 0) + len(text)
+        assert max(sizes.values(), default=0) <= limit
+        yield from merge(iter(held))
+
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", limit)
+    monkeypatch.setattr(suffix_dedup, "_merge_partition", watched)
+    rng = random.Random(15)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line = letters(80)
+    documents = {i: letters(150) + line + letters(150) for i in range(150)}
+    documents |= {200 + i: letters(50) + documents[i][100:280] for i in range(0, 150, 10)}
+    docs = spark.createDataFrame(list(documents.items()), "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert got == plain(documents)
