@@ -20,7 +20,8 @@ WINDOW_LINES = 3
 SURGE = 80
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup "
                     "time tt u var wbr del ins img".split())
@@ -34,11 +35,21 @@ _NAMED = re.compile(
 
 
 def lines_of(html: str) -> list[tuple[str, int]]:
-    """The page's blocks outside asides: (text, characters that are not in links)."""
+    """The page's blocks outside asides: (text, characters that are not in links).
+
+    Class names and ids also stand on wrappers of the whole page, so an element named like an
+    aside stays if it holds an article or main element, or the page's fullest window.  Beside an
+    article, it must also hold a surge's characters and more than all articles, since a notice
+    can be fuller than a short article.
+    """
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     plain: list[str] = []
-    skipped, depth, in_link, at, resume = "", 0, False, 0, 0
+    skipped, depth, in_link, at = "", 0, False, 0
+    inside, articles = 0, 0  # open article and main elements, characters in them
+    # Elements named like asides: tag name, depth, first line, end, whether it stays, whether it stands in a link.
+    named: list[list] = []
+    opened: list[list] = []
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -70,20 +81,56 @@ def lines_of(html: str) -> list[tuple[str, int]]:
             in_link = not closing
         if name in _INLINE:
             continue
+        before = len(lines)
         flush()
-        if not closing and name not in _VOID and name not in ("html", "body", "main", "article") and (
-                name in _ASIDE or _NAMED.search(tag[4])) and re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at):
-            skipped, depth = name, 1
+        if inside:
+            articles += sum(size for _, size in lines[before:])
+        if name in ("main", "article"):
+            inside = max(inside + (-1 if closing else 1), 0)
+        for element in opened:
+            if element[0] == name:
+                element[1] += -1 if closing else 1
+            element[4] |= name in ("main", "article")
+        while opened and not all(e[1] for e in opened):
+            element = opened.pop()
+            element[3], in_link = len(lines), element[5]
+        if closing or name in _VOID or name in ("html", "body", "main", "article"):
+            continue
+        aside = name in _ASIDE
+        if (aside or _NAMED.search(tag[4])) and re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at):
+            if aside:
+                skipped, depth = name, 1
+            else:
+                opened.append([name, 1, len(lines), None, False, in_link])
+                named.append(opened[-1])
     add(html[at:])
     flush()
-    return lines
+    if not named:
+        return lines
+    sums = _window_sums(lines)
+    fullest = sums.index(max(sums))
+    peak = max(range(fullest, min(fullest + WINDOW_LINES, len(lines))), key=lambda i: lines[i][1])
+    least = max(SURGE, articles + 1) if articles else 0
+    gone: set[int] = set()
+    for _, _, first, end, stays, _ in named:
+        own = range(first, end or len(lines))
+        if not stays and not (peak in own and sum(lines[i][1] for i in own) >= least):
+            gone.update(own)
+    kept: list[tuple[str, int]] = []
+    for i, line in enumerate(lines):
+        if i not in gone and (line[0] or not kept or kept[-1][0]):
+            kept.append(line)
+    return kept
+
+
+def _window_sums(lines: list[tuple[str, int]]) -> list[int]:
+    return [sum(size for _, size in lines[i: i + WINDOW_LINES]) for i in range(len(lines))]
 
 
 def main_text(html: str | None) -> str:
     """The text between surges and dives, its blocks joined by one space; empty if there is none."""
     lines = lines_of(html or "")
-    sizes = [size for _, size in lines]
-    sums = [sum(sizes[i: i + WINDOW_LINES]) for i in range(len(sizes))]
+    sums = _window_sums(lines)
     surge = min(SURGE, max(sums, default=0))
     if not surge:
         return ""

@@ -18,6 +18,20 @@ def test_article_is_kept_and_the_rest_goes():
     assert main_text(PAGE) == " ".join(["The old mill", *ARTICLE]).replace("&amp;", "&")
 
 
+def test_wrappers_named_like_asides_keep_their_article():
+    want = main_text(PAGE)
+    for name in ("layout has-sidebar", "elementor-widget"):
+        page = PAGE.replace("<nav>", f'<div class="{name}"><nav>').replace("</footer>", "</footer></div>")
+        assert main_text(page) == want
+        assert main_text(page.replace("article>", "section>")) == want
+
+
+def test_self_closing_drawings_are_empty():
+    for drawing in ('<svg/>', '<svg class="a>b" width="1" />', '<svg width="1"><path d="M0"/></svg>'):
+        page = PAGE.replace("<article>", f"<article>{drawing}")
+        assert main_text(page) == main_text(page + "<svg></svg>") == main_text(PAGE)
+
+
 def test_empty_null_and_very_long_pages(spark):
     long_text = "word " * 200_000
     rows = [(1, None, "a"), (2, "", "b"), (3, "<nav>Home</nav>", "c"), (4, f"<p>{long_text}</p>", "d"), (5, PAGE, "e"),
