@@ -26,8 +26,9 @@ KINDS = ("assign", "access", "hex", "entropy")
 # Candidate strings: whole runs of these characters that hold both letters and digits.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
-# Character classes, in the order they are tried, with the entropy in bits a window must reach.
-CLASSES = ((r"^[0-9A-Fa-f]+$", 3.2), (r"^[0-9A-Z]+$", 3.7), (r"^[0-9a-z]+$", 3.8), (r"", 3.9))
+# Character classes, in the order they are tried, with the entropy in bits a window must reach:
+# 99 of 100 random strings of ``WINDOW`` characters of the class do.
+CLASSES = ((r"^[0-9A-Fa-f]+$", 2.88), (r"^[0-9A-Z]+$", 3.38), (r"^[0-9a-z]+$", 3.4), (r"", 3.64))
 # Strings that look random but are public: UUIDs, dates and ids joined by hyphens, paths of
 # words, and placeholders.
 ALLOWED = (

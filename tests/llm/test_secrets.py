@@ -59,6 +59,25 @@ def test_window_entropy(spark):
         assert abs(r.e - plain(r.v)) < 1e-9
 
 
+def test_short_random_tokens_are_found_beside_clean_strings(spark):
+    rng = random.Random(5)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    rows = []
+    for kind, letters in (("lower", lower), ("upper", upper), ("mixed", lower + upper), ("hex", "ABCDEF")):
+        for _ in range(300):  # made-up tokens, with a digit inside so that none looks like a numbered word
+            token = "".join(rng.choices(letters + digits, k=20))
+            token = token[:9] + rng.choice(digits) + "A1"[kind == "lower"] + token[11:]
+            rows.append((kind, f"key {token} end"))
+    clean = ["internationalisationskommission2", "src/main/resources/templates/page2", "2024-01-15/2024-02-20",
+             "123e4567-e89b-12d3-a456-426614174000", "customer_order_history_2023_backup", "Donaudampfschifffahrt1900"]
+    rows += [("clean", f"see {c} there") for c in clean]
+    df = spark.createDataFrame(rows, "kind string, text string")
+    found = df.groupBy("kind").agg(F.avg((F.size(secrets.secret_spans(F.col("text"))) > 0).cast("int")).alias("n"))
+    share = {r.kind: r.n for r in found.collect()}
+    assert share.pop("clean") == 0
+    assert min(share.values()) >= 0.96, share
+
+
 def test_masking(spark):
     rows = ["a token=abcdefgh12 b", "no secret", None, "", "token=" + "a1" * 20 + " é AKIA" + "B" * 16]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string")
