@@ -97,21 +97,43 @@ def top_per_group(df: DataFrame, keys: Sequence[str], value: str,
     return joined.where(keep).drop("__max", "__nulls")
 
 
+def running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str = "running_sum",
+                partition_by: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Each row's sum of ``value`` over the rows of its group up to and including it.
+
+    Rows equal in ``order`` follow each other arbitrarily.  Rows are range-partitioned on
+    (group, order) and added up inside each partition; the totals of a group's earlier
+    partitions are carried in, so no task holds a whole group or a whole table.  ``df`` is
+    read twice; pin it if it is costly.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(k).asc_nulls_first() for k in partition_by]
+    ranged = stable(df.withColumn("__tie", F.monotonically_increasing_id())
+                    .repartitionByRange(n, *keys, *order, F.col("__tie"))
+                    .withColumn("__pid", F.spark_partition_id()))
+    up_to = (Window.partitionBy("__pid", *partition_by).orderBy(*order, "__tie")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # One row per (partition, group).
+    carry = Window.partitionBy(*partition_by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("__pid", *partition_by).agg(F.sum(value).alias("__sum"))
+               .select("__pid", *partition_by, F.sum("__sum").over(carry).alias("__carried")))
+    local = F.sum(value).over(up_to)
+    # A sum stays null until the group's first value.
+    total = F.coalesce(F.col("__carried") + F.col("__local"), "__carried", "__local")
+    return (attach_small(ranged.withColumn("__local", local), carried, ["__pid", *partition_by])
+            .withColumn(out, total).drop("__tie", "__pid", "__local", "__carried"))
+
+
 def running_total(df: DataFrame, order_col: str, value_col: str, out: str = "running_total",
                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Cumulative sum in the SQL default frame (rows with an equal order value share a total).
 
-    Values are first summed per (partition, order value); the window runs over those
-    distinct values only and the totals are joined back, so every input row keeps its
-    place.  ``order_col`` must be non-NULL.
+    Values are first summed per (partition, order value); ``running_sum`` adds those up and the
+    totals are joined back, so every input row keeps its place.  ``order_col`` must be non-NULL.
     """
     keys = [*partition_by, order_col]
-    per_value = df.groupBy(*keys).agg(F.sum(value_col).alias("__v"))
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if partition_by:
-        w = (Window.partitionBy(*partition_by).orderBy(order_col)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = per_value.select(*keys, F.sum("__v").over(w).alias(out))
+    per_value = stable(df.groupBy(*keys).agg(F.sum(value_col).alias("__v")))
+    totals = running_sum(per_value, [F.col(order_col)], "__v", out, partition_by).select(*keys, out)
     return attach_small(df, totals, keys, null_safe=bool(partition_by))
 
 
