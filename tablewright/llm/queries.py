@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import (decontaminate, html_text, licences, packing, pii, quality, secrets, simhash,
-                             suffix_dedup, toxicity)
+from tablewright.llm import (alignment, decontaminate, html_text, licences, mixing, packing, pii, quality, secrets,
+                             simhash, suffix_dedup, toxicity)
 from tablewright.llm.tables import read
 
 
@@ -81,3 +81,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *counts, F.sha2(as_text("base").cast("binary"), 256).alias("base_sha256"),
                         as_text("spans").alias("spans"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words a mix of all sources takes of it; good documents are drawn first.
+
+    Documents labelled good weigh four times as much as those labelled bad; the others lie between.
+    """
+    weights = read(spark, folder, "labels").select("doc_id", F.when(F.col("quality") == 1, 2.0).when(
+        F.col("quality") == 0, 0.5).otherwise(1.0).alias("weight"))
+    return mixing.mix_sources(read(spark, folder, "documents"), weights)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with how the tokens of two public tokenizers lie over each other."""
+    return alignment.align_tokens(read(spark, folder, "documents"))
