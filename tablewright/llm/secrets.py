@@ -33,8 +33,8 @@ CLASSES = ((r"^[0-9A-Fa-f]+$", 2.88), (r"^[0-9A-Z]+$", 3.38), (r"^[0-9a-z]+$", 3
 # words, and placeholders.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$",
-    r"^[0-9]+([_/=-]+[0-9]+)*$",
-    r"^[_/=-]*[A-Za-z]*[0-9]{0,4}([_/=-]+[A-Za-z]*[0-9]{0,4})*$",
+    r"^[0-9]++(?:[_/=-]++[0-9]++)*+$",
+    r"^[_/=-]*+[A-Za-z]*+[0-9]{0,4}+(?:[_/=-]++[A-Za-z]*+[0-9]{0,4}+)*+$",
     r"(?i)example|placeholder|changeme",
 )
 

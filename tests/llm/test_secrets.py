@@ -83,3 +83,11 @@ def test_masking(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string")
     got = [r.m for r in df.select("i", secrets.mask_secrets(F.col("t")).alias("m")).orderBy("i").collect()]
     assert got == ["a [secret] b", "no secret", None, "", "[secret] é [secret]"]
+
+
+def test_long_joined_strings_are_judged_whole(spark):
+    """Made-up strings of a million characters; backtracking over them would exhaust the stack."""
+    texts = ["a-b1-" * 200_000, "12_34-" * 200_000, "x9" * 300_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert find_secrets(docs).count() == 3
+    assert {r.doc_id: len(r.secrets) for r in find_secrets(docs).collect()}[0] == 0
