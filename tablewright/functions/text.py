@@ -26,6 +26,11 @@ def ci_ai(c) -> Column:
     return F.collate(_col(c), CI_AI)
 
 
+def starts_with_ci_ai(c, prefix: str) -> Column:
+    """Whether a text starts with ``prefix``, ignoring letter case and accents."""
+    return ci_ai(c).startswith(ci_ai(F.lit(prefix)))
+
+
 def str_trim(c) -> Column:
     """Strip spaces (only U+0020) from both ends; tabs and other white space stay."""
     return F.trim(_col(c))

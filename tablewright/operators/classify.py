@@ -58,6 +58,13 @@ def pca_project(df: DataFrame, features: str, k: int, train: Column, prefix: str
     return out.select(*df.columns, *[F.col("__pcs")[i].alias(f"{prefix}{i + 1}") for i in range(k)])
 
 
+def fold_of(key, folds: int = 5) -> Column:
+    """The cross-validation fold of a row, from hex digits 9 to 16 of md5(decimal text of key)."""
+    c = F.col(key) if isinstance(key, str) else key
+    h = F.conv(F.substring(F.md5(c.cast("string")), 9, 8), 16, 10).cast("bigint")
+    return (h % folds).cast("int")
+
+
 def _local_knn(k: int, sub_rows: int = 256):
     """Scorer for one (training block, test block) pair.
 
@@ -100,14 +107,14 @@ def _local_knn(k: int, sub_rows: int = 256):
     return run
 
 
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int | None = None,
-                 max_block_rows: int = 8192) -> DataFrame:
-    """Exact k-nearest-neighbour majority vote (Euclidean; ties by smaller training id).
+def nearest_neighbours(train: DataFrame, test: DataFrame, k: int, block_rows: int | None = None,
+                       max_block_rows: int = 8192) -> DataFrame:
+    """(test_id, place, label) of each test row's k nearest training rows, exactly.
 
-    ``train`` and ``test`` have columns id (bigint), vec (array<double>), label (int).
-    Returns test_id, prediction (1 when more than half of the k labels are 1).  Blocks
-    hold at most ``max_block_rows`` rows; by default training blocks are sized so that
-    there are at least as many block pairs as the session's default parallelism.
+    Distances are Euclidean; ties go to the smaller training id.  ``train`` and ``test`` have
+    columns id (bigint), vec (array<double>), label (int).  Blocks hold at most
+    ``max_block_rows`` rows; by default training blocks are sized so that there are at least
+    as many block pairs as the session's default parallelism.
     """
     n_train = train.count()
     n_test = test.count()
@@ -127,12 +134,25 @@ def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int
              .cogroup(te.select("tb", "qb", "id", "vec").groupBy("tb", "qb"))
              .applyInPandas(_local_knn(k), schema))
     w = Window.partitionBy("test_id").orderBy("dist2", "train_id")
-    best = cands.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k)
-    votes = best.groupBy("test_id").agg(F.sum("label").alias("__ones"), F.count(F.lit(1)).alias("__n"))
+    return (cands.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
+            .select("test_id", "place", "label"))
+
+
+def majority_vote(neighbours: DataFrame, k: int) -> DataFrame:
+    """(test_id, prediction): 1 when more than half of the k nearest labels are 1."""
+    votes = neighbours.where(F.col("place") <= k).groupBy("test_id").agg(
+        F.sum("label").alias("__ones"), F.count(F.lit(1)).alias("__n"))
     return votes.select("test_id", F.when(F.col("__ones") * 2 > F.col("__n"), 1).otherwise(0)
                         .cast("int").alias("prediction"))
 
 
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int | None = None,
+                 max_block_rows: int = 8192) -> DataFrame:
+    """(test_id, prediction) by the majority of the k nearest training rows; see
+    ``nearest_neighbours``."""
+    return majority_vote(nearest_neighbours(train, test, k, block_rows, max_block_rows), k)
+
+
 def positive_probability(col: str = "probability") -> Column:
     """The class-1 probability from a classifier's probability vector."""
     return vector_to_array(F.col(col))[1]

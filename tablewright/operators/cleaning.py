@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.dates import parse_mdy
-from tablewright.functions.text import ci_ai, str_trim, str_trim_trailing
+from tablewright.functions.text import ci_ai, starts_with_ci_ai, str_trim, str_trim_trailing
 from tablewright.operators.mutation import delete_where, update_from_peers
 
 
@@ -89,9 +89,9 @@ def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def canonicalize_prefix(df: DataFrame, column: str, prefix: str, label: str) -> DataFrame:
-    """Values starting with ``prefix`` in any letter case become ``label``."""
+    """Values starting with ``prefix``, in any letter case and with any accents, become ``label``."""
     c = F.col(column)
-    return df.withColumn(column, F.when(c.ilike(f"{prefix}%"), F.lit(label)).otherwise(c))
+    return df.withColumn(column, F.when(starts_with_ci_ai(c, prefix), F.lit(label)).otherwise(c))
 
 
 def strip_trailing(df: DataFrame, column: str, char: str, where: Column | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.heart import models as m
+from tablewright.plans.heart import tuning
 from tablewright.session import fresh_run_dir, stable
 from tablewright.sources.tables import Tables
 
@@ -62,6 +63,12 @@ def heart_feature_ranking(spark: SparkSession, base: str) -> DataFrame:
     return m.feature_ranking(spark, m.fit_forest(_scaled(spark, base), SEED))
 
 
+def heart_model_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Settings of the three classifiers compared by five-fold cross-validation on the training
+    patients."""
+    return tuning.tune_classifiers(_scaled(spark, base))
+
+
 def heart_disease_model_run(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """End to end: features, split, three models; writes predictions and metrics; returns
     metrics."""

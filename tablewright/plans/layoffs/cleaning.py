@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_mdy
-from tablewright.functions.text import ci_ai, fold_key
+from tablewright.functions.text import ci_ai, fold_key, starts_with_ci_ai
 from tablewright.operators import cleaning as c
 from tablewright.operators.ranking import dense_ids
 from tablewright.sources import catalog
@@ -22,10 +22,14 @@ RAW_COLUMNS = SCHEMAS["layoffs"].fieldNames()
 MEASURES = ["total_laid_off", "percentage_laid_off"]
 
 
-def clean_country(col: str = "country"):
-    """'United States.' and 'United States..' lose their trailing periods."""
+def clean_country(col: str = "country", exact: bool = True):
+    """'United States.' and 'United States..' lose their trailing periods.
+
+    Without ``exact``, so do spellings that differ in letter case or accents.
+    """
     cc = F.col(col)
-    return F.when(cc.startswith("United States"), F.rtrim(cc, F.lit("."))).otherwise(cc)
+    named = cc.startswith("United States") if exact else starts_with_ci_ai(cc, "United States")
+    return F.when(named, F.rtrim(cc, F.lit("."))).otherwise(cc)
 
 
 def clean_layoffs(raw: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def clean_layoffs(raw: DataFrame) -> DataFrame:
     staged = stable(raw.transform(c.remove_duplicates)
                     .transform(lambda d: c.trim_columns(d, ["company"]))
                     .transform(lambda d: c.canonicalize_prefix(d, "industry", "crypto", "Crypto"))
-                    .withColumn("country", clean_country())
+                    .withColumn("country", clean_country(exact=False))
                     .transform(lambda d: c.parse_date_column(d, "date")))
     return (staged.transform(lambda d: c.backfill_from_peers(d, "company", "industry"))
             .transform(lambda d: c.drop_all_null(d, MEASURES))
@@ -131,16 +135,18 @@ def layoff_company_variants(raw: DataFrame) -> DataFrame:
 def layoff_top_companies_per_year(raw: DataFrame, k: int = 5) -> DataFrame:
     """Per year, the companies with the most people laid off (rank <= k, ties kept).
 
-    The rank filter runs as a window group limit, which keeps only candidate rows per
-    year inside each task before the shuffle.
+    Companies are one if their names are equal without case, accents and outer spaces.  Reports
+    are summed per written name first, so names are folded once for each spelling.  The rank
+    filter runs as a window group limit, which keeps only candidate rows per year inside each
+    task before the shuffle.
     """
-    deduped = c.remove_duplicates(raw)
-    keyed = deduped.select(F.lower(F.trim("company")).alias("company_key"),
-                           parse_mdy("date").alias("d"), "total_laid_off")
-    keyed = keyed.where(F.col("company_key").isNotNull() & (F.col("company_key") != "")
-                        & F.col("d").isNotNull())
-    per_year = keyed.groupBy(F.year("d").alias("year"), "company_key").agg(
-        F.coalesce(F.sum("total_laid_off"), F.lit(0)).cast("bigint").alias("laid_off"))
+    dated = c.remove_duplicates(raw).select(F.trim("company").alias("company"), F.year(parse_mdy("date")).alias("year"),
+                                            "total_laid_off")
+    written = dated.where("company <> '' and year is not null").groupBy("company", "year").agg(
+        F.sum("total_laid_off").alias("laid_off"))
+    per_year = (written.select(fold_key(F.col("company")).alias("company_key"), "year", "laid_off")
+                .where("company_key <> ''").groupBy("year", "company_key")
+                .agg(F.coalesce(F.sum("laid_off"), F.lit(0)).cast("bigint").alias("laid_off")))
     w = Window.partitionBy("year").orderBy(F.col("laid_off").desc())
     ranked = per_year.withColumn("company_rank", F.rank().over(w))
     return ranked.where(F.col("company_rank") <= k).select("year", "company_key", "laid_off", "company_rank")
@@ -176,7 +182,7 @@ def merge_layoff_batch(spark: SparkSession, clean_path: str, new_raw: DataFrame,
     batch = stable(new_raw.transform(c.remove_duplicates)
                    .transform(lambda d: c.trim_columns(d, ["company"]))
                    .transform(lambda d: c.canonicalize_prefix(d, "industry", "crypto", "Crypto"))
-                   .withColumn("country", clean_country())
+                   .withColumn("country", clean_country(exact=False))
                    .transform(lambda d: c.parse_date_column(d, "date")))
     limit = BROADCAST_MAX_BYTES if broadcast_bytes is None else broadcast_bytes
     small = measured_size(batch)[1] <= limit

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import month_start
+from tablewright.operators.pairs import pair_lift
 from tablewright.operators.ranking import global_rank
 from tablewright.session import stable
 
@@ -148,3 +149,15 @@ def customer_recency(rental: DataFrame, store_customer: DataFrame,
                     F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("rentals"),
                     "last_rental", days.cast("int").alias("days_since_last"),
                     segment.alias("segment")))
+
+
+def films_rented_together(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Pairs of films that customers take home on one visit, with how often chance would pair them.
+
+    A visit is all a customer rents from one store on one day.  Several copies of a film count
+    once; rentals of unknown copies are left out.
+    """
+    visits = rental.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id").select(
+        "customer_id", "store_id", F.to_date("rental_date").alias("day"), "film_id")
+    found = pair_lift(visits, ["customer_id", "store_id", "day"], "film_id")
+    return found.toDF("film_a", "film_b", "visits", "visits_a", "visits_b", "lift")

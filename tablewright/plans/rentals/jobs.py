@@ -309,3 +309,9 @@ def store_copies_out_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Copies on loan against copies held per store, film and day."""
     t = Tables(spark, base)
     return stock.store_copies_out_by_day(t.rental, t.inventory)
+
+
+def films_rented_together(spark: SparkSession, base: str) -> DataFrame:
+    """Films that customers take home on the same visit, for shelf placement and recommendations."""
+    t = Tables(spark, base)
+    return activity.films_rented_together(t.rental, t.inventory)

@@ -344,3 +344,37 @@ def test_customer_recency_segment_boundaries(spark):
            for r in activity.customer_recency(rental, customers).collect()}
     assert got == {1: (1, 0, "active"), 2: (1, 30, "active"), 3: (1, 31, "lapsing"),
                    4: (1, 90, "lapsing"), 5: (2, 91, "lapsed"), 6: (0, None, "never")}
+
+
+def test_payroll_subtotals_by_hand(spark):
+    dept = spark.createDataFrame([(1, "Web", "Tech"), (2, "Ads", "Sales")], SCHEMAS["departments"])
+    people = [(1, 1, "Dev", "10.00"), (2, 1, "Dev", "20.01"), (3, 1, "Lead", None), (4, 2, "Rep", "5.00"), (5, 9, "Dev", "1.00")]
+    emp = spark.createDataFrame([(i, d, t, s and Decimal(s)) for i, d, t, s in people],
+                                "emp_id long, department_id int, position_title string, salary decimal(8,2)")
+    out = [(r.division, r.department, r.position_title, r.total_salary and str(r.total_salary), r.num_employees,
+            r.avg_salary and float(r.avg_salary)) for r in a.payroll_subtotals(emp, dept).collect()]
+    assert out == [
+        ("Sales", "Ads", "Rep", "5.00", 1, 5.0), ("Sales", "Ads", None, "5.00", 1, 5.0), ("Sales", None, None, "5.00", 1, 5.0),
+        ("Tech", "Web", "Dev", "30.01", 2, 15.01), ("Tech", "Web", "Lead", None, 1, None),
+        ("Tech", "Web", None, "30.01", 3, 15.01), ("Tech", None, None, "30.01", 3, 15.01)]
+
+
+def _reports(spark, *rows):
+    """Made-up layoff reports (company, industry, country, date, people)."""
+    return spark.createDataFrame([(c, "here", i, n, "0.1", d, "Seed", country, 1) for c, i, country, d, n in rows],
+                                 SCHEMAS["layoffs"])
+
+
+def test_top_companies_are_one_without_case_and_accents(spark):
+    raw = _reports(spark, ("Dunténelly", "x", "y", "1/2/2024", 10), ("DUNTENELLY ", "x", "y", "1/3/2024", 5),
+                   ("Duntenelly", "x", "y", "1/2/2024", 10), ("Other", "x", "y", "1/2/2024", 12), (" ", "x", "y", "1/2/2024", 99),
+                   (None, "x", "y", "1/2/2024", 99), ("Late", "x", "y", "2/30/2024", 99), ("None", "x", "y", "5/5/2023", None))
+    assert sorted(map(tuple, lc.layoff_top_companies_per_year(raw).collect())) == [
+        (2023, "none", 0, 1), (2024, "duntenelly", 15, 1), (2024, "other", 12, 2)]
+
+
+def test_cleaning_matches_prefixes_without_case_and_accents(spark):
+    raw = _reports(spark, ("A", "CRÝPTO coin", "united statés..", "1/2/2024", 1), ("B", "xcrypto", "The United States.", "1/2/2024", 1),
+                   ("C", "crypto", "United States.", "1/2/2024", 1))
+    assert sorted((r.company, r.industry, r.country) for r in lc.clean_layoffs(raw).collect()) == [
+        ("A", "Crypto", "united statés"), ("B", "xcrypto", "The United States."), ("C", "Crypto", "United States")]
