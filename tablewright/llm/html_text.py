@@ -2,14 +2,17 @@
 
 Markup is stripped into lines, one for each block.  The lengths of a few neighbouring lines
 are summed in a sliding window; the main text starts where the sum surges and ends where it
-dives to nothing.  Link texts count no length, so menus stay flat.
+dives to nothing.  Link texts count no length, so menus stay flat.  A dive inside the element
+that holds the main text, such as a list of links, does not end it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,34 +30,60 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s
                     "time tt u var wbr del ins img".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold main text, and words in class, id or role that mark others.
-_ASIDE = frozenset("nav header footer aside form button menu dialog".split())
+_ASIDE = frozenset("nav header footer aside button menu dialog".split())
+_ARTICLE = frozenset("article main".split())
+# Elements that divide a page, rather than a text.
+_BOXES = frozenset("article body div form main section td".split())
 _NAMED = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|"""
     r"""disclaimer|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|"""
     r"""sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I)
+_REPLY = re.compile(r"""(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?comments?(?![a-z])""", re.I)
+_CLOSING = re.compile(r"</([a-z][^\s/>]*)", re.I)
 
 
-def lines_of(html: str) -> list[tuple[str, int]]:
-    """The page's blocks outside asides: (text, characters that are not in links).
+@dataclass(slots=True)
+class Line:
+    """A block's text, its characters that are not in links, and where it stands."""
+    text: str
+    size: int
+    box: int
+    in_article: bool
 
-    Class names and ids also stand on wrappers of the whole page, so an element named like an
-    aside stays if it holds an article or main element, or the page's fullest window.  Beside an
+
+@dataclass(slots=True)
+class _Named:
+    """An element that may be an aside: its lines, and whether it holds an article."""
+    first: int
+    in_link: bool
+    end: int | None = None
+    holds_article: bool = False
+
+
+def lines_of(html: str) -> list[Line]:
+    """The page's blocks outside asides.
+
+    Forms, and elements whose class or id names an aside, can also wrap the whole page.  Such an
+    element stays if it holds an article or main element, or the page's fullest window.  Beside an
     article, it must also hold a surge's characters and more than all articles, since a notice
-    can be fuller than a short article.
+    can be fuller than a short article.  A reader's comment is no article.
     """
-    lines: list[tuple[str, int]] = []
+    lines: list[Line] = []
     parts: list[str] = []
     plain: list[str] = []
-    skipped, depth, in_link, at = "", 0, False, 0
-    inside, articles = 0, 0  # open article and main elements, characters in them
-    # Elements named like asides: tag name, depth, first line, end, whether it stays, whether it stands in a link.
-    named: list[list] = []
-    opened: list[list] = []
+    skipped, depth, in_link, at, articles = "", 0, False, 0, 0
+    last_closing = {m[1].lower(): m.start() for m in _CLOSING.finditer(html)}
+    # Open elements by tag name; of those that may be asides, also the order in which they opened.
+    open_tags: dict[str, list[_Named | str | None]] = {}
+    opened: list[_Named] = []
+    named: list[_Named] = []
+    boxes, n_boxes = [("", 0)], 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
-        if text or not lines or lines[-1][0]:
-            lines.append((text, len(" ".join(unescape("".join(plain)).split()))))
+        if text or not lines or lines[-1].text:
+            size = len(" ".join(unescape("".join(plain)).split()))
+            lines.append(Line(text, size, boxes[-1][1], articles > 0))
         parts.clear()
         plain.clear()
 
@@ -64,6 +93,16 @@ def lines_of(html: str) -> list[tuple[str, int]]:
             if not in_link:
                 plain.append(text)
 
+    def close(element: _Named | None) -> None:
+        """End an element and those still open in it; None ends all."""
+        while opened:
+            inner = opened.pop()
+            inner.end = len(lines)
+            if opened:
+                opened[-1].holds_article |= inner.holds_article
+            if inner is element:
+                return
+
     for tag in _TAG.finditer(html):
         add(html[at: tag.start()])
         at = tag.end()
@@ -81,68 +120,97 @@ def lines_of(html: str) -> list[tuple[str, int]]:
             in_link = not closing
         if name in _INLINE:
             continue
-        before = len(lines)
         flush()
-        if inside:
-            articles += sum(size for _, size in lines[before:])
-        if name in ("main", "article"):
-            inside = max(inside + (-1 if closing else 1), 0)
-        for element in opened:
-            if element[0] == name:
-                element[1] += -1 if closing else 1
-            element[4] |= name in ("main", "article")
-        while opened and not all(e[1] for e in opened):
-            element = opened.pop()
-            element[3], in_link = len(lines), element[5]
-        if closing or name in _VOID or name in ("html", "body", "main", "article"):
+        if name in _VOID:
             continue
-        aside = name in _ASIDE
-        if (aside or _NAMED.search(tag[4])) and re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at):
-            if aside:
+        if closing:
+            found = open_tags[name].pop() if open_tags.get(name) else ""
+            if found != "" and name in _BOXES:
+                while boxes.pop()[0] != name:
+                    pass
+            if found == "article":
+                articles -= 1
+            elif isinstance(found, _Named) and found.end is None:
+                close(found)
+                in_link = found.in_link
+            continue
+        element = None
+        if name in _ARTICLE and not _REPLY.search(tag[4]):
+            articles += 1
+            element = "article"
+            if opened:
+                opened[-1].holds_article = True
+        elif name not in ("html", "body") and last_closing.get(name, -1) >= at:
+            if name in _ASIDE:
                 skipped, depth = name, 1
-            else:
-                opened.append([name, 1, len(lines), None, False, in_link])
-                named.append(opened[-1])
+                continue
+            if name == "form" or _NAMED.search(tag[4]):
+                element = _Named(len(lines), in_link)
+                opened.append(element)
+                named.append(element)
+        open_tags.setdefault(name, []).append(element)
+        if name in _BOXES:
+            n_boxes += 1
+            boxes.append((name, n_boxes))
     add(html[at:])
     flush()
+    close(None)
     if not named:
         return lines
     sums = _window_sums(lines)
     fullest = sums.index(max(sums))
-    peak = max(range(fullest, min(fullest + WINDOW_LINES, len(lines))), key=lambda i: lines[i][1])
-    least = max(SURGE, articles + 1) if articles else 0
-    gone: set[int] = set()
-    for _, _, first, end, stays, _ in named:
-        own = range(first, end or len(lines))
-        if not stays and not (peak in own and sum(lines[i][1] for i in own) >= least):
-            gone.update(own)
-    kept: list[tuple[str, int]] = []
-    for i, line in enumerate(lines):
-        if i not in gone and (line[0] or not kept or kept[-1][0]):
+    peak = max(range(fullest, min(fullest + WINDOW_LINES, len(lines))), key=lambda i: lines[i].size)
+    before = [0, *accumulate(line.size for line in lines)]
+    in_articles = sum(line.size for line in lines if line.in_article)
+    least = max(SURGE, in_articles + 1) if in_articles else 0
+    gone, reached = [False] * len(lines), 0
+    for element in named:
+        first, end = element.first, element.end
+        if not element.holds_article and not (first <= peak < end and before[end] - before[first] >= least):
+            first = max(first, reached)
+            gone[first:end] = [True] * max(end - first, 0)
+            reached = max(reached, end)
+    kept: list[Line] = []
+    for line, is_gone in zip(lines, gone):
+        if not is_gone and (line.text or not kept or kept[-1].text):
             kept.append(line)
     return kept
 
 
-def _window_sums(lines: list[tuple[str, int]]) -> list[int]:
-    return [sum(size for _, size in lines[i: i + WINDOW_LINES]) for i in range(len(lines))]
+def _window_sums(lines: list[Line]) -> list[int]:
+    return [sum(line.size for line in lines[i: i + WINDOW_LINES]) for i in range(len(lines))]
 
 
 def main_text(html: str | None) -> str:
-    """The text between surges and dives, its blocks joined by one space; empty if there is none."""
+    """The text between surges and dives, its blocks joined by one space; empty if there is none.
+
+    An article or main element with a surge is kept whole.  Elsewhere a short text after a dive,
+    and the links before it, belong to the main text if they stand in the same element.
+    """
     lines = lines_of(html or "")
     sums = _window_sums(lines)
     surge = min(SURGE, max(sums, default=0))
     if not surge:
         return ""
-    kept: list[str] = []
-    start = 0
+    keep = [False] * len(lines)
+    home: set[int] = set()  # elements with a surge before
+    whole, start, kept_to, last_boxes = False, 0, 0, set()
     for i, total in enumerate([*sums, 0]):
         if total:
             continue
-        if max(sums[start:i], default=0) >= surge:
-            kept += [text for text, _ in lines[start:i] if text]
-        start = i + 1
-    return " ".join(kept)
+        run, start = range(start, i), i + 1
+        filled = [lines[k] for k in run if lines[k].size]
+        boxes = {line.box for line in filled}
+        full = max((sums[k] for k in run), default=0) >= surge
+        if not full and not boxes & home:
+            continue
+        if full:
+            home |= boxes
+            whole |= any(line.in_article for line in filled)
+        first = kept_to if boxes & last_boxes else run.start
+        keep[first:i] = [True] * (i - first)
+        kept_to, last_boxes = i, boxes
+    return " ".join(line.text for line, wanted in zip(lines, keep) if line.text and (wanted or whole and line.in_article))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

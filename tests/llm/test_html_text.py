@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import time
+
 from tablewright.llm.html_text import extract_text, main_text
 
 ARTICLE = ["The mill by the river was built two centuries ago and still grinds flour on market days.",
@@ -32,6 +34,38 @@ def test_self_closing_drawings_are_empty():
         assert main_text(page) == main_text(page + "<svg></svg>") == main_text(PAGE)
 
 
+def test_forms_around_a_page_keep_its_article():
+    page = PAGE.replace("<body>", "<body><form action='/'>").replace("</body>", "</form></body>")
+    assert main_text(page) == main_text(PAGE)
+    sign_up = "<form><p>Leave us your address and we will write to you each week about new mills.</p></form>"
+    assert main_text(PAGE.replace("</article>", f"{sign_up}</article>")) == main_text(PAGE)
+
+
+def test_links_and_short_texts_inside_an_article_stay():
+    links = "".join(f"<li><a href='/{i}'>Mill {i}</a></li>" for i in range(8))
+    for element in ("article", "div"):
+        page = PAGE.replace("article>", f"{element}>")
+        end = f'</{element}>\n<div class="comments"'
+        more = page.replace(end, f"<ul>{links}</ul><p>Go soon.</p>{end}")
+        assert more != page
+        assert main_text(more) == " ".join([main_text(PAGE), *[f"Mill {i}" for i in range(8)], "Go soon."])
+    assert main_text(PAGE.replace("</article>", f"<ul>{links}</ul></article>")).endswith("Mill 7")
+
+
+def test_comments_marked_up_as_articles_go():
+    page = PAGE.replace("<p>What", "<article class='comment'><p>What").replace("dog.</p>", "dog.</p></article>")
+    assert main_text(page) == main_text(PAGE)
+
+
+def test_time_grows_with_the_page_alone():
+    def seconds(n):
+        start = time.process_time()
+        main_text("<div class='ad'>" * n + "<p>text</p>" + "</div>" * n + "<section class='ad'>" * n)
+        return time.process_time() - start
+
+    assert seconds(16_000) < 12 * max(seconds(4_000), 0.01)
+
+
 def test_empty_null_and_very_long_pages(spark):
     long_text = "word " * 200_000
     rows = [(1, None, "a"), (2, "", "b"), (3, "<nav>Home</nav>", "c"), (4, f"<p>{long_text}</p>", "d"), (5, PAGE, "e"),
