@@ -1,18 +1,23 @@
 """Remove every byte of a long string that also starts earlier in the corpus.
 
 Strings of ``LENGTH`` bytes are compared.  Each one is assigned to its anchor, the short string
-in it with the smallest hash, so that equal strings meet under one anchor.  Anchors that occur
-once cannot repeat and go first.  For the rest, the stretches of text around them are sorted in
-shards; the shards' Burrows-Wheeler transforms are merged by refining how they interleave, two
-bytes a turn, which also tells where the common prefix of neighbours ends.  After LENGTH / 2
-turns, neighbours that are still together are the repeated strings.  Anchors with more text than a
-shard, such as a line that many documents hold in different surroundings, are not merged in one
-task: their strings are grouped one by one.
+in it with the smallest hash, so that equal strings meet under one anchor.  Anchors are counted
+first, and those that occur once cannot repeat and go.  Of the rest, stretches of text that are
+equal as a whole are found by their digests.  Only anchors with different stretches are left; these
+are sorted in shards, and the shards' Burrows-Wheeler transforms are merged by refining how they
+interleave, two bytes a turn, which also tells where the common prefix of neighbours ends.  After
+LENGTH / 2 turns, neighbours that are still together are the repeated strings.  Anchors with more
+text than a shard, such as a line that many documents hold in different surroundings, are not merged
+in one task: their strings are grouped one by one.
+
+Texts are read several times rather than moved: what is known about a document goes to its text,
+by broadcast while that is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.tables import keep
+from tablewright.operators.joins import BROADCAST_MAX_BYTES, ROW_OVERHEAD_BYTES
 
 LENGTH = 100
 ANCHOR = 32
@@ -167,56 +173,106 @@ def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield spans(done)
 
 
+def _beside_texts(source: DataFrame, lists: DataFrame, column: str, item_bytes: int, how: str = "inner") -> DataFrame:
+    """Join each document's list in ``column`` to its text; texts stay in place if all lists are small."""
+    rows, items = lists.agg(F.count("*"), F.coalesce(F.sum(F.size(column)), F.lit(0))).first()
+    small = rows * ROW_OVERHEAD_BYTES + items * item_bytes <= BROADCAST_MAX_BYTES
+    return source.join(F.broadcast(lists) if small else lists, "id", how)
+
+
+def _anchor_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's anchors in order."""
+    for batch in batches:
+        found = [anchors_of(t.as_py())[:, 0] for t in batch.column(1)]
+        ends = np.cumsum([0, *map(len, found)])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))], names=["id", "anchors"])
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of those anchors of each text that the places in its list name."""
+    for batch in batches:
+        tables, digests = [np.zeros((0, 4), np.int64)], []
+        for text, places in zip(batch.column(1), batch.column(2)):
+            text = text.as_py()
+            tables.append(anchors_of(text)[np.asarray(places.values)])
+            digests += [int.from_bytes(blake2b(text[at: at + size], digest_size=8).digest(), "big", signed=True)
+                        for at, size in tables[-1][:, 2:].tolist()]
+        anchor, _, start, length = np.ascontiguousarray(np.concatenate(tables).T)
+        ids = np.repeat(np.asarray(batch.column(0)), [len(t) for t in tables[1:]])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, anchor)), pa.array(digests, pa.int64()),
+                                          pa.array(start), pa.array(length)],
+                                         names=["id", "anchor", "digest", "start", "length"])
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, a, b): byte ranges that strings starting earlier cover; they may overlap.
 
-    Equal stretches are brought together first, so a passage that a large part of the corpus
-    shares is one row before its anchor's group meets in a task.  Groups that are still larger
-    than a shard never meet in one.
+    Equal stretches are one row before their anchor's group meets in a task, so a passage that a
+    large part of the corpus shares does not fill it.  Groups with more than ``SHARD_BYTES`` of
+    different text never meet in one.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
         F.octet_length("text") >= LENGTH)
+    anchors = keep(source.mapInArrow(_anchor_lists, "id long, anchors array<long>"), "anchors").select(
+        "id", F.posexplode("anchors").alias("place", "anchor"))
+    repeated = keep(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
+    if repeated.count() * (8 + ROW_OVERHEAD_BYTES) <= BROADCAST_MAX_BYTES:
+        repeated = F.broadcast(repeated)
+    places = keep(anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_list("place").alias("places")), "anchor-places")
+    stretches = keep(_beside_texts(source, places, "places", 4).select("id", "text", "places").mapInArrow(
+        _stretches, "id long, anchor long, digest long, start long, length long"), "stretches")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = [anchors_of(t.as_py()) for t in part.column(1)]
-                table = np.concatenate(rows)
-                ids = np.repeat(np.asarray(part.column(0)), [len(r) for r in rows])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), *map(pa.array, np.ascontiguousarray(table.T))],
-                                                 names=["id", "anchor", "lead", "start", "length"])
-
-    anchors = keep(source.mapInArrow(run, "id long, anchor long, lead long, start long, length long"), "anchors")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = anchors.join(repeated, "anchor").groupBy("id").agg(
-        F.collect_list(F.struct("anchor", "lead", "start", "length")).alias("s"))
-    stretches = keep(source.join(wanted, "id").select("id", "text", F.explode("s").alias("s")).select(
-        "id", "s.anchor", "s.lead", "s.start",
-        F.expr("substring(text, int(s.start + 1), int(s.length))").alias("text")), "stretches")
     place = F.struct("id", "start")
-    firsts = keep(stretches.groupBy("anchor", "lead", "text").agg(F.min(place).alias("first")), "first-stretches")
-    copies = (stretches.join(firsts, ["anchor", "lead", "text"]).where(place != F.col("first"))
-              .select("id", F.col("start").alias("a"), (F.col("start") + F.octet_length("text")).alias("b")))
-    large = F.broadcast(firsts.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("n"))
-                        .where(F.col("n") > SHARD_BYTES).select("anchor"))
-    merged = (firsts.join(large, "anchor", "left_anti").select("anchor", "text", "first.id", "first.start")
-              .repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_merge_partition, "id long, a long, b long"))
-    return copies.union(merged).union(_later_strings(firsts.join(large, "anchor", "left_semi")))
+    firsts = keep(stretches.groupBy("anchor", "digest").agg(F.min(F.struct("id", "start", "length")).alias("first"))
+                  .select("anchor", "digest", "first.*"), "first-stretches")
+    first = firsts.select("anchor", "digest", place.alias("first"))
+    copies = stretches.join(first, ["anchor", "digest"]).where(place != F.col("first")).select(
+        "id", F.col("start").alias("a"), (F.col("start") + F.col("length")).alias("b"))
+
+    mixed = keep(firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("length").alias("n_bytes")).where("n > 1"),
+                 "mixed-anchors")
+    cuts = keep(firsts.join(mixed, "anchor").groupBy("id").agg(F.collect_list(F.struct(
+        "anchor", "start", F.col("length").cast("int").alias("length"), (F.col("n_bytes") > SHARD_BYTES).alias("large")))
+        .alias("cuts")), "stretch-cuts")
+    texts = keep(_beside_texts(source, cuts, "cuts", 24).select("id", "text", F.explode("cuts").alias("s")).select(
+        "id", "s.anchor", "s.start", "s.large", F.expr("substring(text, int(s.start + 1), s.length)").alias("text")),
+        "stretch-texts")
+    tasks = 1 + (mixed.where(F.col("n_bytes") <= SHARD_BYTES).agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES
+    merged = (texts.where("not large").select("anchor", "text", "id", "start").repartition(tasks, "anchor")
+              .sortWithinPartitions("anchor").mapInArrow(_merge_partition, "id long, a long, b long"))
+    return copies.union(merged).union(_later_strings(texts.where("large")))
 
 
 def _later_strings(stretches: DataFrame) -> DataFrame:
     """(id, a, b) of each string of the stretches that an earlier one equals."""
-    strings = stretches.select("first", F.posexplode(F.expr(
-        f"transform(sequence(1, octet_length(text) - {LENGTH - 1}), i -> substring(text, i, {LENGTH}))"))).select(
-        F.struct(F.col("first.id").alias("id"), (F.col("first.start") + F.col("pos")).alias("a")).alias("place"),
-        F.col("col").alias("string"))
-    repeated = strings.groupBy("string").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return strings.join(repeated, "string").where("place <> first").select(
+    def digests(i):
+        string = F.substring("text", i, F.lit(LENGTH))
+        return F.struct(F.xxhash64(string).alias("h"), F.xxhash64(F.lit(1), string).alias("g"))
+
+    strings = stretches.select("id", "start", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.octet_length("text") - (LENGTH - 1)), digests))).select(
+        F.struct("id", (F.col("start") + F.col("pos")).alias("a")).alias("place"), "col.h", "col.g")
+    repeated = strings.groupBy("h", "g").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(repeated, ["h", "g"]).where("place <> first").select(
         "place.id", "place.a", (F.col("place.a") + LENGTH).alias("b"))
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans as few as they can be, in order."""
+    for batch in batches:
+        out = []
+        for spans in batch.column(1).to_pylist():
+            runs: list[dict] = []
+            for span in sorted(spans, key=lambda s: s["a"]):
+                if runs and span["a"] <= runs[-1]["b"]:
+                    runs[-1]["b"] = max(runs[-1]["b"], span["b"])
+                else:
+                    runs.append(span)
+            out.append(runs)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, batch.column(1).type)], names=["id", "spans"])
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, kept binary, n_bytes, n_removed, n_spans) for every row of ``docs``.
 
@@ -224,25 +280,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bytes are joined, and may start or end inside a character.  Texts under ``LENGTH`` bytes
     stay whole.  An empty table gives no rows; other columns are not read.
     """
-    spans = repeated_spans(docs, id_col, text_col).groupBy("id").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
+    spans = keep(repeated_spans(docs, id_col, text_col).groupBy("id").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
+                 .mapInArrow(_merge_spans, "id long, spans array<struct<a: long, b: long>>"), "repeated-spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, found in zip(batch.column(1), batch.column(2).to_pylist()):
-                text, pieces, at, runs = text.as_py() or b"", [], 0, 0
-                for span in sorted(found or [], key=lambda s: (s["a"], s["b"])):
-                    if span["a"] > at or not runs:
-                        pieces.append(text[at: span["a"]])
-                        runs += 1
-                    at = max(at, span["b"])
-                kept = b"".join([*pieces, text[at:]])
-                out.append((kept, len(text), len(text) - len(kept), runs))
+                text, found = text.as_py() or b"", found or []
+                starts = [0, *(s["b"] for s in found)]
+                kept = b"".join(text[a:b] for a, b in zip(starts, [*(s["a"] for s in found), len(text)]))
+                out.append((kept, len(text), len(text) - len(kept), len(found)))
             columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
                 names=["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return source.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
+    return _beside_texts(source, spans, "spans", 16, "left").select("id", "text", "spans").mapInArrow(
         run, "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_col)
