@@ -5,8 +5,9 @@ in it with the smallest hash, so that equal strings meet under one anchor.  Anch
 first, and those that occur once cannot repeat and go.  Of the rest, stretches of text that are
 equal as a whole are found by their digests.  Only anchors with different stretches are left; these
 are sorted in shards, and the shards' Burrows-Wheeler transforms are merged by refining how they
-interleave, two bytes a turn, which also tells where the common prefix of neighbours ends.  After
-LENGTH / 2 turns, neighbours that are still together are the repeated strings.  Anchors with more
+interleave, a symbol of ``SYMBOL`` bytes a turn, which also tells where the common prefix of
+neighbours ends.  After LENGTH / SYMBOL turns, neighbours that are still together are the repeated
+strings.  Anchors with more
 text than a shard, such as a line that many documents hold in different surroundings, are not merged
 in one task: their strings are grouped one by one.
 
@@ -25,11 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.tables import keep
-from tablewright.operators.joins import BROADCAST_MAX_BYTES, ROW_OVERHEAD_BYTES
+from tablewright.operators.joins import BROADCAST_MAX_BYTES, ROW_OVERHEAD_BYTES, attach_small
 
 LENGTH = 100
 ANCHOR = 32
+# Symbols are numbered within a batch of shards; LENGTH is a multiple.
+SYMBOL = 20
+# The most text of one anchor that is merged in a task.
 SHARD_BYTES = 1 << 22
+# Text merged at once if anchors have less: small enough for 16-bit symbols and the processor's cache.
+BATCH_BYTES = 1 << 16
+TEXTS_AT_ONCE = 256
 _PLACES = 20  # bits of a place in a chunk
 
 
@@ -72,16 +79,36 @@ def _refine(symbols: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, np.cumsum(new)
 
 
-def _transform(text: np.ndarray, turns: int) -> tuple[np.ndarray, np.ndarray]:
-    """(suffixes in order of their first 2 * turns bytes, the two bytes in front of each).
+def _symbols(shards: list[np.ndarray]) -> list[np.ndarray]:
+    """For each place of each shard, the number of the ``SYMBOL`` bytes in front of it.
 
-    The text is a ring, padded so that strings of interest never reach around it.
+    Shards are rings, padded so that strings of interest never reach around them.  Equal symbols
+    have one number in all shards, and numbers sort like symbols.
     """
-    front = np.roll(text, 2).astype(np.uint16) << 8 | np.roll(text, 1)
-    order = np.arange(len(text))
+    ends = np.cumsum([len(s) for s in shards])[:-1]
+
+    def numbered(keys: list[np.ndarray]) -> list[np.ndarray]:
+        found, number = np.unique(np.concatenate(keys), return_inverse=True)
+        return np.split(number.astype(np.uint16 if len(found) <= 1 << 16 else np.int64), ends)
+
+    def joined(symbols: list[np.ndarray], step: int) -> list[np.ndarray]:
+        return numbered([s.astype(np.int64) << 32 | np.roll(s, -step) for s in symbols])
+
+    eight = []
+    for shard in shards:
+        key = np.zeros(len(shard), np.uint64)
+        for k in range(8):
+            key = key << np.uint64(8) | np.roll(shard, -k)
+        eight.append(key)
+    return [np.roll(s, SYMBOL) for s in joined(joined(numbered(eight), 8), SYMBOL - 16)]
+
+
+def _transform(front: np.ndarray, turns: int) -> tuple[np.ndarray, np.ndarray]:
+    """(suffixes in order of their first ``turns`` symbols, the symbol in front of each)."""
+    order = np.arange(len(front))
     for _ in range(turns):
-        order = order[np.argsort(front[order], kind="stable")] - 2
-        order[order < 0] += len(text)
+        order = order[np.argsort(front[order], kind="stable")] - SYMBOL
+        order[order < 0] += len(front)
     return order, front[order]
 
 
@@ -91,11 +118,11 @@ def repeated_strings(shards: list[np.ndarray], length: int = LENGTH) -> tuple[np
     Every shard is sorted alone.  The merge starts with the shards one after the other and
     moves only shard numbers and groups; it never compares or sorts suffixes across shards.
     """
-    turns = length // 2
-    sorted_shards = [_transform(s, turns) for s in shards]
+    turns = length // SYMBOL
+    sorted_shards = [_transform(front, turns) for front in _symbols(shards)]
     interleave = np.repeat(np.arange(len(shards)), [len(s) for s in shards])
     group = np.zeros(len(interleave), np.int64)
-    symbols = np.empty(len(interleave), np.uint16)
+    symbols = np.empty(len(interleave), sorted_shards[0][1].dtype)
     for _ in range(turns):
         for k, (_, front) in enumerate(sorted_shards):
             symbols[interleave == k] = front
@@ -110,10 +137,10 @@ def repeated_strings(shards: list[np.ndarray], length: int = LENGTH) -> tuple[np
 def later_copies(texts: list[bytes], ids: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Rows (text, place) of the strings that an earlier one, by (id, start), equals."""
     shards, owners, places, size, open_texts = [], [], [], 0, []
+    shard_bytes = sum(map(len, texts)) // 4
     for i, text in enumerate([*texts, None]):
-        if text is None or size > SHARD_BYTES:
+        if text is None or size > shard_bytes:
             if open_texts:
-                # A string's two bytes are read together, so texts end on even places plus padding.
                 shards.append(np.frombuffer(b"".join(texts[k] for k in open_texts) + bytes(length), np.uint8))
                 sizes = np.array([len(texts[k]) for k in open_texts] + [length])
                 owners.append(np.repeat(np.array([*open_texts, -1]), sizes))
@@ -137,8 +164,10 @@ def later_copies(texts: list[bytes], ids: np.ndarray, starts: np.ndarray, length
 
 def _runs(rows: np.ndarray, length: int) -> list[tuple[int, int, int]]:
     """(text, start, end) covered by neighbouring strings of a text."""
+    if not len(rows):
+        return []
     rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-    new = np.append(True, (np.diff(rows[:, 0]) != 0) | (np.diff(rows[:, 1]) > 1)) if len(rows) else np.zeros(0, bool)
+    new = np.append(True, (np.diff(rows[:, 0]) != 0) | (np.diff(rows[:, 1]) > 1))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(rows)) - 1
     return list(zip(rows[first, 0].tolist(), rows[first, 1].tolist(), (rows[last, 1] + length).tolist()))
@@ -163,7 +192,7 @@ def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     done += group
                     size += sum(len(r[1]) for r in group)
                 group = []
-                if size > 2 * SHARD_BYTES:
+                if size > BATCH_BYTES // 2:
                     yield spans(done)
                     done, size = [], 0
             group.append(row)
@@ -180,26 +209,32 @@ def _beside_texts(source: DataFrame, lists: DataFrame, column: str, item_bytes:
     return source.join(F.broadcast(lists) if small else lists, "id", how)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def _anchor_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's anchors in order."""
-    for batch in batches:
-        found = [anchors_of(t.as_py())[:, 0] for t in batch.column(1)]
+    for part in _parts(batches):
+        found = [anchors_of(t.as_py())[:, 0] for t in part.column(1)]
         ends = np.cumsum([0, *map(len, found)])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))], names=["id", "anchors"])
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches of those anchors of each text that the places in its list name."""
-    for batch in batches:
-        tables, digests = [np.zeros((0, 4), np.int64)], []
-        for text, places in zip(batch.column(1), batch.column(2)):
+    for part in _parts(batches):
+        tables, digests = [], []
+        for text, places in zip(part.column(1), part.column(2)):
             text = text.as_py()
             tables.append(anchors_of(text)[np.asarray(places.values)])
             digests += [int.from_bytes(blake2b(text[at: at + size], digest_size=8).digest(), "big", signed=True)
                         for at, size in tables[-1][:, 2:].tolist()]
         anchor, _, start, length = np.ascontiguousarray(np.concatenate(tables).T)
-        ids = np.repeat(np.asarray(batch.column(0)), [len(t) for t in tables[1:]])
+        ids = np.repeat(np.asarray(part.column(0)), [len(t) for t in tables])
         yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, anchor)), pa.array(digests, pa.int64()),
                                           pa.array(start), pa.array(length)],
                                          names=["id", "anchor", "digest", "start", "length"])
@@ -232,14 +267,17 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     mixed = keep(firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("length").alias("n_bytes")).where("n > 1"),
                  "mixed-anchors")
-    cuts = keep(firsts.join(mixed, "anchor").groupBy("id").agg(F.collect_list(F.struct(
-        "anchor", "start", F.col("length").cast("int").alias("length"), (F.col("n_bytes") > SHARD_BYTES).alias("large")))
-        .alias("cuts")), "stretch-cuts")
-    texts = keep(_beside_texts(source, cuts, "cuts", 24).select("id", "text", F.explode("cuts").alias("s")).select(
-        "id", "s.anchor", "s.start", "s.large", F.expr("substring(text, int(s.start + 1), s.length)").alias("text")),
-        "stretch-texts")
+    # Numbers in lists of their own take a third of the room of a list of structs.
+    both = F.collect_list(F.struct("anchor", (F.col("start") * 1024 + F.col("length")).alias("cut")))
+    cuts = keep(firsts.join(mixed, "anchor").groupBy("id").agg(both.alias("s")).select(
+        "id", F.col("s.anchor").alias("anchors"), F.col("s.cut").alias("cuts")), "stretch-cuts")
+    texts = _beside_texts(source, cuts, "cuts", 16).select("id", "text", F.inline(F.arrays_zip("anchors", "cuts"))).select(
+        "id", F.col("anchors").alias("anchor"), F.shiftright("cuts", 10).alias("start"),
+        F.expr("substring(text, int(shiftright(cuts, 10) + 1), int(cuts % 1024))").alias("text"))
+    large = mixed.where(F.col("n_bytes") > SHARD_BYTES).select("anchor", F.lit(True).alias("large"))
+    texts = keep(attach_small(texts, large, ["anchor"], "left", null_safe=False), "stretch-texts")
     tasks = 1 + (mixed.where(F.col("n_bytes") <= SHARD_BYTES).agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES
-    merged = (texts.where("not large").select("anchor", "text", "id", "start").repartition(tasks, "anchor")
+    merged = (texts.where("large is null").select("anchor", "text", "id", "start").repartition(tasks, "anchor")
               .sortWithinPartitions("anchor").mapInArrow(_merge_partition, "id long, a long, b long"))
     return copies.union(merged).union(_later_strings(texts.where("large")))
 
