@@ -17,7 +17,8 @@ from tablewright.operators import cleaning as c
 from tablewright.operators import mutation, quality, schema
 from tablewright.operators.joins import join_null_safe, with_group_aggregate
 from tablewright.operators.ranking import (
-    dense_ids, number_within_groups, prefix_max_before, rank_within, running_total, top_per_group)
+    dense_ids, number_within_groups, prefix_max_before, rank_within, running_sum, running_total, top_per_group)
+from tablewright.sources import catalog
 
 
 @pytest.fixture
@@ -263,3 +264,25 @@ def test_measured_size_counts_wide_decimals_dates_and_nested_values(spark):
     # Nested values count the bytes of their JSON text: {"a":[1,2]} and {}.
     assert rows == 2
     assert size == 2 * (16 + 4 + ROW_OVERHEAD_BYTES) + len('{"a":[1,2]}') + len("{}")
+
+
+def test_running_sum_carries_over_partitions_and_splits_a_hot_group(spark):
+    rows = [("hot" if i % 3 else None, i, i % 7 or None) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, o int, v int")
+    got = running_sum(df, [F.col("o").desc()], "v", "s", ["g"], num_partitions=6)
+    for group in ("hot", None):
+        total, want = None, {}
+        for g, o, v in reversed(rows):
+            if g == group:
+                total = total if v is None else (total or 0) + v
+                want[o] = total
+        assert {r.o: r.s for r in got.where(F.col("g").eqNullSafe(F.lit(group))).collect()} == want
+
+
+def test_truncated_table_keeps_its_columns(spark, scratch):
+    path = f"{scratch}/people"
+    spark.createDataFrame([(1, "Ann")], "id long, name string").write.parquet(path)
+    emptied = catalog.truncate_table(spark, path)
+    assert emptied.collect() == [] and emptied.dtypes == [("id", "bigint"), ("name", "string")]
+    catalog.append_rows(spark.createDataFrame([(2, "Bo")], "id long, name string"), path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(2, "Bo")]
