@@ -212,7 +212,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         if held:
             yield links(held)
 
-    keyed = (prints.select("fingerprint", F.explode(_chain_keys(F.col("fingerprint"), max_bits)).alias("c"))
+    # A fingerprint becomes dozens of rows, so few small partitions would be too few tasks.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    keyed = (spread.select("fingerprint", F.explode(_chain_keys(F.col("fingerprint"), max_bits)).alias("c"))
              .select("c.slot", "c.key", "fingerprint")
              .repartition("slot", "key").sortWithinPartitions("slot", "key"))
     return keyed.mapInArrow(run, "a long, b long").distinct()
@@ -229,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     marked = keep(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    roots = connected_components(near_links(prints.select("fingerprint"), max_bits))
+    roots = connected_components(keep(near_links(prints.select("fingerprint"), max_bits), "near-links"))
     placed = keep(prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                   .withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint-groups")
     smallest = placed.groupBy("root").agg(F.min("least").alias("component_id"))

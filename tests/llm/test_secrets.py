@@ -89,5 +89,5 @@ def test_long_joined_strings_are_judged_whole(spark):
     """Made-up strings of a million characters; backtracking over them would exhaust the stack."""
     texts = ["a-b1-" * 200_000, "12_34-" * 200_000, "x9" * 300_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert find_secrets(docs).count() == 3
-    assert {r.doc_id: len(r.secrets) for r in find_secrets(docs).collect()}[0] == 0
+    found = {r.doc_id: r.secrets for r in secrets.find_secrets(docs).collect()}
+    assert len(found) == 3 and not found[0] and not found[1]
