@@ -102,7 +102,7 @@ def test_upsert_refuses_other_columns_and_keeps_the_table(spark, scratch):
 def test_upsert_finishes_a_swap_that_was_cut_short(spark, scratch):
     path = f"{scratch}/totals"
     rows = spark.range(100).withColumn("v", F.lit(1))
-    sinks.upsert_by_key(rows, path, ["id"])
+    sinks.upsert_by_key(rows, path, ["id"], bucket_rows=8)
     # A stop while buckets were swapped: the new rows are staged, the old buckets half gone.
     staged = spark.read.parquet(path).withColumn("v", F.lit(2)).where("bucket < 9").persist()
     moved = staged.count()
@@ -112,3 +112,33 @@ def test_upsert_finishes_a_swap_that_was_cut_short(spark, scratch):
     sinks.upsert_by_key(spark.createDataFrame([(500, 7)], "id long, v int"), path, ["id"])
     table = spark.read.parquet(path)
     assert table.count() == 101 and table.where("v = 2").count() == moved
+
+
+def test_buckets_split_so_that_a_change_rewrites_as_little_in_a_large_table(spark, scratch):
+    path, want = f"{scratch}/totals", {}
+
+    def files():
+        return {r.f: r.n for r in spark.read.parquet(path).groupBy(F.input_file_name().alias("f"))
+                .agg(F.count("*").alias("n")).collect()}
+
+    rewritten = []
+    for size in (1_000, 4_000, 16_000):
+        sinks.upsert_by_key(spark.range(size).select("id", F.lit(size).alias("v")), path, ["id"], bucket_rows=100)
+        want |= dict.fromkeys(range(size), size)
+        before = files()
+        changes = [(5, -size), (None, -size), (size - 1, -size)]
+        sinks.upsert_by_key(spark.createDataFrame(changes, "id long, v int"), path, ["id"], bucket_rows=100)
+        want |= dict(changes)
+        rewritten.append(sum(n for f, n in files().items() if f not in before))
+        rows = spark.read.parquet(path).select("id", "v").collect()
+        assert len(rows) == len(want) and dict(map(tuple, rows)) == want
+    assert max(rewritten) <= 3 * 200, rewritten
+
+
+def test_a_bucket_whose_keys_all_hash_alike_stays_whole(spark, scratch):
+    low = F.xxhash64("id").bitwiseAND(F.lit(7))
+    ones = spark.range(2_000).where(low == 7).withColumn("v", F.lit(1))
+    n = ones.count()
+    for _ in range(2):
+        sinks.upsert_by_key(ones, f"{scratch}/t", ["id"], bucket_rows=50)
+    assert spark.read.parquet(f"{scratch}/t").count() == n
