@@ -243,3 +243,41 @@ def layoff_full_shutdowns(raw: DataFrame) -> DataFrame:
             .select("company", "location", "industry", "country", "date", "stage",
                     "total_laid_off", "funds_raised_millions")
             .orderBy(F.col("funds_raised_millions").desc_nulls_last(), F.col("company").asc_nulls_last()))
+
+
+CLEANING_STEPS = ("remove_copies", "trim_company", "unify_crypto", "trim_country", "parse_date", "fill_industry",
+                  "remove_empty")
+
+
+def layoff_cleaning_log(raw: DataFrame) -> DataFrame:
+    """What each step of ``clean_layoffs`` finds and touches, one row per step.
+
+    Counts are summed per company first, which also tells whether a report without an industry
+    has another one to take it from.
+    """
+    rows = stable(c.remove_duplicates(raw))
+    before, kept = raw.count(), rows.count()
+    company, industry, country = F.col("company"), F.col("industry"), F.col("country")
+    touched = {
+        "trim_company": company.startswith(" ") | company.endswith(" "),
+        "unify_crypto": starts_with_ci_ai(industry, "crypto"),
+        "trim_country": starts_with_ci_ai(country, "United States") & country.endswith("."),
+        "parse_date": F.col("date").isNotNull() & parse_mdy("date").isNull(),
+        "remove_empty": F.col(MEASURES[0]).isNull() & F.col(MEASURES[1]).isNull(),
+    }
+    per_company = (c.trim_columns(rows.withColumns({f"__{step}": found for step, found in touched.items()}), ["company"])
+                   .groupBy(ci_ai("company").alias("key"))
+                   .agg(*[F.count_if(f"__{step}").alias(step) for step in touched],
+                        F.count_if(industry.isNull()).alias("null"), F.count_if(industry == " ").alias("blank"),
+                        F.count("industry").alias("donors")))
+    # A blank industry is a donor itself, but not to its own row.
+    filled = (F.when(F.col("donors") > 0, F.col("null")).otherwise(0)
+              + F.when(F.col("donors") > 1, F.col("blank")).otherwise(0))
+    sums = per_company.agg(*[F.sum(step).alias(step) for step in touched],
+                           F.sum(F.when(F.col("key").isNotNull(), filled)).alias("fill_industry"))
+    counts = sums.withColumn("remove_copies", F.lit(before - kept))
+    return counts.select(F.inline(F.array(*[F.struct(
+        F.lit(number).alias("step_number"), F.lit(step).alias("step"),
+        F.lit(before if number == 1 else kept).cast("long").alias("rows_before"),
+        F.coalesce(F.col(step), F.lit(0)).cast("long").alias("rows_affected"))
+        for number, step in enumerate(CLEANING_STEPS, 1)])))

@@ -97,3 +97,8 @@ def layoff_staging_refresh(spark: SparkSession, base: str) -> DataFrame:
 def layoff_rounds_by_company(spark: SparkSession, base: str) -> DataFrame:
     """Each company's layoff rounds with the days between them and the people laid off so far."""
     return rounds.layoff_rounds_by_company(Tables(spark, base).layoffs)
+
+
+def layoff_cleaning_log(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that each step of the layoff cleaning finds and touches."""
+    return lc.layoff_cleaning_log(Tables(spark, base).layoffs)

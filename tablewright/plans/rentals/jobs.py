@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.rentals import activity, stock
+from tablewright.plans.rentals import activity, lookups, stock
 from tablewright.plans.rentals import dashboards as d
 from tablewright.plans.rentals import reports as r
 from tablewright.session import fresh_run_dir
+from tablewright.sources import catalog
 from tablewright.sources.tables import SCHEMAS, Tables, table_path
 
 
@@ -234,29 +237,10 @@ REPORTS = {
 
 def rental_report_suite(spark: SparkSession, base: str, out_dir: str | None = None,
                         concurrency: int = 8) -> DataFrame:
-    """Run the fourteen rental reports, write each to ``<out>/<report>``, return row counts.
-
-    Reports are independent, so up to ``concurrency`` of them are submitted at once from
-    separate threads and share the cluster's executors.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    out = out_dir or fresh_run_dir(spark, "rental_report_suite")
-
-    def write(item):
-        name, job = item
-        job(spark, base).write.mode("overwrite").parquet(f"{out}/{name}")
-        return name
-
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        list(pool.map(write, REPORTS.items()))
-    summaries = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(name).alias("report"), F.lit(f"{out}/{name}").alias("path"), "rows")
-                 for name in REPORTS]
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    return result
+    """Run the fourteen rental reports, write each to ``<out>/<report>``, return row counts."""
+    reports = {name: partial(job, spark, base) for name, job in REPORTS.items()}
+    written = catalog.write_reports(spark, reports, out_dir or fresh_run_dir(spark, "rental_report_suite"), concurrency)
+    return written.withColumnRenamed("n_rows", "rows")
 
 
 def overdue_rentals_by_store(spark: SparkSession, base: str) -> DataFrame:
@@ -315,3 +299,15 @@ def films_rented_together(spark: SparkSession, base: str) -> DataFrame:
     """Films that customers take home on the same visit, for shelf placement and recommendations."""
     t = Tables(spark, base)
     return activity.films_rented_together(t.rental, t.inventory)
+
+
+def copies_rented_while_out(spark: SparkSession, base: str) -> DataFrame:
+    """Rentals of a copy that, by the records, another rental still had out."""
+    return stock.copies_rented_while_out(Tables(spark, base).rental)
+
+
+def rental_lookup_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Countries, cities, genres and the films' links to genres and actors, each stored as a table."""
+    t = Tables(spark, base)
+    return lookups.store_lookup_tables(spark, lookups.lookup_tables(t.address, t.film_category, t.actor),
+                                       fresh_run_dir(spark, "rental_lookup_tables"))

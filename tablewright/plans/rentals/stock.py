@@ -51,3 +51,19 @@ def store_copies_out_by_day(rental: DataFrame, inventory: DataFrame) -> DataFram
     return levels.join(held, ["store_id", "film_id"]).select(
         "store_id", "film_id", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"),
         "copies_out", "copies_held", (F.col("copies_out") == F.col("copies_held")).alias("out_of_stock"))
+
+
+def copies_rented_while_out(rental: DataFrame) -> DataFrame:
+    """Rentals of a copy that another rental still had out: missing returns and wrong scans.
+
+    ``holder_rental_id`` is the latest of the open ones.  A window holds the rentals of one copy,
+    which wears out after some hundreds.
+    """
+    before = (Window.partitionBy("inventory_id").orderBy("rental_date", "rental_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.collect_list(F.struct("rental_date", "rental_id", "return_date")).over(before)
+    still_out = F.filter("earlier", lambda e: e["return_date"].isNull() | (e["return_date"] > F.col("rental_date")))
+    return (rental.where(F.col("inventory_id").isNotNull()).withColumn("earlier", earlier)
+            .withColumn("open", still_out).where(F.size("open") > 0)
+            .select("rental_id", "inventory_id", "rental_date", F.size("open").cast("long").alias("open_rentals"),
+                    F.array_max("open")["rental_id"].alias("holder_rental_id")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import exact_mean
@@ -274,3 +274,27 @@ def headcount_flow_by_year(emp: DataFrame) -> DataFrame:
     out = running_total(flows, "year", "net_change", "headcount_end")
     return out.select("year", "hires", "leavers", "net_change",
                       F.col("headcount_end").cast("bigint").alias("headcount_end"))
+
+
+def payroll_by_department_month(emp: DataFrame, dept: DataFrame, first: date, last: date) -> DataFrame:
+    """Headcount and payroll of every department in each month from ``first`` to ``last``.
+
+    People count from the month of their hire until the one they leave in.  Hires and leavers are
+    summed per month first, so a running sum has one row for each month of a department.
+    """
+    first, last = F.lit(first.replace(day=1)), F.lit(last.replace(day=1))
+    hired, left = F.trunc("start_date", "month"), F.trunc("end_date", "month")
+    stays = emp.where(F.coalesce(hired < left, hired.isNotNull())).select(
+        "department_id", F.coalesce("salary", F.lit(0)).alias("salary"), hired.alias("hired"), left.alias("left"))
+    changes = (stays.select("department_id", F.inline(F.array(
+        F.struct(F.greatest("hired", first).alias("month"), F.lit(1).alias("people"), F.col("salary").alias("pay")),
+        F.struct(F.when(F.col("left").isNotNull(), F.greatest("left", first)).alias("month"), F.lit(-1).alias("people"),
+                 (-F.col("salary")).alias("pay")))))
+        .where("month is not null")
+        .groupBy("department_id", "month").agg(F.sum("people").alias("people"), F.sum("pay").alias("pay")))
+    months = dept.select("*", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("department_id").orderBy("month")
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0))
+    return months.join(changes, ["department_id", "month"], "left").select(
+        "department_id", "department", "division", "month", total("people").cast("long").alias("headcount"),
+        total("pay").cast("decimal(18,2)").alias("payroll"))

@@ -13,6 +13,7 @@ from tablewright.operators.mutation import update_where
 from tablewright.operators.quality import violation_rows, with_rule_violations
 from tablewright.operators.schema import add_column, apply_defaults, conform, rename_column
 from tablewright.sources import catalog
+from tablewright.sources.numbered import append_numbered
 from tablewright.sources.tables import SCHEMAS
 from tablewright.session import stable
 
@@ -156,3 +157,15 @@ def load_departments(delivered: DataFrame, path: str) -> DataFrame:
     once = delivered.groupBy("department_id").agg(F.min(F.struct("department", "division")).alias("row"))
     catalog.append_rows(once.select("department_id", "row.*").join(table, "department_id", "left_anti"), path)
     return spark.read.schema(DEPARTMENTS).parquet(path)
+
+
+def add_hires(delivered: DataFrame, path: str) -> DataFrame:
+    """Add delivered staff to the numbered employee table at ``path``; returns it with manager links.
+
+    ``source_id`` and ``manager_id`` are ids of the delivering system.  Managers are linked when
+    the table is read, so one who is delivered after their staff is found too.
+    """
+    staff = append_numbered(delivered, path, "emp_id", "source_id")
+    managers = staff.select(F.col("source_id").alias("manager_id"), F.col("emp_id").alias("__manager"))
+    linked = staff.join(managers, "manager_id", "left").withColumn("manager_id", F.col("__manager"))
+    return linked.select("emp_id", "source_id", *[c for c in EMPLOYEES.fieldNames() if c != "emp_id"])

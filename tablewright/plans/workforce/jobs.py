@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.workforce import analytics as a
 from tablewright.plans.workforce import changes as c
+from tablewright.plans.workforce import organisation
+from tablewright.sources import catalog
 from tablewright.session import fresh_run_dir
 from tablewright.sources.tables import Tables, table_path
 
 AS_OF = date(2025, 1, 1)
 PROMOTED = ("Tavi", "Rundqvist")
+PAYROLL_MONTHS = (date(2019, 1, 1), date(2024, 12, 1))
 
 
 def workforce_updates(spark: SparkSession, base: str) -> DataFrame:
@@ -145,3 +149,38 @@ def headcount_flow_by_year(spark: SparkSession, base: str) -> DataFrame:
 def department_seed_load(spark: SparkSession, base: str) -> DataFrame:
     """The department lookup table: its fixed rows, completed with the delivered departments."""
     return c.load_departments(Tables(spark, base).departments, f"{fresh_run_dir(spark, 'departments')}/departments")
+
+
+def payroll_by_department_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly headcount and payroll of each department, from hire to leaving."""
+    t = Tables(spark, base)
+    return a.payroll_by_department_month(t.employees, t.departments, *PAYROLL_MONTHS)
+
+
+def manager_org_totals(spark: SparkSession, base: str) -> DataFrame:
+    """For every manager, the people and payroll on all levels below them."""
+    return organisation.manager_org_totals(Tables(spark, base).employees)
+
+
+REPORTS = {job.__name__: job for job in (
+    employee_directory, avg_salary_for_position, avg_salary_by_position, avg_salary_by_department,
+    salary_vs_position_avg, count_below_position_avg, running_payroll, running_payroll_net, top_earners_by_position,
+    top_earners_by_position_with_avg, top_earners_above_avg, payroll_subtotals, salary_rank_by_department,
+    top_earners_by_department)}
+
+
+def workforce_report_suite(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Load and check the staff tables, apply the changes, publish the directory and write every report.
+
+    ``<out>/checked`` holds the rows that pass the rules and those that don't, ``<out>/tables`` the
+    tables that the reports read, and ``<out>/reports`` one folder for each report.
+    """
+    out = out_dir or fresh_run_dir(spark, "workforce_report_suite")
+    c.load_and_validate(spark, table_path(base, "employees"), table_path(base, "departments"), f"{out}/checked", AS_OF)
+    staff, departments = (spark.read.schema(s).parquet(f"{out}/checked/{name}")
+                          for name, s in (("employees", c.EMPLOYEES), ("departments", c.DEPARTMENTS)))
+    c.write_workforce_updates(staff, table_path(f"{out}/tables", "employees"), *PROMOTED)
+    catalog.overwrite_table(departments, table_path(f"{out}/tables", "departments"))
+    written = catalog.write_reports(spark, {name: partial(job, spark, f"{out}/tables") for name, job in REPORTS.items()},
+                                    f"{out}/reports")
+    return written.select("report", "n_rows")

@@ -7,7 +7,12 @@ table that the same job reads is done by materialising the new state first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.session import stable
@@ -93,3 +98,17 @@ def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
 def drop_table(spark: SparkSession, name: str) -> None:
     """Remove a table from the catalog if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], out_dir: str,
+                  concurrency: int = 8) -> DataFrame:
+    """Write each report to ``<out_dir>/<name>``, replacing an earlier one; returns (report, path, n_rows).
+
+    Up to ``concurrency`` independent reports are computed at once and share the executors.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in reports}
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        list(pool.map(lambda name: overwrite_table(reports[name](), paths[name]), reports))
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(path).agg(F.count("*").alias("n_rows"))
+        .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows") for name, path in paths.items()])
