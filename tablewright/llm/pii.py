@@ -1,12 +1,15 @@
 """Personal data in texts: known patterns, and what a character tagger finds beside them.
 
 The tagger is a bidirectional LSTM over characters with a CRF on top, trained in numpy on
-labelled spans.  It reads overlapping windows around digits and at-signs, which every kind of
+labelled spans: those of the known patterns, and made-up addresses and numbers in forms that no
+pattern covers, such as "anna at example dot com" or a phone number without its country.  It
+reads overlapping windows around digits and at-signs, written out or not, which every kind of
 span holds; a character's label comes from the window in which it lies most centrally.
 """
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from collections.abc import Iterator
@@ -22,8 +25,9 @@ STRIDE = 48
 MARGIN = 24
 HIDDEN = 16
 EPOCHS = 12
-# Documents with a digit or at-sign that the tagger is fitted on, at most.
-MAX_SAMPLE = 600
+# Documents that the tagger is fitted on, at most, and windows of them.
+MAX_SAMPLE = 2000
+MAX_WINDOWS = 1500
 _BATCH = 64
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -31,7 +35,10 @@ _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TRIGGER = re.compile(r"[0-9@]+")
+_TRIGGER = re.compile(r"[0-9@]+|[\[({]at[\])}]|\bat [A-Za-z0-9-]+ dot\b", re.I)
+_SPELT_EMAIL = re.compile(r"[\w.%+-]+ ?(?:@|[\[({]at[\])}]| at ) ?[\w-]+(?: ?(?:\.|[\[({]dot[\])}]| dot ) ?[\w-]+)+", re.I)
+# Groups of digits that are no date: a phone number as written within its country.
+_LOCAL_PHONE = re.compile(r"(?!(?:19|20)[0-9]{2}[.-][0-9]{2}[.-])\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,6}){1,4}")
 
 
 def _luhn(digits: str) -> bool:
@@ -206,6 +213,17 @@ def train(texts: list[str], spans: list[list[tuple[int, int, int]]], epochs: int
     return Tagger().fit(np.concatenate([none, *codes]), np.concatenate([none, *labels]), epochs)
 
 
+def _whole_words(text: str, a: int, b: int, free: int) -> tuple[int, int]:
+    """A span without the places before ``free``, widened to the words it begins and ends in."""
+    a = max(a, free)
+    if a < b:
+        while a > free and text[a] in _LOCAL and text[a - 1] in _LOCAL:
+            a -= 1
+        while b < len(text) and text[b - 1].isalnum() and text[b].isalnum():
+            b += 1
+    return a, b
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
     """(kind, start, end) of what the tagger finds in each text."""
     places = [(i, a, b) for i, t in enumerate(texts) for a, b in windows_of(t)]
@@ -228,7 +246,9 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
                 if before:
                     found = texts[i][start: last + 1]
                     a = start + len(found) - len(found.lstrip())
-                    out[i].append((before - 1, a, a + len(found.strip())))
+                    a, b = _whole_words(texts[i], a, a + len(found.strip()), out[i][-1][2] if out[i] else 0)
+                    if a < b:
+                        out[i].append((before - 1, a, b))
                 start, before = place, label
             last = place
     return out
@@ -237,16 +257,55 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
 def _plausible(kind: int, text: str) -> bool:
     """Whether a tagged text can be of its kind: card numbers have a check digit, for one."""
     digits = re.sub("[^0-9]", "", text)
-    return ("@" in text, 4 <= len(digits) <= 12 and "." in text, 13 <= len(digits) <= 19 and _luhn(digits),
-            9 <= len(digits) <= 15)[kind]
+    return (_SPELT_EMAIL.fullmatch(text), 4 <= len(digits) <= 12 and "." in text,
+            13 <= len(digits) <= 19 and _luhn(digits),
+            9 <= len(digits) <= 15 and ("+" in text or _LOCAL_PHONE.fullmatch(text)))[kind] or False
+
+
+def written_out(rng: random.Random, words: list[str]) -> tuple[int, str]:
+    """(kind, text): an address or phone number made up of ``words`` and digits, in a form without a pattern."""
+    if rng.random() < 0.5:
+        a, b = rng.choice([(" at ", " dot "), ("(at)", "."), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", ".")])
+        return 0, (rng.choice(words) + rng.choice(["", ".", "_"]) + rng.choice(words) + a + rng.choice(words) + b
+                   + rng.choice(["com", "org", "net", "de", "fr", "io"]))
+    form = rng.choice(["(###) ###-####", "###-###-####", "### ### ####", "0## #### ####", "0### ######", "0# ## ## ## ##"])
+    return 3, re.sub("#", lambda _: str(rng.randrange(10)), form)
+
+
+def labelled(texts: list[str], seed: int = 0) -> list[tuple[str, list[tuple[int, int, int]]]]:
+    """Each text with the spans of known patterns, and again with a made-up one put between its words."""
+    rng, out = random.Random(seed), []
+    for text in texts:
+        out.append((text, base_spans(text)))
+        words = re.findall("[A-Za-z]{2,12}", text) or ["anna"]
+        kind, made = written_out(rng, words)
+        gaps = [m.start() for m in re.finditer(" ", text)] or [len(text)]
+        at = rng.choice(gaps)
+        before, after = text[:at] + " ", " " + text[at + 1:]
+        moved = len(before) + len(made)
+        out.append((before + made + after, [
+            *base_spans(before), (kind, len(before), moved), *((k, a + moved, b + moved) for k, a, b in base_spans(after))]))
+    return out
+
 
+def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_sample: int = MAX_SAMPLE,
+        max_windows: int = MAX_WINDOWS) -> Tagger:
+    """Train on up to ``max_windows`` windows of the ``max_sample`` documents with the smallest id hashes.
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_sample: int = MAX_SAMPLE) -> Tagger:
-    """Train on known patterns in up to ``max_sample`` documents, those with the smallest id hashes."""
-    rows = (docs.where(F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-            .orderBy(F.xxhash64("id"), "id", "text").limit(max_sample).collect())
-    texts = [r.text for r in rows]
-    return train(texts, [base_spans(t) for t in texts])
+    Only ids and windows reach the driver, never whole texts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t.as_py() or "" for t in batch.column(0)]
+            # Windows without digits teach what plain text looks like.
+            found = [t[a:b] for t in texts for a, b in [*windows_of(t), (0, WINDOW)]]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["part"])
+
+    ids = docs.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_sample)
+    rows = docs.join(F.broadcast(ids), F.col(id_col).eqNullSafe(F.col("id")), "left_semi").select(text_col)
+    parts = [r.part for r in rows.mapInArrow(run, "part string").distinct()
+             .orderBy(F.xxhash64("part"), "part").limit(max_windows).collect()]
+    return train(*map(list, zip(*labelled(parts)))) if parts else Tagger()
 
 
 def find_pii(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

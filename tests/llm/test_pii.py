@@ -64,3 +64,26 @@ def test_tagger_learns_and_base_spans_stay(spark):
         assert set(map(tuple, r.base)) <= set(map(tuple, r.spans))
         assert [tuple(s) for s in r.base] == pii.base_spans(dict((i, t) for i, t, _ in rows).get(r.doc_id) or "")
     assert pii.find_pii(docs.limit(0), tagger).count() == 0
+
+
+def test_other_written_forms_are_found(spark):
+    rng = random.Random(17)
+    vocabulary = ["".join(rng.choices("abcdefghilmnorstu", k=rng.randrange(2, 10))) for _ in range(400)]
+    other = lambda: rng.choice(["2024-03-05 10:22", "page 17", "12,500 people", "room 1204", "at noon", "v1.2.3", "", ""])
+    text = lambda n: " ".join(w for _ in range(n) for w in (*rng.choices(vocabulary, k=6), other()) if w)
+    tagger = pii.fit(spark.createDataFrame([(i, text(8)) for i in range(400)] + [(None, None)], "doc_id int, text string"))
+    # These names and numbers were not in the training text, and two of the forms were not either.
+    made = [pii.written_out(rng, ["kelmo", "tarvin", "ushka", "bren"]) for _ in range(200)]
+    made += [(3, f"({rng.randrange(100, 999)}) {rng.randrange(100, 999)} {rng.randrange(1000, 9999)}") for _ in range(50)]
+    made += [(0, f"kelmo{{at}}{rng.choice(vocabulary)}{{dot}}com") for _ in range(50)]
+    rows, want = [], {}
+    for i, (kind, span) in enumerate(made):
+        before = text(4) + " "
+        rows.append((i, before + span + " " + text(4)))
+        want[i] = (kind, len(before), len(before) + len(span))
+    rows += [(1000 + i, text(12)) for i in range(300)]
+    out = {r.doc_id: [tuple(s) for s in r.spans]
+           for r in pii.find_pii(spark.createDataFrame(rows, "doc_id int, text string"), tagger).collect()}
+    known, new = (np.mean([want[i] in out[i] for i in part]) for part in (range(200), range(200, 300)))
+    false = np.mean([bool(out[1000 + i]) for i in range(300)])
+    assert known > 0.8 and new > 0.5 and false < 0.03, (known, new, false)
