@@ -1,24 +1,17 @@
 """Classification helpers: reproducible splits, training-only scaling, exact k-NN, metrics.
 
-Models come from ``pyspark.ml``; k-NN has no built-in estimator, so it is an exact
-blocked search: training and test rows are cut into blocks of bounded size, each
-(training block, test block) pair is scored in one task with NumPy, and only the k best
-candidates per test row leave the task.  No task holds more than two blocks and no
-row pairs are materialised as DataFrame rows; inside a task the distances come from a
-matrix product, re-checked exactly for the few candidates near each cut-off.
+Models come from ``pyspark.ml``; k-NN has no built-in estimator, so it votes over the exact
+search of ``tablewright.operators.neighbours``.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tablewright.operators.neighbours import BLOCK_ROWS, nearest_neighbours
 
 
 def hash_split(key, modulus: int = 5) -> Column:
@@ -65,79 +58,6 @@ def fold_of(key, folds: int = 5) -> Column:
     return (h % folds).cast("int")
 
 
-def _local_knn(k: int, sub_rows: int = 256):
-    """Scorer for one (training block, test block) pair.
-
-    Distances are first taken from one matrix product (|q|^2 + |x|^2 - 2 q.x, BLAS);
-    every training row within a tolerance of each test row's k-th smallest of those is
-    then re-scored exactly as the sum of squared differences, and the k best by (exact
-    distance, training id) are kept.  The tolerance is about a million times the rounding
-    error of the expansion, so no true neighbour is missed and ties resolve exactly.
-    """
-    def run(train_pdf: pd.DataFrame, test_pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["test_id", "train_id", "dist2", "label"]
-        if train_pdf.empty or test_pdf.empty:
-            return pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                                 zip(cols, ["int64", "int64", "float64", "int32"])})
-        tr = np.stack(train_pdf["vec"].to_numpy()).astype(np.float64)
-        tr_ids = train_pdf["id"].to_numpy(dtype=np.int64)
-        tr_lab = train_pdf["label"].to_numpy(dtype=np.int32)
-        te = np.stack(test_pdf["vec"].to_numpy()).astype(np.float64)
-        te_ids = test_pdf["id"].to_numpy(dtype=np.int64)
-        kk = min(k, len(tr_ids))
-        tr_sq = np.einsum("ij,ij->i", tr, tr)
-        tr_sq_max = float(tr_sq.max())
-        parts = []
-        for s in range(0, len(te_ids), sub_rows):
-            q = te[s:s + sub_rows]
-            q_sq = np.einsum("ij,ij->i", q, q)
-            approx = q_sq[:, None] + tr_sq[None, :] - 2.0 * (q @ tr.T)
-            kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-            tol = 1e-9 * (q_sq + tr_sq_max + 1.0)
-            rows, cand = np.nonzero(approx <= (kth + tol)[:, None])
-            diff = q[rows] - tr[cand]
-            exact = np.einsum("ij,ij->i", diff, diff)
-            order = np.lexsort((tr_ids[cand], exact, rows))
-            ranked_rows = rows[order]
-            first = np.searchsorted(ranked_rows, np.arange(len(q)))
-            keep = order[(np.arange(len(order)) - first[ranked_rows]) < kk]
-            parts.append(pd.DataFrame({"test_id": te_ids[s + rows[keep]], "train_id": tr_ids[cand[keep]],
-                                       "dist2": exact[keep], "label": tr_lab[cand[keep]]}))
-        return pd.concat(parts, ignore_index=True)
-    return run
-
-
-def nearest_neighbours(train: DataFrame, test: DataFrame, k: int, block_rows: int | None = None,
-                       max_block_rows: int = 8192) -> DataFrame:
-    """(test_id, place, label) of each test row's k nearest training rows, exactly.
-
-    Distances are Euclidean; ties go to the smaller training id.  ``train`` and ``test`` have
-    columns id (bigint), vec (array<double>), label (int).  Blocks hold at most
-    ``max_block_rows`` rows; by default training blocks are sized so that there are at least
-    as many block pairs as the session's default parallelism.
-    """
-    n_train = train.count()
-    n_test = test.count()
-    if block_rows is None:
-        from tablewright.session import default_parallelism
-        parallelism = default_parallelism(train.sparkSession)
-        block_rows = min(max_block_rows, max(256, math.ceil(n_train / parallelism)))
-    bt = max(1, math.ceil(n_train / block_rows))
-    bq = max(1, math.ceil(n_test / max(block_rows, max_block_rows)))
-    tr = (train.withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(bt)))
-          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    te = (test.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(bq)))
-          .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))))
-    schema = T.StructType([T.StructField("test_id", T.LongType()), T.StructField("train_id", T.LongType()),
-                           T.StructField("dist2", T.DoubleType()), T.StructField("label", T.IntegerType())])
-    cands = (tr.select("tb", "qb", "id", "vec", "label").groupBy("tb", "qb")
-             .cogroup(te.select("tb", "qb", "id", "vec").groupBy("tb", "qb"))
-             .applyInPandas(_local_knn(k), schema))
-    w = Window.partitionBy("test_id").orderBy("dist2", "train_id")
-    return (cands.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
-            .select("test_id", "place", "label"))
-
-
 def majority_vote(neighbours: DataFrame, k: int) -> DataFrame:
     """(test_id, prediction): 1 when more than half of the k nearest labels are 1."""
     votes = neighbours.where(F.col("place") <= k).groupBy("test_id").agg(
@@ -146,11 +66,10 @@ def majority_vote(neighbours: DataFrame, k: int) -> DataFrame:
                         .cast("int").alias("prediction"))
 
 
-def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int | None = None,
-                 max_block_rows: int = 8192) -> DataFrame:
+def knn_classify(train: DataFrame, test: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(test_id, prediction) by the majority of the k nearest training rows; see
     ``nearest_neighbours``."""
-    return majority_vote(nearest_neighbours(train, test, k, block_rows, max_block_rows), k)
+    return majority_vote(nearest_neighbours(train, test, k, block_rows), k)
 
 
 def positive_probability(col: str = "probability") -> Column:
