@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators import classify
+from tablewright.operators.neighbours import nearest_neighbours
 from tablewright.plans.heart.models import FOREST_PARTITION_ROWS
 from tablewright.session import stable
 
@@ -34,16 +35,16 @@ def _estimators() -> dict[tuple[str, str], object]:
         for d in TREE_DEPTHS}
 
 
-def _neighbour_predictions(fitted_on: DataFrame, fold: DataFrame) -> DataFrame:
-    """All neighbour counts from one search for the largest."""
-    near = stable(classify.nearest_neighbours(fitted_on.select(F.col("patient_id").alias("id"), "vec", "label"),
-                                              fold.select(F.col("patient_id").alias("id"), "vec"), max(NEIGHBOURS)))
+def _neighbour_predictions(train: DataFrame) -> DataFrame:
+    """All folds and neighbour counts from one search for the largest count."""
+    rows = train.select(F.col("patient_id").alias("id"), "vec", "label", "fold")
+    near = stable(nearest_neighbours(rows, rows.drop("label"), max(NEIGHBOURS), fold="fold"))
     out = None
     for k in NEIGHBOURS:
         votes = classify.majority_vote(near, k).select(
             F.lit("knn").alias("model"), F.lit(str(k)).alias("setting"), F.col("test_id").alias("patient_id"), "prediction")
         out = votes if out is None else out.union(votes)
-    return out.join(fold.select("patient_id", "label"), "patient_id")
+    return out.join(train.select("patient_id", "label"), "patient_id")
 
 
 def fold_predictions(scaled: DataFrame, concurrency: int = 8) -> DataFrame:
@@ -62,7 +63,7 @@ def fold_predictions(scaled: DataFrame, concurrency: int = 8) -> DataFrame:
     def predict(task) -> DataFrame:
         fold, name = task
         if name is None:
-            return _neighbour_predictions(train.where(F.col("fold") != fold), train.where(F.col("fold") == fold))
+            return _neighbour_predictions(train)
         model = estimators[name].fit(vectors.where(F.col("fold") != fold))
         return model.transform(vectors.where(F.col("fold") == fold)).select(
             "patient_id", F.lit(name[0]).alias("model"), F.lit(name[1]).alias("setting"),
@@ -75,7 +76,7 @@ def fold_predictions(scaled: DataFrame, concurrency: int = 8) -> DataFrame:
                                       F.lit(0).alias("prediction"), "label")
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         parts = list(pool.map(inheritable_thread_target(scaled.sparkSession)(predict),
-                              [(fold, name) for fold in present for name in [None, *estimators]]))
+                              [(None, None), *((fold, name) for fold in present for name in estimators)]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
