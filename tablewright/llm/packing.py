@@ -32,31 +32,48 @@ MAX_EXCHANGES = 3
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 _SPACE = str.maketrans("\t\n\r", "   ")
-_PRINTABLE = re.compile(r"[!-~]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# Western European letters have one composed form and one lower-case form, as ASCII letters do.
+_ACCENTED = "ß-öø-ÿ"
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{_ACCENTED}]+|[0-9]|[^a-z0-9{_ACCENTED}]+")
+
+
+class _PartIds(dict):
+    """Ids of the parts that words split into, each merged once while it is remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, max_letters: int):
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+        self.max_letters = max_letters
+        # The vocabulary writes each byte of an accented letter as a character of its own.
+        self.as_bytes = {n: tokenizer.pre_tokenizer.pre_tokenize_str(chr(n))[0][0] for n in range(0xDF, 0x100)}
+
+    def __missing__(self, part: str) -> bytes:
+        ids = np.array([t.id for t in self.tokenize(part.translate(self.as_bytes))], "<u4").tobytes()
+        if len(part) <= self.max_letters:
+            self[part] = ids
+        return ids
 
 
 class WordEncoder:
     """Token ids of texts for vocabularies that drop white space, with a memory of words.
 
     Such a tokenizer treats each word between spaces alone, so a word met before costs one
-    lookup.  Printable ASCII words go straight to the vocabulary's merge model.
+    lookup.  Words of ASCII and accented Latin letters go straight to the vocabulary's merge model, part by part:
+    most new words are known parts with other punctuation, case or digits.
     """
 
     def __init__(self, path: str, max_words: int = 600_000, max_letters: int = 64):
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.parts = _PartIds(self.tokenizer, max_letters)
         self.words: dict[str, bytes] = {"": b""}
         self.max_words = max_words
         self.max_letters = max_letters
 
     def _new(self, word: str) -> bytes:
-        if _PRINTABLE.fullmatch(word) and "<|" not in word:
-            tokenize = self.model.tokenize
-            ids = [t.id for part in _PARTS.findall(word.lower()) for t in tokenize(part)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if _PLAIN.fullmatch(word) and "<|" not in word:
+            return b"".join(map(self.parts.__getitem__, _PARTS.findall(word.lower())))
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -74,6 +91,8 @@ class WordEncoder:
             out = b"".join(map(known.__getitem__, parts))
         if len(known) > self.max_words:
             self.words = {"": b""}
+        if len(self.parts) > self.max_words:
+            self.parts.clear()
         return out
 
 

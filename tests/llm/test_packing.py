@@ -32,6 +32,14 @@ def test_ids_of_odd_texts(text):
     assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_of_known_parts_need_no_merging():
+    encoder = packing.WordEncoder(PATH)
+    encoder.encode("Grün, HAUS")
+    encoder.parts.tokenize = None
+    text = "haus,GRÜN grün,Haus"
+    assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_bound_and_best_fit_on_small_cases():
     def fewest(lengths, capacity):
         for n in range(1, len(lengths) + 1):
